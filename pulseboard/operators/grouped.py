@@ -1,0 +1,56 @@
+"""Run a Python scan over each key group without loading whole partitions.
+
+``applyInPandas`` pays a fixed cost per group and materialises each group at
+once. For many small groups (accounts x hours) that overhead dominates, so
+this helper hash-partitions by the keys, sorts within partitions, and walks
+the Arrow batches with ``mapInPandas``, carrying an unfinished trailing group
+into the next batch. Memory is bounded by the largest single group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def map_sorted_groups(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    scan: Callable[[pd.DataFrame], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``scan`` to every group of ``keys``, rows sorted by ``order``.
+
+    ``scan`` returns an iterable of output tuples matching ``schema``.
+    """
+    columns = [c.strip().split()[0] for c in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1]
+            tail = pd.Series(True, index=pdf.index)
+            for k in keys:
+                tail &= pdf[k] == last[k]
+            carry = pdf[tail]
+            done = pdf[~tail]
+            rows: list[tuple] = []
+            if len(done):
+                for _, group in done.groupby(keys, sort=False):
+                    rows.extend(scan(group))
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
+        if carry is not None and len(carry):
+            rows = list(scan(carry))
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
+
+    arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return arranged.mapInPandas(run, schema=schema)
