@@ -15,7 +15,7 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # Largest epoch-second magnitude whose microseconds still fit in a bigint.
 MAX_EPOCH_SECONDS = 9223372036854
 
-_LONG_PATTERN = r"^[+-]?[0-9]+$"
+_LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def java_trim(col: Column) -> Column:
@@ -71,7 +71,7 @@ def day_month_year_time(text: Column) -> Column:
     does anything that is not exactly this shape. The zone field of the log
     line is not consulted.
     """
-    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, pattern, i).cast("int")

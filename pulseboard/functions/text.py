@@ -35,14 +35,17 @@ _REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """Render an instant as UTC ``yyyy-MM-dd HH:mm:ss.S``, whatever the session zone."""
+    """Render an instant as UTC ``yyyy-MM-dd HH:mm:ss.S``, whatever the session zone.
+
+    Years past 9999 are written with all their digits and no sign.
+    """
     seconds = F.unix_seconds(ts)
     days = F.floor(seconds / 86400).cast("int")
     rest = seconds - days.cast("long") * 86400
     ntz = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
         days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)")
     )
-    return F.date_format(ntz, _REPORT_TIME_FORMAT)
+    return F.regexp_replace(F.date_format(ntz, _REPORT_TIME_FORMAT), r"^\+", "")
 
 
 def _report(

@@ -4,30 +4,56 @@
 once. For many small groups (accounts x hours) that overhead dominates, so
 this helper hash-partitions by the keys, sorts within partitions, and walks
 the Arrow batches with ``mapInPandas``, carrying an unfinished trailing group
-into the next batch. Memory is bounded by the largest single group.
+into the next batch. Memory is bounded by the largest single group, and each
+group reaches the scan as plain numpy arrays (no per-group pandas work).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+Group = Mapping[str, np.ndarray]
+
+
+def _group_starts(arrays: Group, keys: list[str], n: int) -> np.ndarray:
+    """Start index of every run of equal keys in sorted arrays."""
+    change = np.zeros(n, dtype=bool)
+    change[0] = True
+    for k in keys:
+        col = arrays[k]
+        change[1:] |= col[1:] != col[:-1]
+    return np.flatnonzero(change)
+
 
 def map_sorted_groups(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    scan: Callable[[pd.DataFrame], Iterable[tuple]],
+    scan: Callable[[Group], Iterable[tuple]],
     schema: str,
 ) -> DataFrame:
     """Apply ``scan`` to every group of ``keys``, rows sorted by ``order``.
 
-    ``scan`` returns an iterable of output tuples matching ``schema``.
+    ``scan`` gets one group as a mapping of column name to numpy array and
+    returns an iterable of output tuples matching ``schema``. Key columns
+    must not be null.
     """
     columns = [c.strip().split()[0] for c in schema.split(",")]
 
+    def emit(pdf: pd.DataFrame) -> list[tuple]:
+        arrays = {c: pdf[c].to_numpy() for c in pdf.columns}
+        n = len(pdf)
+        starts = _group_starts(arrays, keys, n)
+        ends = np.append(starts[1:], n)
+        rows: list[tuple] = []
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            rows.extend(scan({c: a[lo:hi] for c, a in arrays.items()}))
+        return rows
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
         for pdf in batches:
@@ -36,21 +62,21 @@ def map_sorted_groups(
             if pdf.empty:
                 continue
             last = pdf.iloc[-1]
-            tail = pd.Series(True, index=pdf.index)
+            tail = np.ones(len(pdf), dtype=bool)
             for k in keys:
-                tail &= pdf[k] == last[k]
-            carry = pdf[tail]
+                tail &= (pdf[k] == last[k]).to_numpy()
+            carry = pdf[tail].reset_index(drop=True)
             done = pdf[~tail]
-            rows: list[tuple] = []
-            if len(done):
-                for _, group in done.groupby(keys, sort=False):
-                    rows.extend(scan(group))
+            rows = emit(done.reset_index(drop=True)) if len(done) else []
             if rows:
-                yield pd.DataFrame(rows, columns=columns)
+                yield pd.DataFrame(rows, columns=columns, dtype=object)
         if carry is not None and len(carry):
-            rows = list(scan(carry))
+            rows = emit(carry)
             if rows:
-                yield pd.DataFrame(rows, columns=columns)
+                yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    # An explicit partition count keeps adaptive execution from folding all
+    # groups into one task; the session's shuffle width sets the parallelism.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = df.repartition(width, *keys).sortWithinPartitions(*keys, *order)
     return arranged.mapInPandas(run, schema=schema)

@@ -24,10 +24,10 @@ processed in parallel and results are exact.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.operators.grouped import map_sorted_groups
 from pulseboard.operators.sliding import floor_div
 
 DEFAULT_CHUNK_SECONDS = 3600
@@ -148,60 +148,72 @@ def _scan(times, fails, start_anchor, gap, stop_at=None):
 
 
 def _anchored_chunk_scan(gap: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        home = pdf[pdf["is_home"]].sort_values(["t", "seq"], kind="mergesort")
-        if home.empty:
-            return pd.DataFrame(columns=_SCAN_SCHEMA_COLS)
-        user = int(pdf["user_key"].iloc[0])
-        chunk = int(pdf["chunk"].iloc[0])
-        times = home["t"].to_numpy(np.int64)
-        fails = home["is_fail"].to_numpy(bool)
-        seqs = home["seq"].to_numpy(np.int64)
-        ctx = pdf[(~pdf["is_home"]) & pdf["is_fail"]]["t"].unique()
+    def scan(g) -> list[tuple]:
+        home_mask = g["is_home"].astype(bool)
+        fail_all = g["is_fail"].astype(bool)
+        if not home_mask.any():
+            return []
+        user = int(g["user_key"][0])
+        chunk = int(g["chunk"][0])
+        # Rows arrive sorted by (t, seq); home rows keep that order.
+        times = g["t"][home_mask].astype(np.int64)
+        fails = fail_all[home_mask]
+        seqs = g["seq"][home_mask].astype(np.int64)
+        ctx = np.unique(g["t"][(~home_mask) & fail_all])
         rows = []
         # Baseline: no incoming anchor. Record the state after every step.
         anchor = _NONE
         states = np.empty(len(times), dtype=np.int64)
         for i in range(len(times)):
             if fails[i]:
-                ti = times[i]
+                ti = int(times[i])
                 if anchor == _NONE or ti > anchor + gap:
                     anchor = ti
                 else:
-                    rows.append((user, chunk, _NONE, False, i, seqs[i], anchor, ti, None, None))
+                    rows.append((user, chunk, _NONE, False, i, int(seqs[i]), anchor, ti, None, None))
             else:
                 anchor = _NONE
             states[i] = anchor
-        rows.append((user, chunk, _NONE, True, None, None, None, None, anchor, 0))
-        for cand in sorted(int(c) for c in ctx):
-            emits, out_anchor, converge = _scan(times, fails, cand, gap, stop_at=states)
+        rows.append((user, chunk, _NONE, True, None, None, None, None, int(anchor), 0))
+        for cand in ctx.tolist():
+            emits, out_anchor, converge = _scan(times, fails, int(cand), gap, stop_at=states)
             for i, a, ti in emits:
-                rows.append((user, chunk, cand, False, i, seqs[i], a, ti, None, None))
+                rows.append((user, chunk, int(cand), False, i, int(seqs[i]), int(a), int(ti), None, None))
             final = states[-1] if converge < len(times) else out_anchor
-            rows.append((user, chunk, cand, True, None, None, None, None, final, converge))
-        out = pd.DataFrame(rows, columns=_SCAN_SCHEMA_COLS)
-        return out
+            rows.append((user, chunk, int(cand), True, None, None, None, None, int(final), converge))
+        return rows
 
     return scan
 
 
-_SCAN_SCHEMA_COLS = [c.split()[0] for c in _SCAN_SCHEMA.split(", ")]
-
 _RESOLVE_SCHEMA = "user_key long, chunk long, candidate long, converge long"
 
 
-def _resolve_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one account's chunk summaries in time order to find incoming anchors."""
-    pdf = pdf.sort_values(["chunk", "candidate"])
+def _resolve_chunks(g) -> list[tuple]:
+    """Fold one account's chunk summaries in time order to find incoming anchors.
+
+    Rows arrive sorted by (chunk, candidate).
+    """
+    user = int(g["user_key"][0])
+    chunks = g["chunk"].tolist()
+    cands = g["candidate"].tolist()
+    outs = g["out_anchor"].tolist()
+    convs = g["converge"].tolist()
     out = []
     state = _NONE
-    for chunk, grp in pdf.groupby("chunk", sort=True):
-        cands = dict(zip(grp["candidate"].tolist(), zip(grp["out_anchor"], grp["converge"])))
-        cand = state if state in cands else _NONE
-        out_anchor, converge = cands[cand]
-        out.append((int(grp["user_key"].iloc[0]), int(chunk), int(cand), int(converge)))
-        state = int(out_anchor)
-    return pd.DataFrame(out, columns=["user_key", "chunk", "candidate", "converge"])
+    i, n = 0, len(chunks)
+    while i < n:
+        j = i
+        options = {}
+        while j < n and chunks[j] == chunks[i]:
+            options[int(cands[j])] = (int(outs[j]), int(convs[j]))
+            j += 1
+        cand = state if state in options else _NONE
+        out_anchor, converge = options[cand]
+        out.append((user, int(chunks[i]), cand, converge))
+        state = out_anchor
+        i = j
+    return out
 
 
 def anchored_pairs(
@@ -238,13 +250,15 @@ def anchored_pairs(
         "user_key", F.col("_chunk").alias("chunk"), "t", "seq", "is_fail",
         F.col("_is_home").alias("is_home"),
     )
-    scanned = df.groupBy("user_key", "chunk").applyInPandas(
-        _anchored_chunk_scan(gap), schema=_SCAN_SCHEMA
+    scanned = map_sorted_groups(
+        df, ["user_key", "chunk"], ["t", "seq"], _anchored_chunk_scan(gap), _SCAN_SCHEMA
     )
     summaries = scanned.where(F.col("is_summary")).select(
         "user_key", "chunk", "candidate", "out_anchor", "converge"
     )
-    resolved = summaries.groupBy("user_key").applyInPandas(_resolve_chunks, schema=_RESOLVE_SCHEMA)
+    resolved = map_sorted_groups(
+        summaries, ["user_key"], ["chunk", "candidate"], _resolve_chunks, _RESOLVE_SCHEMA
+    )
     emits = scanned.where(~F.col("is_summary")).alias("e")
     r = resolved.alias("r")
     joined = emits.join(r, on=["user_key", "chunk"])

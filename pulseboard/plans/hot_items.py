@@ -107,3 +107,45 @@ def hot_items_file_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = read_table(spark, source_dir, "behavior_files")
     backfill_from_lines(lines, f"{run}/rankings", f"{run}/rejects")
     return spark.read.parquet(f"{run}/rankings").select(*RANKING_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain SQL (DuckDB dialect) forms of the queries above, written the direct
+# way: every view is copied to each of its 12 windows. Tests compare with them.
+
+PAGE_VIEWS_SQL = "SELECT * FROM user_behavior WHERE behavior = 'pv'"
+
+_ITEM_COUNTS = """
+SELECT (((ts - ((ts % 300) + 300) % 300) // 300) + i) * 300 AS end_s, item_id,
+  count(*) AS view_count
+FROM user_behavior, range(1, 13) AS r(i)
+WHERE behavior = 'pv' AND ts IS NOT NULL
+GROUP BY ALL
+"""
+
+ITEM_WINDOW_COUNTS_SQL = f"""
+SELECT make_timestamp(end_s * 1000000) AS window_end, item_id, view_count
+FROM ({_ITEM_COUNTS})
+"""
+
+_ITEM_RANKS = f"""
+SELECT end_s, CAST(row_number() OVER (PARTITION BY end_s
+    ORDER BY view_count DESC, item_id) AS INTEGER) AS rank, item_id, view_count
+FROM ({_ITEM_COUNTS}) QUALIFY rank <= 3
+"""
+
+HOT_ITEMS_TOPN_SQL = f"""
+SELECT make_timestamp(end_s * 1000000) AS window_end, rank, item_id, view_count
+FROM ({_ITEM_RANKS})
+"""
+
+HOT_ITEMS_REPORT_SQL = f"""
+SELECT make_timestamp(end_s * 1000000) AS window_end,
+  repeat('=', 35) || chr(10) || '时间：  '
+  || strftime(make_timestamp(end_s * 1000000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+  || string_agg('No' || rank || '商品:' || item_id || '浏览量:' || view_count || chr(10), ''
+                ORDER BY rank)
+  || repeat('=', 24) || chr(10) AS report
+FROM ({_ITEM_RANKS}) GROUP BY end_s
+"""

@@ -150,3 +150,132 @@ def late_access_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         "log_file", "line_no", "event_time",
         F.timestamp_seconds(F.col("_w")).alias("watermark"), "missed_windows",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same parse rules written in plain SQL (DuckDB dialect) over the raw
+# tables; tests compare the queries above with them.
+
+_TRIM = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_LONG = r"CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS BIGINT) END"
+_INT = r"CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END"
+
+BEHAVIOR_PARSE_SQL = f"""
+SELECT file_name, line_no, line, n,
+  {_LONG.format('f0')} AS user_id, {_LONG.format('f1')} AS item_id,
+  {_INT.format('f2')} AS category_id, f3 AS behavior, {_LONG.format('f4')} AS ts
+FROM (
+  SELECT file_name, line_no, line, len(parts) AS n,
+    {_TRIM.format('parts[1]')} AS f0, {_TRIM.format('parts[2]')} AS f1,
+    {_TRIM.format('parts[3]')} AS f2, {_TRIM.format('parts[4]')} AS f3,
+    {_TRIM.format('parts[5]')} AS f4
+  FROM (SELECT *, string_split(rtrim(line, ','), ',') AS parts FROM behavior_files)
+)
+"""
+
+BEHAVIOR_ACCEPTED = (
+    "n >= 5 AND user_id IS NOT NULL AND item_id IS NOT NULL "
+    "AND category_id IS NOT NULL AND ts IS NOT NULL"
+)
+
+BEHAVIOR_INGEST_SQL = f"""
+SELECT file_name, line_no, user_id, item_id, category_id, behavior,
+  make_timestamp(ts * 1000000) AS event_time
+FROM ({BEHAVIOR_PARSE_SQL}) WHERE {BEHAVIOR_ACCEPTED}
+"""
+
+BEHAVIOR_REJECTS_SQL = f"""
+SELECT file_name, line_no, line FROM ({BEHAVIOR_PARSE_SQL})
+WHERE NOT coalesce({BEHAVIOR_ACCEPTED}, false)
+"""
+
+ACCESS_PARSE_SQL = f"""
+SELECT log_file, line_no, line, n, ip, user_id, method, url,
+  CASE WHEN regexp_full_match(f3, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN try_strptime(f3, '%d/%m/%Y:%H:%M:%S') END AS event_time
+FROM (
+  SELECT log_file, line_no, line, len(parts) AS n,
+    {_TRIM.format('parts[1]')} AS ip, {_TRIM.format('parts[2]')} AS user_id,
+    parts[4] AS f3, {_TRIM.format('parts[6]')} AS method, {_TRIM.format('parts[7]')} AS url
+  FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS parts FROM access_log_lines)
+)
+"""
+
+ACCESS_ACCEPTED = "n >= 7 AND length(url) > 0 AND event_time IS NOT NULL"
+
+ACCESS_LOG_INGEST_SQL = f"""
+SELECT log_file, line_no, ip, user_id, event_time, method, url
+FROM ({ACCESS_PARSE_SQL}) WHERE {ACCESS_ACCEPTED}
+"""
+
+ACCESS_LOG_REJECTS_SQL = f"""
+SELECT log_file, line_no, line FROM ({ACCESS_PARSE_SQL})
+WHERE NOT coalesce({ACCESS_ACCEPTED}, false)
+"""
+
+LOGIN_PARSE_SQL = f"""
+SELECT line_no, received_at, line, len(parts) AS n,
+  {_LONG.format('parts[1]')} AS user_id, parts[2] AS ip, parts[3] AS event_type,
+  {_LONG.format('parts[4]')} AS event_time
+FROM (SELECT *, string_split(rtrim(line, ','), ',') AS parts FROM login_lines)
+"""
+
+LOGIN_ACCEPTED = "n >= 4 AND user_id IS NOT NULL AND event_time IS NOT NULL"
+
+LOGIN_INGEST_SQL = f"""
+SELECT line_no, received_at, user_id, ip, event_type, event_time
+FROM ({LOGIN_PARSE_SQL}) WHERE {LOGIN_ACCEPTED}
+"""
+
+LOGIN_REJECTS_SQL = f"""
+SELECT line_no, received_at, line FROM ({LOGIN_PARSE_SQL})
+WHERE NOT coalesce({LOGIN_ACCEPTED}, false)
+"""
+
+BEHAVIOR_FILE_VALIDATION_SQL = f"""
+SELECT file_name, count(*) AS line_count,
+  count(*) FILTER (WHERE coalesce({BEHAVIOR_ACCEPTED}, false)) AS accepted,
+  count(*) FILTER (WHERE NOT coalesce({BEHAVIOR_ACCEPTED}, false)) AS rejected,
+  count(*) FILTER (WHERE coalesce({BEHAVIOR_ACCEPTED}, false) AND behavior = 'pv') AS page_views,
+  min(make_timestamp(ts * 1000000)) FILTER (WHERE coalesce({BEHAVIOR_ACCEPTED}, false))
+    AS first_event_time,
+  max(make_timestamp(ts * 1000000)) FILTER (WHERE coalesce({BEHAVIOR_ACCEPTED}, false))
+    AS last_event_time
+FROM ({BEHAVIOR_PARSE_SQL}) GROUP BY file_name
+"""
+
+ACCESS_LOG_FILE_VALIDATION_SQL = f"""
+SELECT log_file, count(*) AS line_count,
+  count(*) FILTER (WHERE coalesce({ACCESS_ACCEPTED}, false)) AS accepted,
+  count(*) FILTER (WHERE NOT coalesce({ACCESS_ACCEPTED}, false)) AS rejected,
+  min(event_time) FILTER (WHERE coalesce({ACCESS_ACCEPTED}, false)) AS first_event_time,
+  max(event_time) FILTER (WHERE coalesce({ACCESS_ACCEPTED}, false)) AS last_event_time
+FROM ({ACCESS_PARSE_SQL}) GROUP BY log_file
+"""
+
+LATE_PAGE_VIEWS_SQL = f"""
+SELECT file_name, line_no, make_timestamp(ts * 1000000) AS event_time,
+  make_timestamp(w * 1000000) AS watermark,
+  CAST(least(12, greatest(0, (w - ((w % 300) + 300) % 300) // 300
+    - (ts - ((ts % 300) + 300) % 300) // 300)) AS INTEGER) AS missed_windows
+FROM (
+  SELECT *, max(ts) OVER (PARTITION BY file_name ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM ({BEHAVIOR_PARSE_SQL}) WHERE {BEHAVIOR_ACCEPTED} AND behavior = 'pv'
+) WHERE w IS NOT NULL
+  AND (w - ((w % 300) + 300) % 300) // 300 - (ts - ((ts % 300) + 300) % 300) // 300 > 0
+"""
+
+LATE_ACCESS_LINES_SQL = f"""
+SELECT log_file, line_no, event_time, make_timestamp(w * 1000000) AS watermark,
+  CAST(least(120, greatest(0, (w - ((w % 5) + 5) % 5) // 5
+    - (t - ((t % 5) + 5) % 5) // 5)) AS INTEGER) AS missed_windows
+FROM (
+  SELECT *, max(t) OVER (PARTITION BY log_file ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM (SELECT *, epoch(event_time)::BIGINT AS t FROM ({ACCESS_PARSE_SQL})
+        WHERE {ACCESS_ACCEPTED})
+) WHERE w IS NOT NULL
+  AND (w - ((w % 5) + 5) % 5) // 5 - (t - ((t % 5) + 5) % 5) // 5 > 0
+"""

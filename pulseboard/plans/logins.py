@@ -103,3 +103,70 @@ def login_alert_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_login_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_events(login_events(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain SQL (DuckDB dialect) forms of the detectors, each over one account's
+# whole ordered history; the anchored rule is a recursive walk over row
+# numbers. Tests compare the chunked Spark detectors with them.
+
+_FLAGGED = """
+SELECT event_id, user_id, event_time AS t, coalesce(event_type = 'fail', false) AS f
+FROM login_events
+"""
+
+LOGIN_FAIL_BURST_SQL = f"""
+SELECT user_id, min(t) AS first_time, max(t) AS last_time, count(*) AS fail_count
+FROM (
+  SELECT *, min(t) OVER (PARTITION BY user_id ORDER BY t
+    RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) + 2 AS deadline
+  FROM ({_FLAGGED})
+) WHERE f GROUP BY user_id, deadline HAVING count(*) >= 2
+"""
+
+LOGIN_FAIL_CONSECUTIVE_SQL = f"""
+SELECT user_id, prev_id AS first_event_id, event_id, prev_t AS first_time, t AS last_time
+FROM (
+  SELECT *, lag(f) OVER w AS prev_f, lag(t) OVER w AS prev_t, lag(event_id) OVER w AS prev_id
+  FROM ({_FLAGGED})
+  WINDOW w AS (PARTITION BY user_id ORDER BY t, event_id)
+) WHERE f AND prev_f AND t - prev_t < 20
+"""
+
+LOGIN_FAIL_ANCHORED_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t, event_id) AS rn
+  FROM ({_FLAGGED})
+), walk(user_id, rn, event_id, t, anchor, emit) AS (
+  SELECT user_id, rn, event_id, t, CASE WHEN f THEN t END, false FROM e WHERE rn = 1
+  UNION ALL
+  SELECT e.user_id, e.rn, e.event_id, e.t,
+    CASE WHEN NOT e.f THEN NULL
+         WHEN w.anchor IS NULL OR e.t > w.anchor + 2 THEN e.t
+         ELSE w.anchor END,
+    e.f AND w.anchor IS NOT NULL AND e.t <= w.anchor + 2
+  FROM walk w JOIN e ON e.user_id = w.user_id AND e.rn = w.rn + 1
+)
+SELECT user_id, event_id, anchor AS first_time, t AS last_time FROM walk WHERE emit
+"""
+
+LOGIN_ALERT_LINES_SQL = f"""
+SELECT 'burst' AS detector, user_id, first_time || ',' || last_time || ',连续失败两次' AS line
+FROM ({LOGIN_FAIL_BURST_SQL})
+UNION ALL
+SELECT 'anchored', user_id, first_time || ',' || last_time || ',连续两次登录失败'
+FROM ({LOGIN_FAIL_ANCHORED_SQL})
+UNION ALL
+SELECT 'consecutive', user_id, first_time || ',' || last_time || ',连续失败两次'
+FROM ({LOGIN_FAIL_CONSECUTIVE_SQL})
+"""
+
+LATE_LOGIN_EVENTS_SQL = """
+SELECT event_id, user_id, event_time, w - 1 AS watermark
+FROM (
+  SELECT *, max(event_time) OVER (ORDER BY event_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM login_events
+) WHERE event_time < w - 1
+"""
