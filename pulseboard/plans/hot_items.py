@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.text import item_report
 from pulseboard.operators.sliding import sliding_window_counts, top_n_per_window, with_window_end
+from pulseboard.plans.ingest import BEHAVIOR_ACCEPTED, BEHAVIOR_PARSE_SQL
 from pulseboard.sources.formats import is_page_view, parse_behavior, rejected_lines
 from pulseboard.sources.tables import new_run_dir, overwrite_table, read_table
 
@@ -149,3 +150,20 @@ SELECT make_timestamp(end_s * 1000000) AS window_end,
   || repeat('=', 24) || chr(10) AS report
 FROM ({_ITEM_RANKS}) GROUP BY end_s
 """
+
+_FILE_ITEM_COUNTS = f"""
+SELECT (((ts - ((ts % 300) + 300) % 300) // 300) + i) * 300 AS end_s, item_id,
+  count(*) AS view_count
+FROM ({BEHAVIOR_PARSE_SQL}), range(1, 13) AS r(i)
+WHERE {BEHAVIOR_ACCEPTED} AND behavior = 'pv'
+GROUP BY ALL
+"""
+
+HOT_ITEMS_FILE_BACKFILL_SQL = f"""
+SELECT make_timestamp(end_s * 1000000) AS window_end, rank, item_id, view_count
+FROM (
+  SELECT end_s, CAST(row_number() OVER (PARTITION BY end_s
+      ORDER BY view_count DESC, item_id) AS INTEGER) AS rank, item_id, view_count
+  FROM ({_FILE_ITEM_COUNTS}) QUALIFY rank <= 3
+)
+"""
