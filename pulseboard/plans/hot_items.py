@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.text import item_report
 from pulseboard.operators.sliding import sliding_window_counts, top_n_per_window, with_window_end
 from pulseboard.plans.ingest import BEHAVIOR_ACCEPTED, BEHAVIOR_PARSE_SQL
+from pulseboard.plans.merges import merge_rankings
 from pulseboard.sources.formats import is_page_view, parse_behavior, rejected_lines
 from pulseboard.sources.tables import new_run_dir, overwrite_table, read_table
 
@@ -167,3 +168,11 @@ FROM (
   FROM ({_FILE_ITEM_COUNTS}) QUALIFY rank <= 3
 )
 """
+
+
+def merge_behavior_lines(spark: SparkSession, store: str, lines: DataFrame, batch: str) -> None:
+    """Merge newly arrived raw behaviour lines into the ranking store at ``store``."""
+    parsed = parse_behavior(lines)
+    views = select_page_views(parsed.where(F.col("accepted"))).select("item_id", F.col("ts").alias("t"))
+    merge_rankings(spark, store, views, batch, "item_id", "view_count",
+                   WINDOW_SECONDS, SLIDE_SECONDS, TOP_N)

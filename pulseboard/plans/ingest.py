@@ -279,3 +279,7 @@ FROM (
 ) WHERE w IS NOT NULL
   AND (w - ((w % 5) + 5) % 5) // 5 - (t - ((t % 5) + 5) % 5) // 5 > 0
 """
+
+LOGIN_INPUT_AUDIT_SQL = f"""
+SELECT 'input' AS label, line_no, user_id, ip, event_type, event_time FROM ({LOGIN_INGEST_SQL})
+"""

@@ -23,8 +23,9 @@ from pulseboard.functions.text import (
 )
 from pulseboard.operators.lateness import max_before
 from pulseboard.operators.sequences import anchored_pairs, bursts, consecutive_pairs
+from pulseboard.plans.ingest import LOGIN_INGEST_SQL
 from pulseboard.sources.formats import is_failure
-from pulseboard.sources.tables import read_table
+from pulseboard.sources.tables import append_table, new_run_dir, read_table
 
 BURST_GAP = 2
 ANCHOR_GAP = 2
@@ -70,6 +71,16 @@ def alert_lines(events: DataFrame) -> DataFrame:
     return burst.unionByName(anchored).unionByName(consecutive)
 
 
+def with_alert_line(alerts: DataFrame, message: str) -> DataFrame:
+    """Add ``line`` = ``{first_time},{last_time},{message}``."""
+    return alerts.withColumn("line", alert_line(F.col("first_time"), F.col("last_time"), message))
+
+
+def run_alert_job(alerts: DataFrame, sink_path: str) -> None:
+    """Append alert rows to the append-only table at ``sink_path``."""
+    append_table(alerts, sink_path)
+
+
 def late_events(events: DataFrame, delay: int = DISORDER_SECONDS) -> DataFrame:
     """Events a watermark of ``max seen - delay`` would drop, in event id order."""
     seen = max_before(events, [], "event_id", "event_time", "_seen")
@@ -105,6 +116,21 @@ def late_login_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_events(login_events(spark, source_dir))
 
 
+def login_burst_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Burst alerts with their text line, appended to an alert table and read back."""
+    path = new_run_dir(spark, "login_burst_job") + "/alerts"
+    run_alert_job(with_alert_line(login_fail_burst(spark, source_dir), BURST_MESSAGE), path)
+    return spark.read.parquet(path).select(
+        "user_id", "first_time", "last_time", "fail_count", "line")
+
+
+def login_anchored_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anchored alerts with their text line, appended to an alert table and read back."""
+    path = new_run_dir(spark, "login_anchored_job") + "/alerts"
+    run_alert_job(with_alert_line(login_fail_anchored(spark, source_dir), ANCHORED_MESSAGE), path)
+    return spark.read.parquet(path).select("user_id", "event_id", "first_time", "last_time", "line")
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # Plain SQL (DuckDB dialect) forms of the detectors, each over one account's
@@ -162,6 +188,26 @@ SELECT 'consecutive', user_id, first_time || ',' || last_time || ',连续失败
 FROM ({LOGIN_FAIL_CONSECUTIVE_SQL})
 """
 
+LOGIN_BURST_JOB_SQL = f"""
+SELECT *, first_time || ',' || last_time || ',连续失败两次' AS line FROM ({LOGIN_FAIL_BURST_SQL})
+"""
+
+LOGIN_ANCHORED_JOB_SQL = f"""
+SELECT *, first_time || ',' || last_time || ',连续两次登录失败' AS line
+FROM ({LOGIN_FAIL_ANCHORED_SQL})
+"""
+
+LOGIN_CONSECUTIVE_JOB_SQL = f"""
+SELECT user_id, prev_no AS first_line_no, line_no, prev_t AS first_time, t AS last_time,
+  prev_t || ',' || t || ',连续失败两次' AS line
+FROM (
+  SELECT *, lag(f) OVER w AS prev_f, lag(t) OVER w AS prev_t, lag(line_no) OVER w AS prev_no
+  FROM (SELECT line_no, user_id, event_time AS t, coalesce(event_type = 'fail', false) AS f
+        FROM ({LOGIN_INGEST_SQL}))
+  WINDOW w AS (PARTITION BY user_id ORDER BY t, line_no)
+) WHERE f AND prev_f AND t - prev_t < 20
+"""
+
 LATE_LOGIN_EVENTS_SQL = """
 SELECT event_id, user_id, event_time, w - 1 AS watermark
 FROM (
