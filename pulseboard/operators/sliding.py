@@ -37,20 +37,24 @@ def sliding_window_counts(
     size: int,
     slide: int,
     count_name: str = "cnt",
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per (window end, key) for every window holding at least one row.
 
     ``events`` carries ``key`` and ``seconds`` (epoch seconds, bigint, not
     null). Returns ``window_end_s`` (bigint epoch seconds), ``key`` and
     ``count_name``; the result stays hash-partitioned on (key, end block).
+    With ``weight``, each row adds that column's value instead of 1.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     n = size // slide
+    amount = F.lit(1).cast("long") if weight is None else F.col(weight)
     panes = (
-        events.select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"))
+        events.select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"),
+                      amount.alias("_w"))
         .groupBy(key, "_pane")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_w").alias("_c"))
     )
     first_block = floor_div("_pane + 1", n)
     last_block = floor_div(f"_pane + {n}", n)

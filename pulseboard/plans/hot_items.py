@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.text import item_report
+from pulseboard.operators.heavy import approx_top_n
 from pulseboard.operators.sliding import sliding_window_counts, top_n_per_window, with_window_end
 from pulseboard.plans.ingest import BEHAVIOR_ACCEPTED, BEHAVIOR_PARSE_SQL
 from pulseboard.plans.merges import merge_rankings
@@ -176,3 +177,10 @@ def merge_behavior_lines(spark: SparkSession, store: str, lines: DataFrame, batc
     views = select_page_views(parsed.where(F.col("accepted"))).select("item_id", F.col("ts").alias("t"))
     merge_rankings(spark, store, views, batch, "item_id", "view_count",
                    WINDOW_SECONDS, SLIDE_SECONDS, TOP_N)
+
+
+def approx_hot_items_topn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 3 items per window by bounded-error counts (error at most 0.1% of the window)."""
+    views = page_views(spark, source_dir).where(F.col("ts").isNotNull()).select("item_id", "ts")
+    ranked = approx_top_n(views, "item_id", "ts", WINDOW_SECONDS, SLIDE_SECONDS, TOP_N)
+    return with_window_end(ranked).select("window_end", "rank", "item_id", "est_count")
