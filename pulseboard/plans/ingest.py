@@ -24,6 +24,7 @@ from pulseboard.sources.formats import (
     typed,
 )
 from pulseboard.sources.tables import overwrite_table, read_table
+from pulseboard.sources.topics import first_field, keyed_records, publish, unkeyed_records
 
 BEHAVIOR_POSITION = ["file_name", "line_no"]
 ACCESS_POSITION = ["log_file", "line_no"]
@@ -283,3 +284,30 @@ FROM (
 LOGIN_INPUT_AUDIT_SQL = f"""
 SELECT 'input' AS label, line_no, user_id, ip, event_type, event_time FROM ({LOGIN_INGEST_SQL})
 """
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def behavior_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw behaviour lines as unkeyed topic records, file by file in line order."""
+    return unkeyed_records(read_table(spark, source_dir, "behavior_files"),
+                           ["file_name", "line_no"])
+
+
+def login_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw login lines as records keyed by account text, each key in line order."""
+    lines = read_table(spark, source_dir, "login_lines")
+    return keyed_records(lines, first_field(F.col("line")), ["line_no"])
+
+
+def publish_behavior_lines(spark: SparkSession, source_dir: str, servers: str, topic: str) -> None:
+    publish(behavior_records(spark, source_dir), servers, topic)
+
+
+def publish_login_lines(spark: SparkSession, source_dir: str, servers: str, topic: str) -> None:
+    publish(login_records(spark, source_dir), servers, topic)
+
+BEHAVIOR_RECORDS_SQL = "SELECT CAST(NULL AS VARCHAR) AS key, line AS value FROM behavior_files"
+
+LOGIN_RECORDS_SQL = "SELECT split_part(line, ',', 1) AS key, line AS value FROM login_lines"

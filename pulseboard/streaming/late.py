@@ -1,0 +1,88 @@
+"""Side output of page views that arrive after their windows have closed.
+
+A streaming hot-items job with no allowed lateness closes a window once a
+page view at or past its end has been seen in an earlier micro-batch, and
+silently drops later views for it. This job runs beside it on the same line
+stream and diverts those views into a side table instead: for each
+micro-batch it reads the largest page-view time of all earlier batches (a
+one-row-per-batch marks table), writes the views that miss at least one
+window, and records the new largest time. Both writes are keyed by the batch
+id and overwrite that batch's partition, so a replayed batch after a restart
+replaces its own rows rather than adding copies.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+from pulseboard.sources.formats import is_page_view, parse_behavior
+
+WINDOW_SECONDS = 3600
+SLIDE_SECONDS = 300
+
+LATE_COLUMNS = ["file_name", "line_no", "event_time", "watermark", "missed_windows"]
+
+
+def _previous_mark(spark, marks: str, batch_id: int):
+    try:
+        prior = spark.read.parquet(marks).where(F.col("batch") < batch_id)
+    except AnalysisException:
+        return None
+    return prior.agg(F.max("max_t")).first()[0]
+
+
+def late_views(views: DataFrame, mark: int, size: int = WINDOW_SECONDS,
+               slide: int = SLIDE_SECONDS) -> DataFrame:
+    """Views (with epoch-second ``t``) missing windows that ended at or before ``mark``."""
+    n = size // slide
+    missed = F.least(
+        F.lit(n),
+        F.lit(mark // slide) - F.expr(f"(t - pmod(t, {slide})) div {slide}"),
+    )
+    return views.withColumn("missed_windows", missed.cast("int")).where(
+        F.col("missed_windows") > 0
+    ).withColumn("watermark", F.timestamp_seconds(F.lit(mark)))
+
+
+def start_late_side_output(lines: DataFrame, out_dir: str,
+                           trigger: dict | None = None) -> list[StreamingQuery]:
+    """Divert late page views of a raw behaviour line stream to ``out_dir/late``."""
+    marks = f"{out_dir}/_marks"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        views = parse_behavior(batch).where(
+            F.col("accepted") & is_page_view(F.col("behavior"))
+        ).select("file_name", "line_no", "event_time", F.col("ts").alias("t")).persist()
+        try:
+            mark = _previous_mark(spark, marks, batch_id)
+            if mark is not None:
+                late = late_views(views, int(mark)).select(*LATE_COLUMNS)
+            else:
+                late = views.where(F.lit(False)).select(
+                    *LATE_COLUMNS[:3],
+                    F.lit(None).cast("timestamp").alias("watermark"),
+                    F.lit(None).cast("int").alias("missed_windows"),
+                )
+            (late.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+             .parquet(f"{out_dir}/late"))
+            top = views.agg(F.max("t")).first()[0]
+            seen = [v for v in (mark, top) if v is not None]
+            if seen:
+                (spark.createDataFrame([(batch_id, int(max(seen)))], "batch long, max_t long")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch").parquet(marks))
+        finally:
+            views.unpersist()
+
+    query = (
+        lines.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/late")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    return [query]
