@@ -17,12 +17,14 @@ are welcome: they simply widen the set of recomputed windows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pulseboard.operators.sliding import floor_div, sliding_window_counts, top_n_per_window
-from pulseboard.sources.tables import overwrite_table
+from pulseboard.sources.tables import overwrite_table, remove_own_folder
 
 
 def _window_date(seconds: str) -> F.Column:
@@ -84,12 +86,16 @@ def merge_rankings(
             .select("window_end_s", "rank", key, count_name)
         )
         fresh = fresh.unionByName(kept)
-    # Cut the lineage from the stored table before overwriting its partitions.
     merged = fresh.select(
         F.timestamp_seconds("window_end_s").alias("window_end"),
         "rank", key, count_name, _window_date("window_end_s").alias("window_date"),
-    ).checkpoint()
-    overwrite_table(merged, f"{store}/rankings", partition_by=["window_date"])
+    )
+    # Stage the merged windows first: the rankings table cannot be read and
+    # overwritten by one job.
+    staging = f"{store}/_staging/{uuid.uuid4().hex}"
+    overwrite_table(merged, staging)
+    overwrite_table(spark.read.parquet(staging), f"{store}/rankings", partition_by=["window_date"])
+    remove_own_folder(spark, staging)
     overwrite_table(new.withColumn("batch", F.lit(batch)), f"{store}/events", partition_by=["batch"])
 
 

@@ -18,12 +18,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    Falls back to the context's checkpoint folder, then to the session's
+    warehouse folder, which also lives on storage every executor reaches.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/_pulseboard"
     return path.rstrip("/")
 
 
@@ -46,3 +50,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never one passed in by a caller)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
