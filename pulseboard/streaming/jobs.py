@@ -100,6 +100,24 @@ def land_login_lines(lines: DataFrame, out_dir: str, trigger: dict | None = None
                        trigger)
 
 
+TOPIC_POSITION = ["topic", "partition", "offset"]
+
+
+def capture_lines(lines: DataFrame, out_dir: str, position: list[str] | None = None,
+                  trigger: dict | None = None) -> list[StreamingQuery]:
+    """Raw text lines and their source position to ``out_dir/lines``, unparsed.
+
+    ``position`` names the columns that place a line in its source (topic,
+    partition and offset for ``topic_stream``). A topic read starts at the
+    latest offsets on its first run; the checkpoint under
+    ``out_dir/_checkpoints/lines`` then carries the offsets, so a restart
+    resumes after the last committed record and reads each record once.
+    """
+    cols = position or TOPIC_POSITION
+    return [sink(lines.select(*cols, "line"), f"{out_dir}/lines",
+                 f"{out_dir}/_checkpoints/lines", trigger)]
+
+
 # ---------------------------------------------------------------- rankings
 
 
