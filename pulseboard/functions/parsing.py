@@ -24,22 +24,21 @@ def java_trim(col: Column) -> Column:
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """Split on a literal separator and drop trailing empty fields.
+    """Split on a literal one-character separator and drop trailing empty fields.
 
     Matches the split rule of the ingest formats: empty fields in the middle
     are kept, empty fields at the end do not count. A line of separators only
-    gives no fields; an empty line gives one empty field.
+    gives no fields; an empty line gives one empty field. Trailing separators
+    are trimmed first, so one plain split does the rest.
     """
-    sep = separator.replace("\\", "\\\\")
-    escaped = "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in sep)
-    parts = F.split(line, escaped, -1)
-    # Index of the last non-empty field (0 when all are empty).
-    last = F.array_max(
-        F.transform(parts, lambda x, i: F.when(F.length(x) > 0, i + 1).otherwise(0))
+    if len(separator) != 1:
+        raise ValueError("separator must be one character")
+    escaped = "\\" + separator if separator in r".^$*+?()[]{}|\/" else separator
+    stripped = F.rtrim(line, F.lit(separator))
+    only_separators = (F.length(stripped) == 0) & (F.length(line) > 0)
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(
+        F.split(stripped, escaped, -1)
     )
-    only_empty = F.when(F.size(parts) == 1, 1).otherwise(0)
-    keep = F.greatest(last, only_empty)
-    return F.slice(parts, 1, keep)
 
 
 def field(parts: Column, index: int) -> Column:
@@ -71,16 +70,17 @@ def day_month_year_time(text: Column) -> Column:
     does anything that is not exactly this shape. The zone field of the log
     line is not consulted.
     """
-    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+    shape = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        # Fixed positions once the shape has matched.
+        return F.substring(text, start, length).try_cast("int")
 
-    seconds = part(6)
+    seconds = part(18, 2)
     return F.when(
-        text.rlike(pattern) & (seconds < 60),
+        text.rlike(shape) & (seconds < 60),
         F.try_make_timestamp(
-            part(3), part(2), part(1), part(4), part(5), seconds, F.lit("UTC")
+            part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC")
         ),
     )
 

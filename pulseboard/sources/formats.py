@@ -33,6 +33,17 @@ def _with_parts(lines: DataFrame, separator: str) -> DataFrame:
     return lines.withColumn("_parts", split_fields(F.col("line"), separator))
 
 
+def _fields_once(df: DataFrame, *fields: Column) -> DataFrame:
+    """Append the parsed ``fields`` (aliased columns), computed in one pass.
+
+    They come out of a one-row generator. Filters on them (the typed and
+    quarantine splits) then stay above it; pushed below a projection instead,
+    each filter would carry its own copy of every parse expression and the
+    line would be parsed twice.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def parse_behavior(lines: DataFrame) -> DataFrame:
     """Behaviour CSV: ``user_id,item_id,category_id,behavior,timestamp``.
 
@@ -42,8 +53,8 @@ def parse_behavior(lines: DataFrame) -> DataFrame:
     """
     df = _with_parts(lines, ",")
     parts = F.col("_parts")
-    df = df.select(
-        "*",
+    df = _fields_once(
+        df,
         strict_long(java_trim(field(parts, 0))).alias("user_id"),
         strict_long(java_trim(field(parts, 1))).alias("item_id"),
         strict_int(java_trim(field(parts, 2))).alias("category_id"),
@@ -71,8 +82,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     """
     df = _with_parts(lines, " ")
     parts = F.col("_parts")
-    df = df.select(
-        "*",
+    df = _fields_once(
+        df,
         java_trim(field(parts, 0)).alias("ip"),
         java_trim(field(parts, 1)).alias("user_id"),
         day_month_year_time(field(parts, 3)).alias("event_time"),
@@ -93,8 +104,8 @@ def parse_login(lines: DataFrame) -> DataFrame:
     """
     df = _with_parts(lines, ",")
     parts = F.col("_parts")
-    df = df.select(
-        "*",
+    df = _fields_once(
+        df,
         strict_long(field(parts, 0)).alias("user_id"),
         field(parts, 1).alias("ip"),
         field(parts, 2).alias("event_type"),

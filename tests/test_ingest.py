@@ -89,3 +89,21 @@ def test_login_lines(spark, line, accepted, event_type):
     assert row["accepted"] is accepted
     if accepted:
         assert row["event_type"] == event_type
+
+
+@pytest.mark.parametrize("line,fields", [
+    ("a,,b,,", ["a", "", "b"]),
+    (",,,", []),
+    ("", [""]),
+    (",a", ["", "a"]),
+    ("a", ["a"]),
+    (" , ", [" ", " "]),
+    (None, None),
+])
+def test_split_fields(spark, line, fields):
+    from pyspark.sql import functions as F
+
+    from pulseboard.functions.parsing import split_fields
+
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(split_fields(F.col("line"), ",").alias("f")).first()["f"] == fields
