@@ -12,9 +12,11 @@ The plan avoids shuffling the fan-out:
 2. tag each pane with the one or two *end blocks* (runs of ``size / slide``
    consecutive window ends) its windows fall in, and hash-partition on
    (key, end block);
-3. expand each pane to its window ends and sum, inside those partitions:
-   the aggregate's required distribution is already met, so the fan-out
-   (12x for hot items, 120x for hot URLs) never crosses the network;
+3. inside those partitions, turn each pane into an opening and a closing
+   edge, sum the edges per position and run a sum over them in position
+   order: between two edges every window end has the same count, so only
+   the output rows are expanded, never summed, and the fan-out (12x for
+   hot items, 120x for hot URLs) never crosses the network;
 4. rank per window end; Spark runs a partial ``WindowGroupLimit`` before the
    last shuffle, so only N candidates per window and partition move.
 """
@@ -61,10 +63,33 @@ def sliding_window_counts(
     tagged = panes.withColumn(
         "_block", F.explode(F.array_distinct(F.array(first_block, last_block)))
     ).repartition(key, "_block")
-    lo = F.greatest(F.col("_pane") + 1, F.col("_block") * n)
-    hi = F.least(F.col("_pane") + n, F.col("_block") * n + (n - 1))
-    expanded = tagged.withColumn("_end", F.explode(F.sequence(lo, hi)))
-    counts = expanded.groupBy(key, "_block", "_end").agg(F.sum("_c").alias(count_name))
+    # Within a block a pane adds its count from the first end it reaches
+    # until just past its last window; edges past the block are dropped.
+    block_stop = F.col("_block") * n + n
+    opens = F.struct(F.greatest(F.col("_pane") + 1, F.col("_block") * n).alias("_pos"),
+                     F.col("_c").alias("_d"), F.lit(1).alias("_k"))
+    closes = F.struct((F.col("_pane") + (n + 1)).alias("_pos"),
+                      (-F.col("_c")).alias("_d"), F.lit(-1).alias("_k"))
+    edges = (
+        tagged.select(key, "_block", F.inline(F.array(opens, closes)))
+        .where(F.col("_pos") < block_stop)
+        .groupBy(key, "_block", "_pos")
+        .agg(F.sum("_d").alias("_d"), F.sum("_k").alias("_k"))
+    )
+    # Running sums give the count (and the number of panes) from each edge
+    # to the next; every end in between shares that count.
+    w = Window.partitionBy(key, "_block").orderBy("_pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = edges.select(
+        F.col(key), "_block", "_pos",
+        F.sum("_d").over(upto).alias(count_name),
+        F.sum("_k").over(upto).alias("_alive"),
+        F.coalesce(F.lead("_pos").over(w), block_stop).alias("_next"),
+    ).where(F.col("_alive") > 0)
+    counts = runs.select(
+        F.col(key), F.col(count_name),
+        F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"),
+    )
     return counts.select(
         (F.col("_end") * slide).alias("window_end_s"), F.col(key), F.col(count_name)
     )
