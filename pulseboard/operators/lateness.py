@@ -10,6 +10,11 @@ in one task, which fails when one file or the whole feed is huge. Instead
 each sequence is cut into position ranges of about ``rows_per_chunk`` rows:
 the running maximum is computed inside each chunk in parallel, the chunk
 maxima (one row per chunk) are prefix-maxed, and the carry is joined back.
+
+When positions are dense (line numbers within a file), chunks are fixed
+position ranges and no statistics pass is needed: a range of ``w``
+positions holds at most ``w`` rows. Sparse positions (ids) get ranges
+sized from each sequence's span and row count, found in one extra pass.
 """
 
 from __future__ import annotations
@@ -27,16 +32,47 @@ def max_before(
     value_col: str,
     out_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    dense_positions: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over earlier rows of the same group.
 
     Rows are ordered by ``order_col``, which must be unique within a group.
-    The first row of a group gets null.
+    The first row of a group gets null. With ``dense_positions``, the order
+    column holds small non-negative positions such as line numbers, whose
+    largest value is about the group's row count.
     """
     groups = list(group_cols) if group_cols else []
     if not groups:
         df = df.withColumn("_g", F.lit(0))
         groups = ["_g"]
+    if dense_positions:
+        # Monotone in the position, so chunks keep the row order whatever the values.
+        chunk = F.floor(F.col(order_col) / F.lit(rows_per_chunk)).cast("long")
+        chunked = df.withColumn("_chunk", chunk)
+    else:
+        chunked = _chunk_by_span(df, groups, order_col, rows_per_chunk)
+    local = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    chunked = chunked.withColumn("_local", F.max(value_col).over(local))
+    chunk_max = chunked.groupBy(*groups, "_chunk").agg(F.max(value_col).alias("_cmax"))
+    carry_w = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = chunk_max.withColumn("_carry", F.max("_cmax").over(carry_w)).drop("_cmax")
+    out = chunked.join(carry, on=[*groups, "_chunk"]).withColumn(
+        out_col, F.greatest(F.col("_local"), F.col("_carry"))
+    )
+    out = out.drop("_local", "_carry", "_chunk")
+    if not group_cols:
+        out = out.drop("_g")
+    return out
+
+
+def _chunk_by_span(
+    df: DataFrame, groups: list[str], order_col: str, rows_per_chunk: int
+) -> DataFrame:
+    """Tag rows with ``_chunk``: equal position ranges, about ``rows_per_chunk`` rows each."""
     stats = df.groupBy(*groups).agg(
         F.min(order_col).alias("_lo"),
         F.max(order_col).alias("_hi"),
@@ -48,26 +84,10 @@ def max_before(
     stats = stats.select(
         *groups, "_lo", F.ceil(span / n_chunks).cast("decimal(38,0)").alias("_width")
     )
-    chunked = df.join(stats, on=groups).withColumn(
+    return df.join(stats, on=groups).withColumn(
         "_chunk",
         F.floor(
             (F.col(order_col).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)"))
             / F.col("_width")
         ).cast("long"),
     ).drop("_lo", "_width")
-    local = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    chunked = chunked.withColumn("_local", F.max(value_col).over(local))
-    chunk_max = chunked.groupBy(*groups, "_chunk").agg(F.max(value_col).alias("_cmax"))
-    carry_w = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = chunk_max.withColumn("_carry", F.max("_cmax").over(carry_w)).drop("_cmax")
-    out = chunked.join(carry, on=[*groups, "_chunk"]).withColumn(
-        out_col, F.greatest(F.col("_local"), F.col("_carry"))
-    )
-    out = out.drop("_local", "_carry", "_chunk")
-    if not group_cols:
-        out = out.drop("_g")
-    return out

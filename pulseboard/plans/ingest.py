@@ -72,7 +72,7 @@ def missed_windows(
     those with end <= W, W being the largest earlier ``t`` in its file.
     """
     n = size // slide
-    seen = max_before(rows, [file_col], "line_no", t, "_w")
+    seen = max_before(rows, [file_col], "line_no", t, "_w", dense_positions=True)
     first_end = F.expr(f"(({t}) - pmod({t}, {slide})) div {slide} + 1")
     last_closed = F.expr(f"(_w - pmod(_w, {slide})) div {slide}")
     missed = F.least(F.lit(n), F.greatest(F.lit(0), last_closed - first_end + 1))
