@@ -8,6 +8,9 @@ part. The three rules give different answers on the same events:
 * burst (2 s): failures grouped by the deadline that would flush them;
 * anchored (2 s): each failure paired with its episode's first failure;
 * consecutive (20 s): two adjacent events that both fail.
+
+Daily alert counts per rule and account let the detectors be watched over
+time, e.g. to spot an account whose alerts jump from one day to the next.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pulseboard.functions.text import (
     alert_line,
 )
 from pulseboard.operators.lateness import max_before
+from pulseboard.operators.sliding import floor_div
 from pulseboard.operators.sequences import anchored_pairs, bursts, consecutive_pairs
 from pulseboard.plans.ingest import LOGIN_INGEST_SQL
 from pulseboard.sources.formats import is_failure
@@ -71,6 +75,28 @@ def alert_lines(events: DataFrame) -> DataFrame:
     return burst.unionByName(anchored).unionByName(consecutive)
 
 
+def alert_daily_counts(events: DataFrame) -> DataFrame:
+    """``detector, user_id, alert_date, alert_count``: alerts per rule, account and UTC day.
+
+    An alert is dated by the failure that fires it (``last_time``). The count
+    is combined map-side before the shuffle, so an account holding a large
+    share of the alerts moves one row per map task and day, not one per alert.
+    """
+    fired = (
+        fail_bursts(events).select(F.lit("burst").alias("detector"), "user_id", "last_time")
+        .unionByName(fail_anchored(events).select(
+            F.lit("anchored").alias("detector"), "user_id", "last_time"))
+        .unionByName(fail_consecutive(events).select(
+            F.lit("consecutive").alias("detector"), "user_id", "last_time"))
+    )
+    day = F.date_from_unix_date(floor_div("last_time", 86400).try_cast("int"))
+    return (
+        fired.select("detector", "user_id", day.alias("alert_date"))
+        .groupBy("detector", "user_id", "alert_date")
+        .agg(F.count(F.lit(1)).alias("alert_count"))
+    )
+
+
 def with_alert_line(alerts: DataFrame, message: str) -> DataFrame:
     """Add ``line`` = ``{first_time},{last_time},{message}``."""
     return alerts.withColumn("line", alert_line(F.col("first_time"), F.col("last_time"), message))
@@ -112,6 +138,10 @@ def login_alert_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return alert_lines(login_events(spark, source_dir))
 
 
+def login_alert_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alert_daily_counts(login_events(spark, source_dir))
+
+
 def late_login_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_events(login_events(spark, source_dir))
 
@@ -188,6 +218,20 @@ SELECT 'consecutive', user_id, first_time || ',' || last_time || ',连续失败
 FROM ({LOGIN_FAIL_CONSECUTIVE_SQL})
 """
 
+LOGIN_ALERT_DAILY_COUNTS_SQL = f"""
+SELECT detector, user_id,
+  CAST(DATE '1970-01-01' + CAST(floor(last_time / 86400) AS INTEGER) AS DATE) AS alert_date,
+  count(*) AS alert_count
+FROM (
+  SELECT 'burst' AS detector, user_id, last_time FROM ({LOGIN_FAIL_BURST_SQL})
+  UNION ALL
+  SELECT 'anchored', user_id, last_time FROM ({LOGIN_FAIL_ANCHORED_SQL})
+  UNION ALL
+  SELECT 'consecutive', user_id, last_time FROM ({LOGIN_FAIL_CONSECUTIVE_SQL})
+)
+GROUP BY ALL
+"""
+
 LOGIN_BURST_JOB_SQL = f"""
 SELECT *, first_time || ',' || last_time || ',连续失败两次' AS line FROM ({LOGIN_FAIL_BURST_SQL})
 """

@@ -31,9 +31,11 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def spark_rows(df: DataFrame) -> pd.DataFrame:
-    """Collect with timestamps as epoch microseconds (years past 9999 survive)."""
+    """Collect with timestamps as epoch microseconds (years past 9999 survive), dates as days."""
+    as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
     cols = [
-        F.unix_micros(f.name).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)
+        as_number[f.dataType.typeName()](f.name).alias(f.name)
+        if f.dataType.typeName() in as_number else F.col(f.name)
         for f in df.schema.fields
     ]
     return df.select(*cols).toPandas()
@@ -42,10 +44,15 @@ def spark_rows(df: DataFrame) -> pd.DataFrame:
 def sql_rows(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str]) -> pd.DataFrame:
     rel = con.sql(sql)
     types = dict(zip(rel.columns, (str(t) for t in rel.types)))
-    proj = [
-        f'epoch_us("{c}") AS "{c}"' if types[c].startswith("TIMESTAMP") else f'"{c}"'
-        for c in columns
-    ]
+
+    def number(c: str) -> str:
+        if types[c].startswith("TIMESTAMP"):
+            return f'epoch_us("{c}") AS "{c}"'
+        if types[c] == "DATE":
+            return "datediff('day', DATE '1970-01-01', \"%s\") AS \"%s\"" % (c, c)
+        return f'"{c}"'
+
+    proj = [number(c) for c in columns]
     return con.sql(f"SELECT {', '.join(proj)} FROM ({sql})").df()
 
 

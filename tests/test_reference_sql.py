@@ -27,6 +27,7 @@ CASES = [
     (logins.login_fail_anchored, logins.LOGIN_FAIL_ANCHORED_SQL),
     (logins.login_fail_consecutive, logins.LOGIN_FAIL_CONSECUTIVE_SQL),
     (logins.login_alert_lines, logins.LOGIN_ALERT_LINES_SQL),
+    (logins.login_alert_daily_counts, logins.LOGIN_ALERT_DAILY_COUNTS_SQL),
     (logins.late_login_events, logins.LATE_LOGIN_EVENTS_SQL),
 ]
 
