@@ -5,8 +5,10 @@ by (event time, sequence number). An account under attack may hold a large
 share of all rows, so no detector sorts a whole account in one task: each
 account's history is cut into time chunks of ``chunk_seconds`` and every
 chunk also receives, as read-only context, the previous chunk's rows that
-can still influence it (the last ``gap`` or ``within`` seconds). Chunks are
-processed in parallel and results are exact.
+can still influence it (the last ``gap`` or ``within`` seconds). A chunk
+holding more than ``rows_per_chunk`` rows is cut again into shorter equal
+chunks (never shorter than that reach), so even one account's busiest hour
+is spread over tasks. Chunks are processed in parallel and results are exact.
 
 * ``bursts``: each failure's deadline is ``gap`` plus the earliest event of
   the account in ``[t - gap, t]``; failures sharing a deadline form a group,
@@ -31,25 +33,60 @@ from pulseboard.operators.grouped import map_sorted_groups
 from pulseboard.operators.sliding import floor_div
 
 DEFAULT_CHUNK_SECONDS = 3600
+DEFAULT_ROWS_PER_CHUNK = 2_000_000
+MAX_BROADCAST_CELLS = 200_000
 
 
 def _chunked(
-    events: DataFrame, t: str, reach: int, chunk_seconds: int, inclusive: bool
+    events: DataFrame,
+    key: str,
+    t: str,
+    reach: int,
+    chunk_seconds: int,
+    inclusive: bool,
+    rows_per_chunk: int,
 ) -> DataFrame:
     """Home chunk per row, plus a context copy in the next chunk when needed.
 
-    A row at ``t`` in chunk ``h`` is copied to chunk ``h + 1`` when
-    ``t + reach`` reaches into it (``>=`` if ``inclusive``, else ``>``).
+    Each account's time is cut into cells of ``chunk_seconds``. A cell with
+    more than ``rows_per_chunk`` rows (an account under attack) is split into
+    equal sub-chunks, none shorter than ``reach + 1`` seconds, so a chunk's
+    context always comes from the one chunk before it. ``_chunk`` is the
+    chunk's first second, so chunk ids follow time order. A row is copied to
+    the next chunk when ``t + reach`` reaches its start (``>=`` if
+    ``inclusive``, else ``>``).
     """
-    chunk = floor_div(f"`{t}`", chunk_seconds)
-    df = events.withColumn("_home", chunk)
-    boundary = (F.col("_home") + 1) * chunk_seconds
-    reaches = (F.col(t) + reach >= boundary) if inclusive else (F.col(t) + reach > boundary)
-    chunks = F.when(reaches, F.array(F.col("_home"), F.col("_home") + 1)).otherwise(
+    df = events.withColumn("_cell", floor_div(f"`{t}`", chunk_seconds))
+    most_parts = max(1, chunk_seconds // (reach + 1))
+    parts = F.least(F.lit(most_parts), F.ceil(F.col("_n") / F.lit(rows_per_chunk)))
+    hot = (
+        df.groupBy(key, "_cell")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > rows_per_chunk)
+        .select(key, "_cell", F.floor(F.lit(chunk_seconds) / parts).cast("long").alias("_width"))
+    )
+    # Every hot cell holds more than rows_per_chunk rows, so the list is
+    # short; it is broadcast once its length is known to be small and joined
+    # by a shuffle otherwise.
+    if hot.count() <= MAX_BROADCAST_CELLS:
+        hot = F.broadcast(hot)
+    df = df.join(hot, on=[key, "_cell"], how="left")
+    width = F.coalesce(F.col("_width"), F.lit(chunk_seconds).cast("long"))
+    cell_start = F.col("_cell") * chunk_seconds
+    last_part = F.floor(F.lit(chunk_seconds) / width) - 1
+    part = F.least(F.floor((F.col(t) - cell_start) / width), last_part)
+    df = df.withColumn("_home", cell_start + part * width).withColumn(
+        "_next",
+        F.when(part == last_part, cell_start + chunk_seconds).otherwise(F.col("_home") + width),
+    )
+    reaches = (F.col(t) + reach >= F.col("_next")) if inclusive else (F.col(t) + reach > F.col("_next"))
+    chunks = F.when(reaches, F.array(F.col("_home"), F.col("_next"))).otherwise(
         F.array(F.col("_home"))
     )
-    return df.withColumn("_chunk", F.explode(chunks)).withColumn(
-        "_is_home", F.col("_chunk") == F.col("_home")
+    return (
+        df.withColumn("_chunk", F.explode(chunks))
+        .withColumn("_is_home", F.col("_chunk") == F.col("_home"))
+        .drop("_cell", "_width", "_next")
     )
 
 
@@ -62,13 +99,16 @@ def consecutive_pairs(
     within: int = 20,
     inclusive: bool = False,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Adjacent failure pairs closer than ``within`` seconds (or equal if inclusive).
 
     Returns ``key, first_seq, seq, first_time, last_time``.
     """
     chunk_seconds = max(chunk_seconds, within)
-    df = _chunked(events.select(key, t, seq, is_fail), t, within, chunk_seconds, inclusive)
+    df = _chunked(
+        events.select(key, t, seq, is_fail), key, t, within, chunk_seconds, inclusive, rows_per_chunk
+    )
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(t), F.col(seq))
     df = df.select(
         "*",
@@ -95,10 +135,13 @@ def bursts(
     gap: int = 2,
     min_count: int = 2,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Failure groups by flush deadline. Returns ``key, first_time, last_time, fail_count``."""
     chunk_seconds = max(chunk_seconds, gap + 1)
-    df = _chunked(events.select(key, t, is_fail), t, gap, chunk_seconds, inclusive=True)
+    df = _chunked(
+        events.select(key, t, is_fail), key, t, gap, chunk_seconds, True, rows_per_chunk
+    )
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(t)).rangeBetween(-gap, 0)
     df = df.withColumn("_deadline", F.min(t).over(w) + gap)
     return (
@@ -224,6 +267,7 @@ def anchored_pairs(
     is_fail: str,
     gap: int = 2,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Failures paired with their episode's anchor. Returns ``key, seq, first_time, last_time``.
 
@@ -242,10 +286,12 @@ def anchored_pairs(
             F.col(seq).cast("long").alias("seq"),
             F.col(is_fail).alias("is_fail"),
         ),
+        "user_key",
         "t",
         gap,
         chunk_seconds,
-        inclusive=True,
+        True,
+        rows_per_chunk,
     ).where(F.col("_is_home") | F.col("is_fail")).select(
         "user_key", F.col("_chunk").alias("chunk"), "t", "seq", "is_fail",
         F.col("_is_home").alias("is_home"),

@@ -115,8 +115,10 @@ def random_histories(seed, users=6, events=60, span=40):
 
 
 @pytest.mark.parametrize("seed", range(4))
-@pytest.mark.parametrize("chunk", [5, 3600])
-def test_detectors_match_event_loops(spark, seed, chunk):
+@pytest.mark.parametrize(
+    "chunk,per_chunk", [(5, 2_000_000), (3600, 2_000_000), (60, 4), (15, 2), (60, 1)]
+)
+def test_detectors_match_event_loops(spark, seed, chunk, per_chunk):
     rows = random_histories(seed)
     events = spark.createDataFrame(rows, SCHEMA).withColumn(
         "is_fail", F.col("event_type").eqNullSafe("fail")
@@ -127,18 +129,44 @@ def test_detectors_match_event_loops(spark, seed, chunk):
 
     want_c = sorted((u, *p) for u, evs in per_user.items() for p in loop_consecutive(evs, 20))
     got_c = sorted(tuple(r) for r in consecutive_pairs(
-        events, "user_id", "event_time", "event_id", "is_fail", within=20, chunk_seconds=chunk
+        events, "user_id", "event_time", "event_id", "is_fail", within=20, chunk_seconds=chunk,
+        rows_per_chunk=per_chunk,
     ).collect())
     assert got_c == want_c
 
     want_a = sorted((u, *p) for u, evs in per_user.items() for p in loop_anchored(evs, 2))
     got_a = sorted(tuple(r) for r in anchored_pairs(
-        events, "user_id", "event_time", "event_id", "is_fail", gap=2, chunk_seconds=chunk
+        events, "user_id", "event_time", "event_id", "is_fail", gap=2, chunk_seconds=chunk,
+        rows_per_chunk=per_chunk,
     ).collect())
     assert got_a == want_a
 
     want_b = sorted((u, *p) for u, evs in per_user.items() for p in loop_bursts(evs, 2))
     got_b = sorted(tuple(r) for r in bursts(
-        events, "user_id", "event_time", "is_fail", gap=2, chunk_seconds=chunk
+        events, "user_id", "event_time", "is_fail", gap=2, chunk_seconds=chunk,
+        rows_per_chunk=per_chunk,
     ).collect())
     assert got_b == want_b
+
+
+def test_split_chunks_without_broadcast(spark, monkeypatch):
+    from pulseboard.operators import sequences
+
+    # A hot-chunk list longer than the broadcast limit is joined by a shuffle.
+    monkeypatch.setattr(sequences, "MAX_BROADCAST_CELLS", 0)
+    rows = random_histories(7)
+    events = spark.createDataFrame(rows, SCHEMA).withColumn(
+        "is_fail", F.col("event_type").eqNullSafe("fail")
+    )
+    split = sequences._chunked(events, "user_id", "event_time", 2, 15, True, 2)
+    starts = {r._chunk for r in split.select("_chunk").distinct().collect()}
+    assert len(starts) > 3 and any(s % 15 for s in starts)
+    per_user = {}
+    for eid, u, _, kind, t in rows:
+        per_user.setdefault(u, []).append((eid, t, kind == "fail"))
+    want = sorted((u, *p) for u, evs in per_user.items() for p in loop_anchored(evs, 2))
+    got = sorted(tuple(r) for r in anchored_pairs(
+        events, "user_id", "event_time", "event_id", "is_fail", gap=2, chunk_seconds=15,
+        rows_per_chunk=2,
+    ).collect())
+    assert got == want
