@@ -1,6 +1,6 @@
 """Running maximum of earlier rows in arrival order, without one task per sequence.
 
-A streaming job's watermark is the largest event time seen so far. To judge
+A streaming job's watermark is the largest event time seen so far. To decide
 offline which rows such a job would have dropped, every row needs the
 largest event time among the rows that arrived before it in its sequence
 (a file read in line order, or a whole feed in id order).
