@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+MAX_BROADCAST_GROUPS = 200_000
 
 
 def max_before(
@@ -84,10 +85,19 @@ def _chunk_by_span(
     stats = stats.select(
         *groups, "_lo", F.ceil(span / n_chunks).cast("decimal(38,0)").alias("_width")
     )
+    offset = F.col(order_col).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)")
+    if groups == ["_g"]:
+        # One sequence: its single statistics row becomes two constants.
+        row = stats.first()
+        if row is None:
+            return df.withColumn("_chunk", F.lit(0).cast("long"))
+        lo, width = F.lit(row["_lo"]), F.lit(row["_width"]).cast("decimal(38,0)")
+        offset = F.col(order_col).cast("decimal(38,0)") - lo.cast("decimal(38,0)")
+        return df.withColumn("_chunk", F.floor(offset / width).cast("long"))
+    # One statistics row per sequence: broadcast when their number is known
+    # to be small, otherwise joined by a shuffle on the sequence columns.
+    if stats.count() <= MAX_BROADCAST_GROUPS:
+        stats = F.broadcast(stats)
     return df.join(stats, on=groups).withColumn(
-        "_chunk",
-        F.floor(
-            (F.col(order_col).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)"))
-            / F.col("_width")
-        ).cast("long"),
+        "_chunk", F.floor(offset / F.col("_width")).cast("long")
     ).drop("_lo", "_width")
