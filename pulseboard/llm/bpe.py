@@ -33,7 +33,7 @@ UNKNOWN = regex.compile(r"[\p{Cn}]")
 SPACE_BEFORE_SPACE = regex.compile(r"\s ")
 PIECE_END = regex.compile(r"\S(?= )")
 PIECE_CHARS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 DECODE_IDS = 1 << 16
 NO_RULE = 1 << 62
 
@@ -72,15 +72,16 @@ class Transducer:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
         # One integer holds a rule's rank and the id it makes, so that min() finds the rule.
-        self.merges = {(a, b): rank << 32 | new for rank, (a, b, new) in enumerate(rules)}
+        self.merges = {a << 32 | b: rank << 32 | new for rank, (a, b, new) in enumerate(rules)}
         self.lookahead = self._sufficient_lookahead(rules)
         self.window = 4 * self.lookahead + 2 * max(map(len, self.bytes_of))
         self.special_split = (
             regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
             if self.special else None
         )
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.units: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, list[int]] = {}
+        self.units: dict[str, bytes] = {}
+        self.older_units: dict[str, bytes] = {}
 
     def _sufficient_lookahead(self, rules: list[tuple[int, int, int]]) -> int:
         """Bytes after a boundary that can decide whether a merge removes it.
@@ -106,17 +107,18 @@ class Transducer:
 
     def _merge(self, word: bytes) -> list[int]:
         """Apply the merge list to a short run of bytes."""
-        ids = list(map(self.first.__getitem__, word))
+        ids = [self.first[b] for b in word]
         rule = self.merges.get
-        found = [rule(pair, NO_RULE) for pair in zip(ids, ids[1:])]
-        while found and (best := min(found)) != NO_RULE:
+        found = [rule(a << 32 | b, NO_RULE) for a, b in zip(ids, ids[1:])]
+        found.append(NO_RULE)  # so that a rule always has a right neighbour
+        while (best := min(found)) != NO_RULE:
             i = found.index(best)
             ids[i] = new = best & 0xFFFFFFFF
             del ids[i + 1], found[i]
             if i:
-                found[i - 1] = rule((ids[i - 1], new), NO_RULE)
-            if i < len(found):
-                found[i] = rule((new, ids[i + 1]), NO_RULE)
+                found[i - 1] = rule(ids[i - 1] << 32 | new, NO_RULE)
+            if i + 1 < len(ids):
+                found[i] = rule(new << 32 | ids[i + 1], NO_RULE)
         return ids
 
     def stream(self, word: bytes) -> Iterator[int]:
@@ -145,7 +147,7 @@ class Transducer:
     def _unit(self, text: str) -> bytes:
         """Ids of a piece that starts and ends where words do."""
         ids: list[int] = []
-        for word in self._split(text):
+        for word in [text] if text[1:].isalpha() and text[0] == " " else self._split(text):
             known = self.words.get(word)
             if known is None:
                 run = word.encode()
@@ -174,7 +176,6 @@ class Transducer:
         yield text[start:]
 
     def _encode_plain(self, text: str) -> Iterator[bytes]:
-        units = self.units
         for piece in self._pieces(text):
             if SPACE_BEFORE_SPACE.search(piece):
                 yield self._unit(piece)
@@ -182,17 +183,22 @@ class Transducer:
             head, *rest = piece.split(" ")
             if head:
                 yield self._unit(head)
-            known = list(map(units.get, rest))
+            known = list(map(self.units.get, rest))
             if None in known:
                 for i, ids in enumerate(known):
                     if ids is None:
-                        known[i] = ids = self._unit(" " + rest[i])
-                        if len(ids) <= 256:
-                            if len(units) >= CACHED_WORDS:
-                                units.clear()
-                            units[rest[i]] = ids
+                        known[i] = self._remember(rest[i])
             yield b"".join(known)
 
+    def _remember(self, unit: str) -> bytes:
+        """Ids of a piece after a space; pieces in use outlive the table they were first put in."""
+        ids = self.older_units.get(unit) or self._unit(" " + unit)
+        if len(unit) <= 64:
+            if len(self.units) >= CACHED_WORDS:
+                self.older_units, self.units = self.units, {}
+            self.units[unit] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers."""
         if self.special_split is None:

@@ -63,8 +63,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as packed training rows of 2,048 tokens."""
     docs = read_table(spark, source_dir, "documents")
-    coded = docs.select("doc_id", bpe.encode_column(F.col("text"), default_vocabulary()).alias("ids"))
-    return packing.pack_tokens(coded, row_length=2048)
+    return packing.pack_tokens(docs, row_length=2048, tokens="text", vocabulary=default_vocabulary())
 
 
 def near_documents(spark: SparkSession, source_dir: str) -> DataFrame:

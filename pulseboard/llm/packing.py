@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.llm.bpe import transducer
+
 PACKED = pa.schema([
     ("ids", pa.binary()),
     ("n_tokens", pa.int32()),
@@ -92,17 +94,24 @@ def pack_tokens(
     id_type: str = "uint16",
     pool_tokens: int = 1 << 22,
     key: str = "doc_id",
-    ids: str = "ids",
+    tokens: str = "ids",
+    vocabulary: str | None = None,
 ) -> DataFrame:
-    """Pack each document's ``ids`` followed by ``end_id``.
+    """Pack each document's tokens followed by ``end_id``.
 
-    Null or empty ids leave just the end mark. Ids must fit ``id_type``.
+    The column ``tokens`` holds ids or, with a ``vocabulary`` file, texts that
+    are encoded on the way. Null and empty values leave just the end mark. Ids
+    must fit ``id_type``.
     """
 
+    def ids_of(value: pa.Scalar) -> np.ndarray:
+        if vocabulary:
+            return np.frombuffer(transducer(vocabulary).encode(value.as_py() or ""), np.int32)
+        return value.values.to_numpy() if value.is_valid else np.empty(0, np.int32)
+
     def packed(keys: list, pieces: list[np.ndarray]) -> pa.RecordBatch:
         lengths = np.array([len(p) for p in pieces])
-        starts = np.arange(0, lengths.max(), row_length)
-        cut = [(i, n, s) for i, n in enumerate(lengths.tolist()) for n, s in ((n, s) for s in starts[: -(-n // row_length)].tolist())]
+        cut = [(i, n, s) for i, n in enumerate(lengths.tolist()) for s in range(0, n, row_length)]
         sizes = np.array([min(row_length, n - s) for _, n, s in cut])
         rows = best_fit_decreasing(sizes, row_length)
         matrix = np.full((len(rows), row_length), pad_id, id_type)
@@ -128,7 +137,7 @@ def pack_tokens(
         keys, pieces, held = [], [], 0
         for batch in batches:
             for k, row in zip(batch.column(0), batch.column(1)):
-                values = row.values.to_numpy() if row.is_valid else []
+                values = ids_of(row)
                 piece = np.empty(len(values) + 1, id_type)
                 piece[:-1], piece[-1] = values, end_id
                 keys.append(k.as_py())
@@ -140,7 +149,7 @@ def pack_tokens(
         if pieces:
             yield packed(keys, pieces)
 
-    return docs.select(F.col(key).cast("long"), ids).mapInArrow(run, PACKED_SQL)
+    return docs.select(F.col(key).cast("long"), tokens).mapInArrow(run, PACKED_SQL)
 
 
 def write_packed(packed: DataFrame, path: str) -> None:
