@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm import bpe, covertree, lines, mixing, packing, quality, scoring, simhash, toxicity, warc
-from pulseboard.llm.staging import stored
 from pulseboard.sources.tables import read_table
 
 
@@ -21,12 +20,21 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def listed(docs: DataFrame, ids: DataFrame, most_sent: int = 2_000_000) -> DataFrame:
+    """Documents whose ``doc_id`` is in ``ids``.
+
+    A list of at most ``most_sent`` ids goes to every task, so that no text
+    has to move; a longer one is joined by a shuffle.
+    """
+    ids = ids.select("doc_id").distinct()
+    return docs.join(F.broadcast(ids) if ids.count() <= most_sent else ids, "doc_id", "left_semi")
+
+
 def quality_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much more each document reads like the documents labelled as good than like the corpus."""
     docs = read_table(spark, source_dir, "documents")
-    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    target = stored(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"), "target")
-    return scoring.cross_entropy_difference(docs, target)
+    good = read_table(spark, source_dir, "labels").where("quality = 1")
+    return scoring.cross_entropy_difference(docs, listed(docs, good))
 
 
 def near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
