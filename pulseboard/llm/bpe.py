@@ -227,21 +227,13 @@ def transducer(path: str) -> Transducer:
     return Transducer(path)
 
 
-def encode_column(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text column as ``array<int>``; null counts as empty."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        coder = transducer(vocabulary)
-        ids = [coder.encode(text.as_py() or "") for text in texts]
-        ends = array("i", accumulate((len(x) // 4 for x in ids), initial=0))
-        values = pa.py_buffer(b"".join(ids))
-        return pa.ListArray.from_arrays(
-            pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]),
-            pa.Array.from_buffers(pa.int32(), ends[-1], [None, values]),
-        )
-
-    return encode(text)
+def id_lists(coded: list[bytes]) -> pa.ListArray:
+    ends = array("i", accumulate((len(x) // 4 for x in coded), initial=0))
+    values = pa.py_buffer(b"".join(coded))
+    return pa.ListArray.from_arrays(
+        pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]),
+        pa.Array.from_buffers(pa.int32(), ends[-1], [None, values]),
+    )
 
 
 def decode_column(ids: Column, vocabulary: str) -> Column:
@@ -256,9 +248,20 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
 
 
 def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded`` to the rows, replacing columns of those names."""
-    coded = docs.withColumn("ids", encode_column(F.col(text), vocabulary))
-    return coded.withColumn("decoded", decode_column(F.col("ids"), vocabulary))
+    """Add ``ids`` and ``decoded`` to the rows, replacing columns of those names.
+
+    One function does both, since Spark would encode again for each use of the ids.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code(texts: pa.Array) -> pa.Array:
+        coder = transducer(vocabulary)
+        ids = [coder.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array([coder.decode(array("i", x)) for x in ids], pa.string())
+        return pa.StructArray.from_arrays([id_lists(ids), decoded], ["ids", "decoded"])
+
+    coded = docs.select(*(docs[c] for c in docs.columns if c not in ("ids", "decoded")), code(text).alias("_coded"))
+    return coded.select("*", "_coded.ids", "_coded.decoded").drop("_coded")
 
 
 def digests(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
