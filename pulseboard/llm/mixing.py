@@ -65,7 +65,7 @@ def interleave(
     block_docs: int = 32,
     period: int = 4096,
     source: str = "source",
-    rows_per_part: int = 20_000,
+    rows_per_part: int = 2_000,
 ) -> DataFrame:
     """Give each document its ``slot`` and its ``place`` in the slot's block.
 
