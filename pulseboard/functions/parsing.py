@@ -56,10 +56,15 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(_LONG_PATTERN), text.try_cast("int"))
 
 
+def has_instant(seconds: Column) -> Column:
+    """Whether a timestamp can hold these epoch seconds and every window around them."""
+    return seconds.between(F.lit(-MAX_EPOCH_SECONDS + 86400), F.lit(MAX_EPOCH_SECONDS - 86400))
+
+
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds as a UTC instant; null where microseconds would overflow."""
     return F.when(
-        F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)
+        seconds.between(F.lit(-MAX_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS)), F.timestamp_seconds(seconds)
     )
 
 

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.parsing import has_instant
 from pulseboard.operators.sliding import floor_div, sliding_window_counts, top_n_per_window
 
 PPM = 1_000_000
@@ -42,7 +43,8 @@ def pane_candidates(
 ) -> DataFrame:
     """Candidate (key, pane start ``t``, pane count ``c``) rows."""
     counts = (
-        events.select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"))
+        events.where(has_instant(F.col(seconds)))
+        .select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"))
         .groupBy(key, "_pane")
         .agg(F.count(F.lit(1)).alias("c"))
     )

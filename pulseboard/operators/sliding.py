@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.parsing import has_instant
+
 
 def floor_div(expr: str, divisor: int) -> Column:
     """Floor division of a bigint SQL expression, exact for any bigint."""
@@ -46,14 +48,16 @@ def sliding_window_counts(
     ``events`` carries ``key`` and ``seconds`` (epoch seconds, bigint, not
     null). Returns ``window_end_s`` (bigint epoch seconds), ``key`` and
     ``count_name``; the result stays hash-partitioned on (key, end block).
-    With ``weight``, each row adds that column's value instead of 1.
+    With ``weight``, each row adds that column's value instead of 1. Rows at
+    times that no timestamp can hold have no window and are left out.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     n = size // slide
     amount = F.lit(1).cast("long") if weight is None else F.col(weight)
     panes = (
-        events.select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"),
+        events.where(has_instant(F.col(seconds)))
+        .select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"),
                       amount.alias("_w"))
         .groupBy(key, "_pane")
         .agg(F.sum("_w").alias("_c"))

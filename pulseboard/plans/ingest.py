@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.functions.parsing import has_instant
 from pulseboard.operators.lateness import max_before
 from pulseboard.sources.formats import (
     ACCESS_TYPED,
@@ -23,7 +24,7 @@ from pulseboard.sources.formats import (
     rejected_lines,
     typed,
 )
-from pulseboard.sources.tables import overwrite_table, read_table
+from pulseboard.sources.tables import new_run_dir, overwrite_table, read_table
 from pulseboard.sources.topics import first_field, keyed_records, publish, unkeyed_records
 
 BEHAVIOR_POSITION = ["file_name", "line_no"]
@@ -36,13 +37,20 @@ URL_WINDOWS = (600, 5)
 
 def land(parsed: DataFrame, typed_cols: list[str], position: list[str],
          typed_path: str, quarantine_path: str) -> None:
-    """Write one parse to the typed table and the quarantine (parsed once)."""
-    parsed = parsed.persist()
-    try:
-        overwrite_table(typed(parsed, typed_cols), typed_path)
-        overwrite_table(rejected_lines(parsed, position), quarantine_path)
-    finally:
-        parsed.unpersist()
+    """Write one parse to the typed table and the quarantine.
+
+    The input is parsed once for each table, which is cheaper than keeping all
+    parsed lines between the two writes.
+    """
+    overwrite_table(typed(parsed, typed_cols), typed_path)
+    overwrite_table(rejected_lines(parsed, position), quarantine_path)
+
+
+def landed(parsed: DataFrame, typed_cols: list[str], position: list[str], job: str) -> DataFrame:
+    """Land one parse in a fresh shared folder and return the typed table."""
+    run = new_run_dir(parsed.sparkSession, job)
+    land(parsed, typed_cols, position, f"{run}/typed", f"{run}/quarantine")
+    return parsed.sparkSession.read.parquet(f"{run}/typed")
 
 
 def file_summary(parsed: DataFrame, file_col: str, page_views: bool = False) -> DataFrame:
@@ -97,7 +105,7 @@ def login_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def behavior_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return typed(behavior_parsed(spark, source_dir), BEHAVIOR_TYPED)
+    return landed(behavior_parsed(spark, source_dir), BEHAVIOR_TYPED, BEHAVIOR_POSITION, "behavior-ingest")
 
 
 def behavior_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,7 +113,7 @@ def behavior_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def access_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return typed(access_parsed(spark, source_dir), ACCESS_TYPED)
+    return landed(access_parsed(spark, source_dir), ACCESS_TYPED, ACCESS_POSITION, "access-log-ingest")
 
 
 def access_log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,13 +121,23 @@ def access_log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def login_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return typed(login_parsed(spark, source_dir), LOGIN_TYPED)
+    return landed(login_parsed(spark, source_dir), LOGIN_TYPED, LOGIN_POSITION, "login-ingest")
 
 
 def login_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejected_lines(login_parsed(spark, source_dir), LOGIN_POSITION)
 
 
+def untimed_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted page-view lines at times that no timestamp can hold, with their position.
+
+    No window can end near such a time, so the rankings leave these lines out.
+    """
+    parsed = behavior_parsed(spark, source_dir)
+    views = parsed.where(F.col("accepted") & is_page_view(F.col("behavior")))
+    return views.where(~has_instant(F.col("ts"))).select(*BEHAVIOR_POSITION, "item_id", "ts", "line")
+
+
 def behavior_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return file_summary(behavior_parsed(spark, source_dir), "file_name", page_views=True)
 
@@ -131,9 +149,9 @@ def access_log_file_validation(spark: SparkSession, source_dir: str) -> DataFram
 def late_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page-view lines a per-file stream without lateness would drop from closed windows."""
     parsed = behavior_parsed(spark, source_dir)
-    views = parsed.where(F.col("accepted") & is_page_view(F.col("behavior"))).select(
-        "file_name", "line_no", "event_time", F.col("ts").alias("t")
-    )
+    views = parsed.where(
+        F.col("accepted") & is_page_view(F.col("behavior")) & has_instant(F.col("ts"))
+    ).select("file_name", "line_no", "event_time", F.col("ts").alias("t"))
     late = missed_windows(views, "file_name", "t", *ITEM_WINDOWS)
     return late.select(
         "file_name", "line_no", "event_time",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pulseboard.functions.parsing import has_instant
 from pulseboard.operators.sliding import floor_div, sliding_window_counts, top_n_per_window
 from pulseboard.sources.tables import overwrite_table, remove_own_folder
 
@@ -34,7 +35,9 @@ def _window_date(seconds: str) -> F.Column:
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -51,10 +54,13 @@ def merge_rankings(
 ) -> None:
     """Merge ``new_events`` (``key``, ``t`` epoch seconds) into the store at ``store``."""
     panes_per_window = size // slide
-    new = new_events.select(F.col(key), F.col("t")).where(F.col("t").isNotNull())
-    # Window ends (in slide units) that a new event falls in.
+    new = new_events.select(F.col(key), F.col("t")).where(has_instant(F.col("t")))
+    old = _stored(spark, f"{store}/events")
+    # A batch that comes again replaces its rows, so windows they were in change too.
+    changed = new.select("t") if old is None else new.select("t").union(old.where(F.col("batch") == batch).select("t"))
+    # Window ends (in slide units) that a new or replaced event falls in.
     affected = (
-        new.select(floor_div("t", slide).alias("_p"))
+        changed.select(floor_div("t", slide).alias("_p"))
         .distinct()
         .select(F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + panes_per_window)).alias("_end"))
         .distinct()
@@ -64,7 +70,6 @@ def merge_rankings(
         F.explode(F.sequence(F.col("_end") - panes_per_window, F.col("_end") - 1)).alias("_p")
     ).distinct()
 
-    old = _stored(spark, f"{store}/events")
     events = new if old is None else old.where(F.col("batch") != batch).select(key, "t").unionByName(new)
     relevant = events.withColumn("_p", floor_div("t", slide)).join(needed, "_p", "left_semi")
     counts = sliding_window_counts(relevant, key, "t", size, slide, count_name)

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 
 def unkeyed_records(lines: DataFrame, order: list[str]) -> DataFrame:
-    """Every line as one record with a null key, arranged in ``order``."""
-    return lines.sortWithinPartitions(*order).select(
+    """Every line as one record with a null key.
+
+    ``order`` starts with the file: files follow each other over the tasks,
+    and one task sends all lines of a file in their order.
+    """
+    return lines.repartitionByRange(order[0]).sortWithinPartitions(*order).select(
         F.lit(None).cast("string").alias("key"), F.col("line").alias("value")
     )
 

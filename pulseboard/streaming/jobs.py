@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulseboard.functions.parsing import has_instant
 from pulseboard.functions.text import (
     ANCHORED_MESSAGE,
     BURST_MESSAGE,
@@ -126,7 +127,7 @@ def page_view_events(behavior: DataFrame, seconds: str = "ts") -> DataFrame:
 
     The filter comes first, so only page views move the watermark.
     """
-    views = behavior.where(is_page_view(F.col("behavior")) & F.col(seconds).isNotNull())
+    views = behavior.where(is_page_view(F.col("behavior")) & has_instant(F.col(seconds)))
     return views.select(
         "item_id", F.timestamp_seconds(F.col(seconds)).alias("event_ts")
     ).withWatermark("event_ts", "0 seconds")
