@@ -33,7 +33,7 @@ UNKNOWN = regex.compile(r"[\p{Cn}]")
 SPACE_BEFORE_SPACE = regex.compile(r"\s ")
 PIECE_END = regex.compile(r"\S(?= )")
 PIECE_CHARS = 1 << 16
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 DECODE_IDS = 1 << 16
 NO_RULE = 1 << 62
 
@@ -79,7 +79,7 @@ class Transducer:
             regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
             if self.special else None
         )
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
         self.older_units: dict[str, bytes] = {}
 
@@ -146,23 +146,19 @@ class Transducer:
 
     def _unit(self, text: str) -> bytes:
         """Ids of a piece that starts and ends where words do."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for word in [text] if text[1:].isalpha() and text[0] == " " else self._split(text):
             known = self.words.get(word)
             if known is None:
                 run = word.encode()
-                if len(run) > self.window:
-                    ids.extend(self.stream(run))
-                    continue
-                known = self._merge(run)
-                if len(run) > 64:
-                    ids.extend(known)
-                    continue
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                self.words[word] = known
-            ids.extend(known)
-        return array("i", ids).tobytes()
+                merged = self._merge(run) if len(run) <= self.window else self.stream(run)
+                known = array("i", merged).tobytes()
+                if len(run) <= 64:
+                    if len(self.words) >= CACHED_WORDS:
+                        self.words = {}
+                    self.words[word] = known
+            ids.append(known)
+        return b"".join(ids)
 
     def _pieces(self, text: str) -> Iterator[str]:
         """Cut a text before spaces that follow a visible character: no word spans those."""
