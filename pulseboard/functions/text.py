@@ -6,7 +6,7 @@ output format and must stay exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Item report: 35 "=" rule, header label 时间 ("time") with a full-width colon
@@ -85,6 +85,30 @@ def url_report(ranking: DataFrame) -> DataFrame:
     )
 
 
+def write_url_reports(reports: DataFrame, path: str) -> None:
+    """Write traffic report blocks as UTF-8 text, exactly as rendered, one after another."""
+    # The writer puts the closing rule back after each block.
+    body = F.expr(f"left(report, length(report) - {len(URL_REPORT_CLOSE)})")
+    reports.select(body.alias("value")).write.mode("overwrite").option("lineSep", URL_REPORT_CLOSE).text(path)
+
+
+def read_url_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Traffic report text as rows again: ``window_end, rank, url, request_count``."""
+    blocks = spark.read.option("lineSep", URL_REPORT_CLOSE).text(path)
+    printed = F.split(F.regexp_extract("value", URL_REPORT_HEADER + r"([0-9: .-]+)\n", 1), "[^0-9]")
+    end = F.make_timestamp(*(printed[i].cast("int") for i in range(6)), F.lit("UTC"))
+    # A URL holds no space, so two spaces always end it.
+    entry = r"No([0-9]+):  URL=([^ ]*)  流量=([0-9]+)\n"
+    entries = blocks.select(
+        end.alias("window_end"), F.explode(F.regexp_extract_all("value", F.lit(entry), F.lit(0))).alias("_entry"))
+    return entries.select(
+        "window_end",
+        F.regexp_extract("_entry", entry, 1).cast("int").alias("rank"),
+        F.regexp_extract("_entry", entry, 2).alias("url"),
+        F.regexp_extract("_entry", entry, 3).cast("long").alias("request_count"),
+    )
+
+
 def alert_line(first_time: Column, last_time: Column, message: str) -> Column:
     """``{first},{last},{message}`` with epoch-second integers."""
     return F.concat_ws(",", first_time.cast("string"), last_time.cast("string"), F.lit(message))

@@ -31,7 +31,8 @@ from pulseboard.functions.parsing import has_instant
 
 def floor_div(expr: str, divisor: int) -> Column:
     """Floor division of a bigint SQL expression, exact for any bigint."""
-    return F.expr(f"(({expr}) - pmod(({expr}), {int(divisor)})) div {int(divisor)}")
+    d = int(divisor)
+    return F.expr(f"(({expr}) div {d}) - if((({expr}) % {d}) < 0, 1, 0)")
 
 
 def sliding_window_counts(

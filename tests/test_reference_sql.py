@@ -3,7 +3,7 @@
 import pytest
 from sqlcheck import assert_same_rows, duck
 
-from pulseboard.plans import hot_items, hot_urls, ingest, logins
+from pulseboard.plans import attacks, hot_items, hot_urls, ingest, logins, shoppers
 
 CASES = [
     (hot_items.page_views, hot_items.PAGE_VIEWS_SQL),
@@ -29,6 +29,13 @@ CASES = [
     (logins.login_alert_lines, logins.LOGIN_ALERT_LINES_SQL),
     (logins.login_alert_daily_counts, logins.LOGIN_ALERT_DAILY_COUNTS_SQL),
     (logins.late_login_events, logins.LATE_LOGIN_EVENTS_SQL),
+    (hot_urls.hot_urls_report_round_trip, hot_urls.HOT_URLS_REPORT_ROUND_TRIP_SQL),
+    (shoppers.unique_visitors, shoppers.UNIQUE_VISITORS_SQL),
+    (shoppers.visit_funnel, shoppers.VISIT_FUNNEL_SQL),
+    (shoppers.next_viewed_items, shoppers.NEXT_VIEWED_ITEMS_SQL),
+    (attacks.login_attack_sources, attacks.LOGIN_ATTACK_SOURCES_SQL),
+    (attacks.account_takeovers, attacks.ACCOUNT_TAKEOVERS_SQL),
+    (attacks.login_alert_corrections, attacks.LOGIN_ALERT_CORRECTIONS_SQL),
 ]
 
 
