@@ -1,88 +1,105 @@
-"""Side output of page views that arrive after their windows have closed.
-
-A streaming hot-items job with no allowed lateness closes a window once a
-page view at or past its end has been seen in an earlier micro-batch, and
-silently drops later views for it. This job runs beside it on the same line
-stream and diverts those views into a side table instead: for each
-micro-batch it reads the largest page-view time of all earlier batches (a
-one-row-per-batch marks table), writes the views that miss at least one
-window, and records the new largest time. Both writes are keyed by the batch
-id and overwrite that batch's partition, so a replayed batch after a restart
-replaces its own rows rather than adding copies.
+"""Hot items on a stream, with a table of the page views that came too late.
+
+A window closes once a page view at or past its end has arrived in an earlier
+micro-batch. Each micro-batch is judged once, by the largest page-view time of
+the batches before it: its views are landed with the number of windows they
+missed, those that missed any are also written to the table of late views, and
+the windows that this batch closes are ranked from the landed views. So every
+view is counted in each of its windows or listed as having missed it, never
+both.
+
+Nothing is kept in memory between batches. All writes replace the partition of
+their batch and the new largest time is written last, so a batch that runs
+again after a stop repeats its own rows and adds no copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from pulseboard.functions.parsing import has_instant
+from pulseboard.operators.sliding import floor_div, top_n_per_window, with_window_end
 from pulseboard.sources.formats import is_page_view, parse_behavior
+from pulseboard.sources.tables import overwrite_table
 
 WINDOW_SECONDS = 3600
 SLIDE_SECONDS = 300
+WINDOWS = WINDOW_SECONDS // SLIDE_SECONDS
 
 LATE_COLUMNS = ["file_name", "line_no", "event_time", "watermark", "missed_windows"]
 
 
-def _previous_mark(spark, marks: str, batch_id: int):
+def largest_time_before(spark: SparkSession, marks: str, batch_id: int) -> int | None:
+    """Largest page-view time of all batches before ``batch_id``, null if there is none."""
     try:
-        prior = spark.read.parquet(marks).where(F.col("batch") < batch_id)
-    except AnalysisException:
+        earlier = spark.read.parquet(marks).where(F.col("batch") < batch_id)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return prior.agg(F.max("max_t")).first()[0]
+    return earlier.agg(F.max("max_t")).first()[0]
+
+
+def with_missed_windows(views: DataFrame, mark: int | None) -> DataFrame:
+    """Add how many of a view's windows (epoch-second ``t``) ended at or before ``mark``."""
+    if mark is None:
+        return views.withColumn("missed_windows", F.lit(0))
+    behind = F.lit(mark // SLIDE_SECONDS) - floor_div("t", SLIDE_SECONDS)
+    return views.withColumn("missed_windows", F.greatest(F.lit(0), F.least(F.lit(WINDOWS), behind)).cast("int"))
 
 
-def late_views(views: DataFrame, mark: int, size: int = WINDOW_SECONDS,
-               slide: int = SLIDE_SECONDS) -> DataFrame:
-    """Views (with epoch-second ``t``) missing windows that ended at or before ``mark``."""
-    n = size // slide
-    missed = F.least(
-        F.lit(n),
-        F.lit(mark // slide) - F.expr(f"(t - pmod(t, {slide})) div {slide}"),
+def closed_rankings(landed: DataFrame, after: int | None, until: int, n: int = 3) -> DataFrame:
+    """Top ``n`` items of the windows that end after ``after`` and up to ``until``."""
+    end = F.col("_end") * SLIDE_SECONDS
+    closed = end <= until
+    if after is not None:
+        landed = landed.where(F.col("t") >= after - WINDOW_SECONDS)
+        closed = closed & (end > after)
+    counts = (
+        landed.where(F.col("missed_windows") < WINDOWS)
+        .groupBy("item_id", floor_div("t", SLIDE_SECONDS).alias("_pane"), "missed_windows")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("item_id", "_n", F.explode(F.sequence(
+            F.col("_pane") + 1 + F.col("missed_windows"), F.col("_pane") + WINDOWS)).alias("_end"))
+        .where(closed)
+        .groupBy("item_id", end.alias("window_end_s")).agg(F.sum("_n").alias("view_count"))
     )
-    return views.withColumn("missed_windows", missed.cast("int")).where(
-        F.col("missed_windows") > 0
-    ).withColumn("watermark", F.timestamp_seconds(F.lit(mark)))
+    ranked = top_n_per_window(counts, "item_id", "view_count", n)
+    return with_window_end(ranked).select("window_end", "rank", "item_id", "view_count")
 
 
-def start_late_side_output(lines: DataFrame, out_dir: str,
-                           trigger: dict | None = None) -> list[StreamingQuery]:
-    """Divert late page views of a raw behaviour line stream to ``out_dir/late``."""
-    marks = f"{out_dir}/_marks"
+def start_hot_items_with_late_views(
+    lines: DataFrame, out_dir: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Rank a raw behaviour line stream into ``rankings`` and ``late`` under ``out_dir``."""
+
+    def write(rows: DataFrame, batch_id: int, table: str) -> None:
+        overwrite_table(rows.withColumn("batch", F.lit(batch_id)), f"{out_dir}/{table}", ["batch"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        mark = largest_time_before(spark, f"{out_dir}/marks", batch_id)
         views = parse_behavior(batch).where(
-            F.col("accepted") & is_page_view(F.col("behavior"))
-        ).select("file_name", "line_no", "event_time", F.col("ts").alias("t")).persist()
-        try:
-            mark = _previous_mark(spark, marks, batch_id)
-            if mark is not None:
-                late = late_views(views, int(mark)).select(*LATE_COLUMNS)
-            else:
-                late = views.where(F.lit(False)).select(
-                    *LATE_COLUMNS[:3],
-                    F.lit(None).cast("timestamp").alias("watermark"),
-                    F.lit(None).cast("int").alias("missed_windows"),
-                )
-            (late.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-             .parquet(f"{out_dir}/late"))
-            top = views.agg(F.max("t")).first()[0]
-            seen = [v for v in (mark, top) if v is not None]
-            if seen:
-                (spark.createDataFrame([(batch_id, int(max(seen)))], "batch long, max_t long")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch").parquet(marks))
-        finally:
-            views.unpersist()
-
-    query = (
+            F.col("accepted") & is_page_view(F.col("behavior")) & has_instant(F.col("ts"))
+        ).select("file_name", "line_no", "item_id", F.col("ts").alias("t"))
+        write(with_missed_windows(views, mark), batch_id, "views")
+        landed = spark.read.parquet(f"{out_dir}/views").where(F.col("batch") <= batch_id)
+        arrived = landed.where(F.col("batch") == batch_id)
+        late = arrived.where(F.col("missed_windows") > 0).select(
+            "file_name", "line_no", F.timestamp_seconds("t").alias("event_time"),
+            F.timestamp_seconds(F.lit(mark).cast("long")).alias("watermark"), "missed_windows")
+        write(late, batch_id, "late")
+        top = arrived.agg(F.max("t")).first()[0]
+        if top is not None and (mark is None or top > mark):
+            write(closed_rankings(landed, mark, top), batch_id, "rankings")
+            write(spark.createDataFrame([(top,)], "max_t long"), batch_id, "marks")
+
+    return [
         lines.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/late")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
-    )
-    return [query]
+    ]

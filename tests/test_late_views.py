@@ -1,0 +1,48 @@
+"""Streamed hot items count every page view in a window or list it as late for it."""
+
+from collections import Counter
+
+from pulseboard.sources.streams import BEHAVIOR_LINES_SCHEMA
+from pulseboard.streaming.late import start_hot_items_with_late_views
+
+# Made-up page views: (item, epoch second) per arrival. The last arrival closes all windows.
+ARRIVALS = [
+    [(1, 1000), (1, 1400), (2, 4000), (3, -200)],
+    [(2, 1000), (1, 3900), (3, 9000), (2, 100)],
+    [],
+    [(3, 5500), (3, 8900), (1, 9100), (1, 9100), (2, 9001)],
+    [(9, 90000)],
+]
+
+
+def expected():
+    mark, counts, late = None, Counter(), []
+    for a, views in enumerate(ARRIVALS):
+        for i, (item, t) in enumerate(views):
+            ends = [(t // 300 + k) * 300 for k in range(1, 13)]
+            missed = [e for e in ends if mark is not None and e <= mark]
+            counts.update((e, item) for e in ends if e not in missed)
+            if missed:
+                late.append((f"{a}.csv", i, len(missed)))
+        mark = max([t for _, t in views] + ([] if mark is None else [mark]), default=None)
+    top = []
+    for end in {e for e, _ in counts if e <= mark}:
+        ranked = sorted((-n, item) for (e, item), n in counts.items() if e == end)[:3]
+        top += [(end, r, item, -n) for r, (n, item) in enumerate(ranked, 1)]
+    return sorted(top), sorted(late)
+
+
+def test_views_are_counted_or_late(spark, scratch_dir):
+    source, out = f"{scratch_dir}/lines", f"{scratch_dir}/out"
+    for a, views in enumerate(ARRIVALS):
+        rows = [(f"{a}.csv", i, f"7,{item},1,pv,{t}") for i, (item, t) in enumerate(views)]
+        rows.append((f"{a}.csv", 99, "no view"))
+        spark.createDataFrame(rows, BEHAVIOR_LINES_SCHEMA).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(BEHAVIOR_LINES_SCHEMA).parquet(source)
+        for query in start_hot_items_with_late_views(stream, out):
+            query.awaitTermination()
+    top, late = expected()
+    ranked = spark.read.parquet(f"{out}/rankings").selectExpr("unix_seconds(window_end)", "rank", "item_id", "view_count")
+    assert sorted(map(tuple, ranked.collect())) == top
+    listed = spark.read.parquet(f"{out}/late").select("file_name", "line_no", "missed_windows")
+    assert sorted(map(tuple, listed.collect())) == late and len(late) > 3
