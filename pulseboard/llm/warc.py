@@ -219,7 +219,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         yield pd.DataFrame(rows, columns=columns)
 
     ranges = archives.select("path").mapInPandas(locate, "path string, start long, length long")
-    dealt = ranges.repartition("path", F.floor(F.col("start") / (4 << 20)))
+    # A fixed number, since places are small rows that would be put together into one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ranges.repartition(tasks, "path", F.floor(F.col("start") / (4 << 20)))
     return dealt.mapInPandas(fetch, RECORDS)
 
 
