@@ -85,11 +85,11 @@ def url_report(ranking: DataFrame) -> DataFrame:
     )
 
 
-def write_url_reports(reports: DataFrame, path: str) -> None:
-    """Write traffic report blocks as UTF-8 text, exactly as rendered, one after another."""
+def write_reports(reports: DataFrame, path: str, close: str) -> None:
+    """Write report blocks that end in ``close`` as UTF-8 text, exactly as rendered, one after another."""
     # The writer puts the closing rule back after each block.
-    body = F.expr(f"left(report, length(report) - {len(URL_REPORT_CLOSE)})")
-    reports.select(body.alias("value")).write.mode("overwrite").option("lineSep", URL_REPORT_CLOSE).text(path)
+    body = F.expr(f"left(report, length(report) - {len(close)})")
+    reports.select(body.alias("value")).write.mode("overwrite").option("lineSep", close).text(path)
 
 
 def read_url_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -43,24 +43,27 @@ def sliding_window_counts(
     slide: int,
     count_name: str = "cnt",
     weight: str | None = None,
+    missed: str | None = None,
 ) -> DataFrame:
     """Rows per (window end, key) for every window holding at least one row.
 
     ``events`` carries ``key`` and ``seconds`` (epoch seconds, bigint, not
     null). Returns ``window_end_s`` (bigint epoch seconds), ``key`` and
     ``count_name``; the result stays hash-partitioned on (key, end block).
-    With ``weight``, each row adds that column's value instead of 1. Rows at
+    With ``weight``, each row adds that column's value instead of 1; with
+    ``missed``, it does not count in that many of its first windows. Rows at
     times that no timestamp can hold have no window and are left out.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     n = size // slide
     amount = F.lit(1).cast("long") if weight is None else F.col(weight)
+    skipped = F.lit(0) if missed is None else F.col(missed)
     panes = (
-        events.where(has_instant(F.col(seconds)))
+        events.where(has_instant(F.col(seconds)) & (skipped < n))
         .select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"),
-                      amount.alias("_w"))
-        .groupBy(key, "_pane")
+                skipped.alias("_skipped"), amount.alias("_w"))
+        .groupBy(key, "_pane", "_skipped")
         .agg(F.sum("_w").alias("_c"))
     )
     first_block = floor_div("_pane + 1", n)
@@ -71,7 +74,7 @@ def sliding_window_counts(
     # Within a block a pane adds its count from the first end it reaches
     # until just past its last window; edges past the block are dropped.
     block_stop = F.col("_block") * n + n
-    opens = F.struct(F.greatest(F.col("_pane") + 1, F.col("_block") * n).alias("_pos"),
+    opens = F.struct(F.greatest(F.col("_pane") + 1 + F.col("_skipped"), F.col("_block") * n).alias("_pos"),
                      F.col("_c").alias("_d"), F.lit(1).alias("_k"))
     closes = F.struct((F.col("_pane") + (n + 1)).alias("_pos"),
                       (-F.col("_c")).alias("_d"), F.lit(-1).alias("_k"))

@@ -153,24 +153,28 @@ SELECT make_timestamp(end_s * 1000000) AS window_end,
 FROM ({_ITEM_RANKS}) GROUP BY end_s
 """
 
-_FILE_ITEM_COUNTS = f"""
-SELECT (((ts - ((ts % 300) + 300) % 300) // 300) + i) * 300 AS end_s, item_id,
-  count(*) AS view_count
-FROM ({BEHAVIOR_PARSE_SQL}), range(1, 13) AS r(i)
-WHERE {BEHAVIOR_ACCEPTED} AND behavior = 'pv'
-GROUP BY ALL
-"""
 
-HOT_ITEMS_FILE_BACKFILL_SQL = f"""
+def top_items_sql(parsed_lines: str) -> str:
+    """SQL of the ranking over parsed behaviour lines."""
+    return f"""
 SELECT make_timestamp(end_s * 1000000) AS window_end, rank, item_id, view_count
 FROM (
   SELECT end_s, CAST(row_number() OVER (PARTITION BY end_s
       ORDER BY view_count DESC, item_id) AS INTEGER) AS rank, item_id, view_count
-  FROM ({_FILE_ITEM_COUNTS}) QUALIFY rank <= 3
+  FROM (
+    SELECT (((ts - ((ts % 300) + 300) % 300) // 300) + i) * 300 AS end_s, item_id,
+      count(*) AS view_count
+    FROM ({parsed_lines}), range(1, 13) AS r(i)
+    WHERE {BEHAVIOR_ACCEPTED} AND behavior = 'pv'
+    GROUP BY ALL
+  ) QUALIFY rank <= 3
 )
 """
 
 
+HOT_ITEMS_FILE_BACKFILL_SQL = top_items_sql(BEHAVIOR_PARSE_SQL)
+
+
 def merge_behavior_lines(spark: SparkSession, store: str, lines: DataFrame, batch: str) -> None:
     """Merge newly arrived raw behaviour lines into the ranking store at ``store``."""
     parsed = parse_behavior(lines)

@@ -13,6 +13,11 @@ ends are recomputed from the old and new events together (reading only the
 events whose windows can reach them), the stored rows of those windows are
 replaced, and the dates without new events are not rewritten. Late events
 are welcome: they simply widen the set of recomputed windows.
+
+Merges leave several small files a day. ``compact_rankings`` rewrites such days
+as one file each. It stores their rows aside and notes that in the table
+``compactions`` before it replaces any day, so that after a stop midway the next
+merge or compaction puts every day back in place from there.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pulseboard.functions.parsing import has_instant
 from pulseboard.operators.sliding import floor_div, sliding_window_counts, top_n_per_window
-from pulseboard.sources.tables import overwrite_table, remove_own_folder
+from pulseboard.sources.tables import append_table, overwrite_table, remove_own_folder
 
 
 def _window_date(seconds: str) -> F.Column:
@@ -53,6 +58,7 @@ def merge_rankings(
     n: int = 3,
 ) -> None:
     """Merge ``new_events`` (``key``, ``t`` epoch seconds) into the store at ``store``."""
+    finish_compactions(spark, store)
     panes_per_window = size // slide
     new = new_events.select(F.col(key), F.col("t")).where(has_instant(F.col("t")))
     old = _stored(spark, f"{store}/events")
@@ -106,3 +112,50 @@ def merge_rankings(
 
 def read_rankings(spark: SparkSession, store: str, key: str, count_name: str) -> DataFrame:
     return spark.read.parquet(f"{store}/rankings").select("window_end", "rank", key, count_name)
+
+
+# ---------------------------------------------------------------- compaction
+
+
+def files_per_day(spark: SparkSession, store: str) -> DataFrame:
+    """How many data files hold each day of the stored rankings: ``window_date``, ``day_files``."""
+    stored = spark.read.parquet(f"{store}/rankings").select("window_date", F.col("_metadata.file_path").alias("_file"))
+    return stored.groupBy("window_date").agg(F.count_distinct("_file").cast("int").alias("day_files"))
+
+
+def _note(spark: SparkSession, store: str, run: str, placed: bool) -> None:
+    append_table(spark.createDataFrame([(run, placed)], "run string, placed boolean"), f"{store}/compactions")
+
+
+def _place(spark: SparkSession, store: str, run: str) -> None:
+    """Replace the days whose rows a compaction stored aside, one file a day."""
+    days = spark.read.parquet(f"{store}/_staging/{run}").repartition("window_date")
+    overwrite_table(days, f"{store}/rankings", partition_by=["window_date"])
+    _note(spark, store, run, True)
+
+
+def finish_compactions(spark: SparkSession, store: str) -> None:
+    """Put the days of stopped compactions in place. Their staging folders stay."""
+    noted = _stored(spark, f"{store}/compactions")
+    if noted is None:
+        return
+    # Two rows for each compaction so far; at most one was stopped since the last call.
+    for (run,) in noted.groupBy("run").agg(F.bool_or("placed").alias("done")).where("not done").select("run").collect():
+        _place(spark, store, run)
+
+
+def compact_rankings(spark: SparkSession, store: str) -> None:
+    """Rewrite each stored day that has several files as one; other days stay untouched.
+
+    A day holds a few rows for each window end, so it always fits one file.
+    """
+    finish_compactions(spark, store)
+    split = files_per_day(spark, store).where("day_files > 1")
+    if split.isEmpty():
+        return
+    run = uuid.uuid4().hex
+    rows = spark.read.parquet(f"{store}/rankings").join(split.select("window_date"), "window_date", "left_semi")
+    overwrite_table(rows, f"{store}/_staging/{run}")
+    _note(spark, store, run, False)
+    _place(spark, store, run)
+    remove_own_folder(spark, f"{store}/_staging/{run}")

@@ -33,19 +33,13 @@ from pulseboard.sources.formats import (
     typed,
 )
 from pulseboard.streaming.detectors import stream_anchored, stream_bursts, stream_consecutive
-from pulseboard.streaming.windows import (
-    item_report_rows,
-    ranking_rows,
-    stream_top_n,
-    stream_window_counts,
-    url_report_rows,
-)
+from pulseboard.streaming.rankings import TOPIC_POSITION
+from pulseboard.streaming.windows import stream_window_counts
 
 AVAILABLE_NOW = {"availableNow": True}
 
 ITEM_WINDOW = (3600, 300)
 URL_WINDOW = (600, 5)
-TOP_N = 3
 
 
 def sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -101,9 +95,6 @@ def land_login_lines(lines: DataFrame, out_dir: str, trigger: dict | None = None
                        trigger)
 
 
-TOPIC_POSITION = ["topic", "partition", "offset"]
-
-
 def capture_lines(lines: DataFrame, out_dir: str, position: list[str] | None = None,
                   trigger: dict | None = None) -> list[StreamingQuery]:
     """Raw text lines and their source position to ``out_dir/lines``, unparsed.
@@ -119,7 +110,7 @@ def capture_lines(lines: DataFrame, out_dir: str, position: list[str] | None = N
                  f"{out_dir}/_checkpoints/lines", trigger)]
 
 
-# ---------------------------------------------------------------- rankings
+# ---------------------------------------------------------------- window counts
 
 
 def page_view_events(behavior: DataFrame, seconds: str = "ts") -> DataFrame:
@@ -160,29 +151,6 @@ def start_item_window_counts(behavior: DataFrame, out_dir: str, trigger: dict |
     return [sink(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", trigger)]
 
 
-def start_item_rankings(behavior: DataFrame, out_dir: str, trigger: dict | None = None):
-    """Rankings and report texts of closed windows from typed behaviour rows."""
-    top = stream_top_n(item_counts_stream(page_view_events(behavior)), "item_id", "view_count",
-                       TOP_N)
-    return [
-        sink(ranking_rows(top, "item_id", "view_count"), f"{out_dir}/rankings",
-             f"{out_dir}/_checkpoints/rankings", trigger),
-        sink(item_report_rows(top), f"{out_dir}/reports", f"{out_dir}/_checkpoints/reports",
-             trigger),
-    ]
-
-
-def start_hot_items_job(lines: DataFrame, out_dir: str, trigger: dict | None = None):
-    """Raw behaviour lines: quarantine, rankings and reports of closed windows."""
-    parsed = parse_behavior(lines)
-    accepted = parsed.where(F.col("accepted"))
-    return [
-        sink(rejected_lines(parsed, ["file_name", "line_no"]), f"{out_dir}/rejects",
-             f"{out_dir}/_checkpoints/rejects", trigger),
-        *start_item_rankings(accepted, out_dir, trigger),
-    ]
-
-
 def start_url_window_counts(lines: DataFrame, out_dir: str, trigger: dict | None = None):
     reqs, rejects = request_events(lines)
     counts = count_rows(url_counts_stream(reqs), "url", "request_count")
@@ -192,19 +160,6 @@ def start_url_window_counts(lines: DataFrame, out_dir: str, trigger: dict | None
     ]
 
 
-def start_url_rankings(lines: DataFrame, out_dir: str, trigger: dict | None = None):
-    """Raw access log lines: quarantine, rankings and reports of closed windows."""
-    reqs, rejects = request_events(lines)
-    top = stream_top_n(url_counts_stream(reqs), "url", "request_count", TOP_N)
-    return [
-        sink(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", trigger),
-        sink(ranking_rows(top, "url", "request_count"), f"{out_dir}/rankings",
-             f"{out_dir}/_checkpoints/rankings", trigger),
-        sink(url_report_rows(top), f"{out_dir}/reports", f"{out_dir}/_checkpoints/reports",
-             trigger),
-    ]
-
-
 # ---------------------------------------------------------------- logins
 
 

@@ -1,36 +1,14 @@
-"""Sliding-window counts, per-window top-N and report text on streams.
+"""Sliding-window counts on streams.
 
-Streams cannot use ``row_number``, so the ranking is a second aggregation
-over the closed windows: each (window, key bucket) keeps its best ``n``
-entries, and each window merges its buckets' lists. No single state row
-holds every key of a window, so a window with millions of keys does not
-build one huge list. Everything runs in append mode: a window is emitted
-once, when the watermark has passed its end, and its state is dropped.
+Counts run in append mode: a window is emitted once, when the watermark has
+passed its end, and its state is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.text import (
-    ITEM_REPORT_CLOSE,
-    ITEM_REPORT_ENTRY,
-    ITEM_REPORT_HEADER,
-    ITEM_REPORT_OPEN,
-    URL_REPORT_CLOSE,
-    URL_REPORT_ENTRY,
-    URL_REPORT_HEADER,
-    URL_REPORT_OPEN,
-    utc_wall_clock,
-)
-
-DEFAULT_BUCKETS = 16
-
-
-def _interval(seconds: int) -> str:
-    return f"{int(seconds)} seconds"
-
 
 def stream_window_counts(
     events: DataFrame, key: str, time_col: str, size: int, slide: int, count_name: str
@@ -39,67 +17,6 @@ def stream_window_counts(
 
     Returns ``window`` (struct start/end), ``key`` and ``count_name``.
     """
-    return events.groupBy(F.window(time_col, _interval(size), _interval(slide)), F.col(key)).agg(
+    return events.groupBy(F.window(time_col, f"{size} seconds", f"{slide} seconds"), F.col(key)).agg(
         F.count(F.lit(1)).alias(count_name)
     )
-
-
-def _best(n: int, source: Column) -> Column:
-    """The ``n`` best (count desc, key asc) entries of an array of (neg, key) structs."""
-    return F.slice(F.array_sort(source), 1, n)
-
-
-def stream_top_n(
-    counts: DataFrame, key: str, count_name: str, n: int = 3, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Top-``n`` keys per closed window: ``window``, ``entries`` (array of struct).
-
-    Each entry is ``struct(neg, key)`` with ``neg = -count``, sorted so that
-    higher counts and then smaller keys come first.
-    """
-    entry = F.struct((-F.col(count_name)).alias("neg"), F.col(key).alias("key"))
-    partial = counts.groupBy(
-        "window", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
-    ).agg(_best(n, F.collect_list(entry)).alias("_part"))
-    return partial.groupBy("window").agg(
-        _best(n, F.flatten(F.collect_list("_part"))).alias("entries")
-    )
-
-
-def ranking_rows(top: DataFrame, key: str, count_name: str) -> DataFrame:
-    """One row per window end and rank from ``stream_top_n`` output."""
-    exploded = top.select(
-        F.col("window.end").alias("window_end"), F.posexplode("entries").alias("_pos", "_e")
-    )
-    return exploded.select(
-        "window_end",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_e.key").alias(key),
-        (-F.col("_e.neg")).alias(count_name),
-    )
-
-
-def _report_text(top: DataFrame, opening: str, header: str, entry: str, closing: str) -> DataFrame:
-    def line(e: Column, i: Column) -> Column:
-        return F.format_string(entry, i + 1, e["key"], -e["neg"])
-
-    body = F.array_join(F.transform(F.col("entries"), line), "")
-    end = F.col("window.end")
-    report = F.concat(
-        F.lit(opening), F.lit(header), utc_wall_clock(end), F.lit("\n"), body, F.lit(closing)
-    )
-    return top.select(end.alias("window_end"), report.alias("report"))
-
-
-def item_report_rows(top: DataFrame) -> DataFrame:
-    """The item report block per closed window of ``stream_top_n`` on items."""
-    return _report_text(
-        top, ITEM_REPORT_OPEN, ITEM_REPORT_HEADER, ITEM_REPORT_ENTRY, ITEM_REPORT_CLOSE
-    )
-
-
-def url_report_rows(top: DataFrame) -> DataFrame:
-    """The traffic report block per closed window of ``stream_top_n`` on URLs."""
-    return _report_text(
-        top, URL_REPORT_OPEN, URL_REPORT_HEADER, URL_REPORT_ENTRY, URL_REPORT_CLOSE
-    )

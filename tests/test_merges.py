@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pulseboard.operators.sliding import sliding_window_counts, top_n_per_window
-from pulseboard.plans.merges import merge_rankings, read_rankings
+from pulseboard.plans import merges
+from pulseboard.plans.merges import compact_rankings, files_per_day, merge_rankings, read_rankings
+from pulseboard.sources.tables import remove_own_folder
 
 
 def test_merge_equals_full_ranking(spark, scratch_dir):
@@ -29,3 +33,30 @@ def test_merge_equals_full_ranking(spark, scratch_dir):
         "window_end_s", "rank", "k", "cnt").collect())
     assert got == want
     assert old.count() > 0
+
+
+def test_stopped_compaction_is_finished_later(spark, scratch_dir, monkeypatch):
+    store = f"{scratch_dir}/store"
+    rows = [(day * 86400 + i, i, f"k{i}", 9 - i, day) for day in (3, 4, 5) for i in (1, 2, 3)]
+    ranked = spark.createDataFrame(rows, "s long, rank int, k string, cnt long, day int").selectExpr(
+        "timestamp_seconds(s) AS window_end", "rank", "k", "cnt", "date_from_unix_date(day) AS window_date")
+    ranked.where("day(window_date) = 4").coalesce(1).write.partitionBy("window_date").parquet(f"{store}/rankings")
+    for rank in (1, 2, 3):
+        ranked.where(f"day(window_date) > 4 AND rank = {rank}").write.mode("append").partitionBy(
+            "window_date").parquet(f"{store}/rankings")
+    untouched = spark.read.parquet(f"{store}/rankings").where("day(window_date) = 4").inputFiles()
+
+    def stop(spark, store, run):
+        remove_own_folder(spark, f"{store}/rankings/window_date=1970-01-05")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merges, "_place", stop)
+        with pytest.raises(KeyboardInterrupt):
+            compact_rankings(spark, store)
+    for _ in range(2):
+        compact_rankings(spark, store)
+        found = spark.read.parquet(f"{store}/rankings").select(ranked.columns)
+        assert sorted(found.collect()) == sorted(ranked.collect())
+        assert {r["day_files"] for r in files_per_day(spark, store).collect()} == {1}
+    assert set(untouched) <= set(spark.read.parquet(f"{store}/rankings").inputFiles())

@@ -3,7 +3,7 @@
 import pytest
 from sqlcheck import assert_same_rows, duck
 
-from pulseboard.plans import attacks, hot_items, hot_urls, ingest, logins, shoppers
+from pulseboard.plans import attacks, hot_items, hot_urls, ingest, landing, logins, shoppers
 
 CASES = [
     (hot_items.page_views, hot_items.PAGE_VIEWS_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (ingest.access_log_file_validation, ingest.ACCESS_LOG_FILE_VALIDATION_SQL),
     (ingest.login_ingest, ingest.LOGIN_INGEST_SQL),
     (ingest.login_rejects, ingest.LOGIN_REJECTS_SQL),
+    (landing.raw_landing, landing.RAW_LANDING_SQL),
     (ingest.late_page_views, ingest.LATE_PAGE_VIEWS_SQL),
     (ingest.late_access_lines, ingest.LATE_ACCESS_LINES_SQL),
     (logins.login_fail_burst, logins.LOGIN_FAIL_BURST_SQL),

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from pulseboard.sources.streams import BEHAVIOR_LINES_SCHEMA
-from pulseboard.streaming.late import start_hot_items_with_late_views
+from pulseboard.streaming.rankings import TOPIC_POSITION, start_hot_items_job
 
 # Made-up page views: (item, epoch second) per arrival. The last arrival closes all windows.
 ARRIVALS = [
@@ -39,10 +39,34 @@ def test_views_are_counted_or_late(spark, scratch_dir):
         rows.append((f"{a}.csv", 99, "no view"))
         spark.createDataFrame(rows, BEHAVIOR_LINES_SCHEMA).write.mode("append").parquet(source)
         stream = spark.readStream.schema(BEHAVIOR_LINES_SCHEMA).parquet(source)
-        for query in start_hot_items_with_late_views(stream, out):
+        for query in start_hot_items_job(stream, out):
             query.awaitTermination()
     top, late = expected()
     ranked = spark.read.parquet(f"{out}/rankings").selectExpr("unix_seconds(window_end)", "rank", "item_id", "view_count")
     assert sorted(map(tuple, ranked.collect())) == top
     listed = spark.read.parquet(f"{out}/late").select("file_name", "line_no", "missed_windows")
     assert sorted(map(tuple, listed.collect())) == late and len(late) > 3
+
+
+def test_topic_lines_keep_their_position(spark, scratch_dir):
+    source, out = f"{scratch_dir}/lines", f"{scratch_dir}/out"
+    schema = "topic string, partition int, offset long, line string"
+    # Made-up records: two views, one at a time beyond any timestamp, one null, and one that closes all windows.
+    arrivals = [
+        [("t", 0, 5, "7,1,1,pv,1000"), ("t", 1, 9, "7,2,1,pv,9223372036854775807"), ("t", 0, 6, None)],
+        [("t", 0, 8, "7,1,1,pv,1000"), ("t", 1, 12, "7,9,1,pv,90000")],
+    ]
+    for rows in [*arrivals, []]:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        for query in start_hot_items_job(stream, out, TOPIC_POSITION):
+            query.awaitTermination()
+    ranked = spark.read.parquet(f"{out}/rankings")
+    # The first batch closed no window of its own view, so both views at 1000 count.
+    assert {(r.item_id, r.view_count) for r in ranked.collect()} == {(1, 2)} and ranked.count() == 12
+    position = lambda table: [tuple(r)[:3] for r in spark.read.parquet(f"{out}/{table}").collect()]
+    assert position("rejects") == [("t", 0, 6)]
+    assert position("untimed") == [("t", 1, 9)]
+    reports = [r.report for r in spark.read.parquet(f"{out}/reports").orderBy("window_end").collect()]
+    text = "".join(r.value for r in spark.read.text(f"{out}/report_text/*", wholetext=True).collect())
+    assert len(reports) == 12 and text == "".join(reports)
