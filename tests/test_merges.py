@@ -44,7 +44,7 @@ def test_stopped_compaction_is_finished_later(spark, scratch_dir, monkeypatch):
     for rank in (1, 2, 3):
         ranked.where(f"day(window_date) > 4 AND rank = {rank}").write.mode("append").partitionBy(
             "window_date").parquet(f"{store}/rankings")
-    untouched = spark.read.parquet(f"{store}/rankings").where("day(window_date) = 4").inputFiles()
+    untouched = [f for f in spark.read.parquet(f"{store}/rankings").inputFiles() if "1970-01-04" in f]
 
     def stop(spark, store, run):
         remove_own_folder(spark, f"{store}/rankings/window_date=1970-01-05")
@@ -59,4 +59,4 @@ def test_stopped_compaction_is_finished_later(spark, scratch_dir, monkeypatch):
         found = spark.read.parquet(f"{store}/rankings").select(ranked.columns)
         assert sorted(found.collect()) == sorted(ranked.collect())
         assert {r["day_files"] for r in files_per_day(spark, store).collect()} == {1}
-    assert set(untouched) <= set(spark.read.parquet(f"{store}/rankings").inputFiles())
+    assert untouched and set(untouched) <= set(spark.read.parquet(f"{store}/rankings").inputFiles())
