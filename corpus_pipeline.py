@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.llm import bpe, jobs, lines, mixing, simhash, toxicity
-from pulseboard.llm.staging import stored
+from pulseboard.llm.staging import stored, with_position
 from pulseboard.sources.tables import read_table
 
 
@@ -36,9 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document, with a check that they decode to its text."""
-    coded = bpe.round_trip(docs, jobs.default_vocabulary())
-    return coded.selectExpr("doc_id", "source", "ids", "size(ids) as n_tokens", "decoded <=> coalesce(text, '') as decodes")
+    """Token ids of every document, with a check that they decode to its text.
+
+    Sorted by ``position``, the documents are in the order of the mixed table.
+    """
+    coded = bpe.round_trip(with_position(docs), jobs.default_vocabulary())
+    return coded.selectExpr(
+        "doc_id", "source", "ids", "size(ids) as n_tokens", "decoded <=> coalesce(text, '') as decodes", "position"
+    )
 
 
 STAGES = [
