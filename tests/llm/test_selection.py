@@ -1,6 +1,7 @@
 """Scoring, quality, toxicity and mixing on made-up documents."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -92,16 +93,41 @@ def test_texts_like_the_target_lose_less_under_it(spark):
     assert scoring.cross_entropy_difference(docs.limit(0), docs.limit(0)).count() == 0
 
 
-def test_losses_are_those_of_normalised_models():
-    places = {b"a": 2, b"b": 3}
-    keys, _ = scoring.pair_keys(places, ["a b a b b", None, "b x"])
-    pairs, n = np.unique(keys, return_counts=True)
-    counts = scoring.pd.DataFrame({"pair": pairs, "target": n, "background": n * 2})
-    singles = counts.assign(word=counts["pair"] & 0xFFFFFFFF).groupby("word", as_index=False)[["target", "background"]].sum()
-    losses = scoring.fit(places, counts, singles, 2.0)
-    for before in range(4):
-        target, background = losses.of(np.arange(4) + (before << 32))
-        assert abs(np.exp(-target).sum() - 1) < 1e-5 and np.allclose(target, background, atol=1e-5)
+def plain_losses(target, corpus, smoothing):
+    """Losses a token of all texts under both bigram models, from counts of everything."""
+    words = [[t.lower().split() for t in side] for side in (target, corpus)]
+    known, scale, models = {w for side in words for row in side for w in row}, 1.0, []
+    total = [sum(map(len, side)) for side in words]
+    for side, scale in zip(words, (1.0, total[0] / total[1])):
+        single = Counter(w for row in side for w in row)
+        pairs = Counter(p for row in side for p in zip([None, *row], row))
+        follows = Counter(v for row in side for v in [None, *row][:-1] if row)
+        p = {w: (single[w] * scale + 1) / (total[0] + len(known)) for w in known}
+        models.append({v: {
+            w: (pairs[v, w] * scale + smoothing * p[w]) / (follows[v] * scale + smoothing) for w in known
+        } for v in [None, *known]})
+    assert all(abs(sum(m[v].values()) - 1) < 1e-9 for m in models for v in m)
+    return [[-np.mean([np.log(m[v][w]) for v, w in zip([None, *row], row)]) for row in words[1]] for m in models]
+
+
+def test_losses_are_those_of_normalised_models_of_all_words(spark, monkeypatch):
+    random.seed(8)
+    texts = [" ".join(random.choices(PLAIN[:60], [1 / (i + 1) for i in range(60)], k=random.randint(1, 40))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    want = np.array(plain_losses(texts[:30], texts, 5.0)).T
+    for often in (1, 20, 1 << 16):  # no word, some words and all words are frequent
+        monkeypatch.setattr(scoring, "OFTEN", often)
+        found = scoring.cross_entropy_difference(docs, docs.where("doc_id < 30"), smoothing=5.0).orderBy("doc_id").collect()
+        assert np.allclose([(r.target_loss, r.background_loss) for r in found], want, atol=1e-5)
+
+
+def test_rare_words_count_in_a_large_corpus(spark):
+    # Two made-up words, each in a few texts only, among three million others.
+    filler = spark.range(3000).selectExpr("id as doc_id", "repeat('common ', 1000) as text")
+    rare = spark.createDataFrame([(3000 + i, "zorgly" if i % 2 else "blenko") for i in range(4)], "doc_id long, text string")
+    found = scoring.cross_entropy_difference(filler.union(rare), rare.where("doc_id = 3001")).where("doc_id >= 3000").collect()
+    by_id = {r.doc_id: r.difference for r in found}
+    assert by_id[3003] < by_id[3002] - 0.1
 
 
 def test_schedule_stays_within_one_block_of_every_weight():
