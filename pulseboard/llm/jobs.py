@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import bpe, covertree, lines, mixing, packing, quality, scoring, simhash, toxicity, warc
+from pulseboard.llm import bpe, covertree, infill, lines, mixing, packing, quality, scoring, simhash, toxicity, warc
 from pulseboard.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def near_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and report every page's record."""
     return warc.archive_round_trip(read_table(spark, source_dir, "pages"), least_bytes=100)
+
+
+def infill_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form, sizes and digests of every document's fill-in-the-middle example."""
+    return infill.with_digests(infill.fill_in_middle(read_table(spark, source_dir, "documents")))
