@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import bpe, covertree, infill, lines, mixing, packing, quality, scoring, simhash, toxicity, warc
+from pulseboard.llm import bpe, covertree, infill, lines, mixing, packing, pii, quality, scoring, simhash, toxicity, warc
 from pulseboard.sources.tables import read_table
 
 
@@ -87,3 +87,8 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def infill_examples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form, sizes and digests of every document's fill-in-the-middle example."""
     return infill.with_digests(infill.fill_in_middle(read_table(spark, source_dir, "documents")))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts by fixed rules, and the places of all redactions."""
+    return pii.redaction_report(read_table(spark, source_dir, "documents"))
