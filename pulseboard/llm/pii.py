@@ -118,13 +118,14 @@ def card_proposals(text: str) -> Iterator[Span]:
     for row in NUMBER_ROW.finditer(text):
         if row.end() - row.start() < 12:
             continue
-        groups = [(m.start(), m.end()) for m in re.finditer("[0-9]+", row[0])]
+        numbers = row[0]
+        groups = [(m.start(), m.end()) for m in re.finditer("[0-9]+", numbers)]
         for i, (start, _) in enumerate(groups):
             digits = ""
             for a, end in groups[i : i + MOST_GROUPS]:
                 if len(digits) + end - a > 19:
                     break
-                digits += row[0][a:end]
+                digits += numbers[a:end]
                 if len(digits) >= 12 and passes_check(digits):
                     yield "card", row.start() + start, row.start() + end
 
