@@ -9,6 +9,8 @@ can still influence it (the last ``gap`` or ``within`` seconds). A chunk
 holding more than ``rows_per_chunk`` rows is cut again into shorter equal
 chunks (never shorter than that reach), so even one account's busiest hour
 is spread over tasks. Chunks are processed in parallel and results are exact.
+Times may be any 64-bit number: rules compare seconds counted from the
+chunk's start, which never overflow.
 
 * ``bursts``: each failure's deadline is ``gap`` plus the earliest event of
   the account in ``[t - gap, t]``; failures sharing a deadline form a group,
@@ -17,24 +19,24 @@ is spread over tasks. Chunks are processed in parallel and results are exact.
   events) that are both failures less than ``within`` seconds apart.
 * ``anchored_pairs``: a recurrence. A non-failure clears the anchor; a
   failure becomes the anchor when there is none or it is more than ``gap``
-  after it, otherwise it pairs with the anchor, which stays. Chunks are
-  scanned for every possible incoming anchor, the incoming anchors are then
-  resolved by folding the small per-chunk summaries in time order, and the
-  matching scan's rows are kept.
+  after it, otherwise it pairs with the anchor, which stays. Anchors never
+  outlive a run of adjacent failures at most ``gap`` apart, so each run is
+  followed on its own, second by second. Where a run crosses into the next
+  chunk, the few anchors that can come with it are tried in parallel and one
+  number for each such chunk says which of them did.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.operators.grouped import map_sorted_groups
 from pulseboard.operators.sliding import floor_div
 
 DEFAULT_CHUNK_SECONDS = 3600
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 MAX_BROADCAST_CELLS = 200_000
+IS_HOME = "_home = _chunk"
 
 
 def _chunked(
@@ -51,10 +53,11 @@ def _chunked(
     Each account's time is cut into cells of ``chunk_seconds``. A cell with
     more than ``rows_per_chunk`` rows (an account under attack) is split into
     equal sub-chunks, none shorter than ``reach + 1`` seconds, so a chunk's
-    context always comes from the one chunk before it. ``_chunk`` is the
-    chunk's first second, so chunk ids follow time order. A row is copied to
-    the next chunk when ``t + reach`` reaches its start (``>=`` if
-    ``inclusive``, else ``>``).
+    context always comes from the one chunk before it. ``_chunk`` ids follow
+    time order; a copy's ``_home`` differs from its ``_chunk``. ``_at`` counts
+    seconds from the chunk's start (negative for copies) and ``_length`` is the
+    home chunk's length. A row is copied to the next chunk when ``t + reach``
+    reaches its start (``>=`` if ``inclusive``, else ``>``).
     """
     df = events.withColumn("_cell", floor_div(f"`{t}`", chunk_seconds))
     most_parts = max(1, chunk_seconds // (reach + 1))
@@ -72,21 +75,19 @@ def _chunked(
         hot = F.broadcast(hot)
     df = df.join(hot, on=[key, "_cell"], how="left")
     width = F.coalesce(F.col("_width"), F.lit(chunk_seconds).cast("long"))
-    cell_start = F.col("_cell") * chunk_seconds
+    offset = F.pmod(F.col(t), F.lit(chunk_seconds))
     last_part = F.floor(F.lit(chunk_seconds) / width) - 1
-    part = F.least(F.floor((F.col(t) - cell_start) / width), last_part)
-    df = df.withColumn("_home", cell_start + part * width).withColumn(
-        "_next",
-        F.when(part == last_part, cell_start + chunk_seconds).otherwise(F.col("_home") + width),
-    )
-    reaches = (F.col(t) + reach >= F.col("_next")) if inclusive else (F.col(t) + reach > F.col("_next"))
-    chunks = F.when(reaches, F.array(F.col("_home"), F.col("_next"))).otherwise(
-        F.array(F.col("_home"))
-    )
+    part = F.least(F.floor(offset / width), last_part)
+    end = F.when(part == last_part, chunk_seconds).otherwise((part + 1) * width)
+    home = F.col("_cell") * most_parts + part
+    following = F.when(part == last_part, (F.col("_cell") + 1) * most_parts).otherwise(home + 1)
+    own = F.struct(home.alias("_chunk"), (offset - part * width).alias("_at"))
+    copy = F.struct(following.alias("_chunk"), (offset - end).alias("_at"))
+    reaches = (offset + reach >= end) if inclusive else (offset + reach > end)
     return (
-        df.withColumn("_chunk", F.explode(chunks))
-        .withColumn("_is_home", F.col("_chunk") == F.col("_home"))
-        .drop("_cell", "_width", "_next")
+        df.withColumns({"_home": home, "_length": end - part * width})
+        .select("*", F.inline(F.when(reaches, F.array(own, copy)).otherwise(F.array(own))))
+        .drop("_cell", "_width")
     )
 
 
@@ -114,11 +115,11 @@ def consecutive_pairs(
         "*",
         F.lag(is_fail).over(w).alias("_prev_fail"),
         F.lag(t).over(w).alias("_prev_t"),
+        (F.col("_at") - F.lag("_at").over(w)).alias("_step"),
         F.lag(seq).over(w).alias("_prev_seq"),
     )
-    step = F.col(t) - F.col("_prev_t")
-    close = (step <= within) if inclusive else (step < within)
-    return df.where(F.col("_is_home") & F.col(is_fail) & F.col("_prev_fail") & close).select(
+    close = (F.col("_step") <= within) if inclusive else (F.col("_step") < within)
+    return df.where(IS_HOME).where(F.col(is_fail) & F.col("_prev_fail") & close).select(
         F.col(key),
         F.col("_prev_seq").alias("first_" + seq),
         F.col(seq),
@@ -127,7 +128,7 @@ def consecutive_pairs(
     )
 
 
-def bursts(
+def burst_groups(
     events: DataFrame,
     key: str,
     t: str,
@@ -137,126 +138,88 @@ def bursts(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Failure groups by flush deadline. Returns ``key, first_time, last_time, fail_count``."""
+    """Failure groups by flush deadline.
+
+    Returns ``key, opened, first_time, last_time, fail_count``, where ``opened``
+    is the time of the event that set the deadline ``gap`` seconds later.
+    """
     chunk_seconds = max(chunk_seconds, gap + 1)
     df = _chunked(
         events.select(key, t, is_fail), key, t, gap, chunk_seconds, True, rows_per_chunk
     )
-    w = Window.partitionBy(key, "_chunk").orderBy(F.col(t)).rangeBetween(-gap, 0)
-    df = df.withColumn("_deadline", F.min(t).over(w) + gap)
+    w = Window.partitionBy(key, "_chunk").orderBy("_at").rangeBetween(-gap, 0)
+    df = df.withColumn("opened", F.col(t) - (F.col("_at") - F.min("_at").over(w)))
     return (
-        df.where(F.col("_is_home") & F.col(is_fail))
-        .groupBy(key, "_deadline")
+        df.where(IS_HOME).where(F.col(is_fail))
+        .groupBy(key, "opened")
         .agg(
             F.min(t).alias("first_time"),
             F.max(t).alias("last_time"),
             F.count(F.lit(1)).alias("fail_count"),
         )
         .where(F.col("fail_count") >= min_count)
-        .drop("_deadline")
     )
 
 
-# ---------------------------------------------------------------- anchored
-
-_SCAN_SCHEMA = (
-    "user_key long, chunk long, candidate long, is_summary boolean, step long, "
-    "seq long, first_time long, last_time long, out_anchor long, converge long"
-)
-_NONE = np.iinfo(np.int64).min  # "no anchor" inside the scans
-
-
-def _scan(times, fails, start_anchor, gap, stop_at=None):
-    """Run the anchor recurrence from ``start_anchor``; yields per-step state.
-
-    Returns (emits, states): emits is a list of (step, anchor, t); states the
-    anchor after each step. ``stop_at`` (the baseline states) ends the scan
-    at the first step where both runs hold the same anchor.
-    """
-    anchor = start_anchor
-    emits = []
-    n = len(times)
-    for i in range(n):
-        if fails[i]:
-            ti = times[i]
-            if anchor == _NONE or ti > anchor + gap:
-                anchor = ti
-            else:
-                emits.append((i, anchor, ti))
-        else:
-            anchor = _NONE
-        if stop_at is not None and anchor == stop_at[i]:
-            return emits, anchor, i + 1
-    return emits, anchor, n
+def bursts(events: DataFrame, key: str, t: str, is_fail: str, **rule: int) -> DataFrame:
+    """Failure groups by flush deadline. Returns ``key, first_time, last_time, fail_count``."""
+    return burst_groups(events, key, t, is_fail, **rule).drop("opened")
 
 
-def _anchored_chunk_scan(gap: int):
-    def scan(g) -> list[tuple]:
-        home_mask = g["is_home"].astype(bool)
-        fail_all = g["is_fail"].astype(bool)
-        if not home_mask.any():
-            return []
-        user = int(g["user_key"][0])
-        chunk = int(g["chunk"][0])
-        # Rows arrive sorted by (t, seq); home rows keep that order.
-        times = g["t"][home_mask].astype(np.int64)
-        fails = fail_all[home_mask]
-        seqs = g["seq"][home_mask].astype(np.int64)
-        ctx = np.unique(g["t"][(~home_mask) & fail_all])
-        rows = []
-        # Baseline: no incoming anchor. Record the state after every step.
-        anchor = _NONE
-        states = np.empty(len(times), dtype=np.int64)
-        for i in range(len(times)):
-            if fails[i]:
-                ti = int(times[i])
-                if anchor == _NONE or ti > anchor + gap:
-                    anchor = ti
-                else:
-                    rows.append((user, chunk, _NONE, False, i, int(seqs[i]), anchor, ti, None, None))
-            else:
-                anchor = _NONE
-            states[i] = anchor
-        rows.append((user, chunk, _NONE, True, None, None, None, None, int(anchor), 0))
-        for cand in ctx.tolist():
-            emits, out_anchor, converge = _scan(times, fails, int(cand), gap, stop_at=states)
-            for i, a, ti in emits:
-                rows.append((user, chunk, int(cand), False, i, int(seqs[i]), int(a), int(ti), None, None))
-            final = states[-1] if converge < len(times) else out_anchor
-            rows.append((user, chunk, int(cand), True, None, None, None, None, int(final), converge))
-        return rows
+# ---------------------------------------------------------------- anchored
 
-    return scan
 
+def _failure_runs(df: DataFrame, key: str, t: str, seq: str, is_fail: str, gap: int) -> DataFrame:
+    """Runs of close failures in each chunk, as a list of their seconds.
 
-_RESOLVE_SCHEMA = "user_key long, chunk long, candidate long, converge long"
+    ``_run`` 0 goes on from the chunk ``_before``. ``_passes`` marks a run that
+    ends close enough to the chunk's end to go on in the next one. Single
+    failures that touch neither border are left out: they pair with nothing.
+    """
+    w = Window.partitionBy(key, "_chunk").orderBy(t, seq)
+    joins = F.col(is_fail) & F.lag(is_fail).over(w) & (F.col("_at") - F.lag("_at").over(w) <= gap)
+    df = df.select(
+        "*",
+        F.coalesce(joins, F.lit(False)).alias("_joins"),
+        F.lag("_home").over(w).alias("_before"),
+        (F.lead(t).over(w).isNull() & (F.col("_length") - F.col("_at") <= gap)).alias("_passes"),
+    )
+    starts = F.when(F.expr(IS_HOME) & ~F.col("_joins"), 1).otherwise(0)
+    df = df.withColumn("_run", F.sum(starts).over(w)).where(IS_HOME).where(F.col(is_fail))
+    seconds = df.groupBy(key, "_chunk", "_run", "_at", "_length").agg(
+        F.first(t).alias("t"), F.sort_array(F.collect_list(seq)).alias("seqs"),
+        F.min("_before").alias("_before"), F.max("_passes").alias("_passes"))
+    return (
+        seconds.groupBy(key, "_chunk", "_run", "_length")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(F.col("_at").alias("at"), "t", "seqs"))).alias("_seconds"),
+            F.min("_before").alias("_before"), F.max("_passes").alias("_passes"))
+        .withColumn("_before", F.when(F.col("_run") == 0, F.col("_before")))
+        .where(F.expr("_run = 0 or _passes or size(_seconds) > 1 or size(_seconds[0].seqs) > 1"))
+    )
 
 
-def _resolve_chunks(g) -> list[tuple]:
-    """Fold one account's chunk summaries in time order to find incoming anchors.
+def _carried_anchors(runs: DataFrame, key: str, gap: int) -> DataFrame:
+    """``key, _before, _carried``: seconds between the anchor that leaves a chunk and its end.
 
-    Rows arrive sorted by (chunk, candidate).
+    A run tries every anchor that can come in (none, or 1 to ``gap`` seconds
+    before the chunk). Following an account's border-crossing runs in time
+    order then picks the one that did; there is one entry for each such chunk,
+    however many events it holds.
     """
-    user = int(g["user_key"][0])
-    chunks = g["chunk"].tolist()
-    cands = g["candidate"].tolist()
-    outs = g["out_anchor"].tolist()
-    convs = g["converge"].tolist()
-    out = []
-    state = _NONE
-    i, n = 0, len(chunks)
-    while i < n:
-        j = i
-        options = {}
-        while j < n and chunks[j] == chunks[i]:
-            options[int(cands[j])] = (int(outs[j]), int(convs[j]))
-            j += 1
-        cand = state if state in options else _NONE
-        out_anchor, converge = options[cand]
-        out.append((user, int(chunks[i]), cand, converge))
-        state = out_anchor
-        i = j
-    return out
+    outcome = f"""transform(sequence(0, {gap}), c -> aggregate(
+        _seconds, cast(if(c = 0 or _run > 0, null, -c) as bigint), (a, s) -> if(s.at <= a + {gap}, a, s.at),
+        a -> cast(if(_length - a <= {gap}, _length - a, 0) as int)))"""
+    borders = runs.where("_passes").groupBy(key).agg(F.sort_array(F.collect_list(
+        F.struct(F.col("_chunk").alias("chunk"), F.col("_before").alias("before"), F.expr(outcome).alias("outcomes")))).alias("_borders"))
+    leaves = "b.outcomes[if(b.before = acc.chunk, acc.carried, 0)]"
+    followed = F.expr(f"""aggregate(
+        _borders,
+        named_struct('chunk', cast(null as bigint), 'carried', 0, 'found', cast(array() as array<struct<_before: bigint, _carried: int>>)),
+        (acc, b) -> named_struct('chunk', b.chunk, 'carried', {leaves},
+            'found', concat(acc.found, array(named_struct('_before', b.chunk, '_carried', {leaves})))),
+        acc -> acc.found)""")
+    return borders.select(key, F.inline(followed)).where("_carried > 0")
 
 
 def anchored_pairs(
@@ -269,51 +232,22 @@ def anchored_pairs(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Failures paired with their episode's anchor. Returns ``key, seq, first_time, last_time``.
-
-    Each (account, chunk) is scanned once per distinct failure time in the
-    last ``gap`` seconds of the previous chunk (the only anchors that can
-    reach into it) plus once with no anchor; scans stop as soon as they
-    agree with the no-anchor scan. Only one summary row per scan goes
-    through the per-account fold, whose size grows with the time span, not
-    with the number of events.
-    """
+    """Failures paired with their episode's anchor. Returns ``key, seq, first_time, last_time``."""
     chunk_seconds = max(chunk_seconds, gap + 1)
-    df = _chunked(
-        events.select(
-            F.col(key).cast("long").alias("user_key"),
-            F.col(t).cast("long").alias("t"),
-            F.col(seq).cast("long").alias("seq"),
-            F.col(is_fail).alias("is_fail"),
-        ),
-        "user_key",
-        "t",
-        gap,
-        chunk_seconds,
-        True,
-        rows_per_chunk,
-    ).where(F.col("_is_home") | F.col("is_fail")).select(
-        "user_key", F.col("_chunk").alias("chunk"), "t", "seq", "is_fail",
-        F.col("_is_home").alias("is_home"),
-    )
-    scanned = map_sorted_groups(
-        df, ["user_key", "chunk"], ["t", "seq"], _anchored_chunk_scan(gap), _SCAN_SCHEMA
-    )
-    summaries = scanned.where(F.col("is_summary")).select(
-        "user_key", "chunk", "candidate", "out_anchor", "converge"
-    )
-    resolved = map_sorted_groups(
-        summaries, ["user_key"], ["chunk", "candidate"], _resolve_chunks, _RESOLVE_SCHEMA
-    )
-    emits = scanned.where(~F.col("is_summary")).alias("e")
-    r = resolved.alias("r")
-    joined = emits.join(r, on=["user_key", "chunk"])
-    keep = (F.col("e.candidate") == F.col("r.candidate")) | (
-        (F.col("e.candidate") == F.lit(int(_NONE))) & (F.col("e.step") >= F.col("r.converge"))
-    )
-    return joined.where(keep).select(
-        F.col("user_key").alias(key),
-        F.col("seq").alias(seq),
-        F.col("first_time"),
-        F.col("last_time"),
+    df = _chunked(events.select(key, t, seq, is_fail), key, t, gap, chunk_seconds, True, rows_per_chunk)
+    runs = _failure_runs(df, key, t, seq, is_fail, gap)
+    runs = runs.join(_carried_anchors(runs, key, gap), [key, "_before"], "left")
+    anchors = F.expr(f"""aggregate(
+        _seconds,
+        named_struct('a', cast(-_carried as bigint), 'found', cast(array() as array<bigint>)),
+        (acc, s) -> named_struct('a', if(s.at <= acc.a + {gap}, acc.a, s.at),
+            'found', concat(acc.found, array(if(s.at <= acc.a + {gap}, acc.a, s.at)))),
+        acc -> acc.found)""")
+    seconds = runs.select(key, F.explode(F.arrays_zip(F.col("_seconds").alias("s"), anchors.alias("anchor"))).alias("_"))
+    seconds = seconds.select(key, "_.s.*", "_.anchor")
+    # The failure that becomes the anchor pairs with the others of its second only.
+    paired = F.expr("if(anchor = at, slice(seqs, 2, size(seqs)), seqs)")
+    return seconds.select(
+        key, F.explode(paired).alias(seq), (F.col("t") - (F.col("at") - F.col("anchor"))).alias("first_time"),
+        F.col("t").alias("last_time"),
     )

@@ -170,3 +170,19 @@ def test_split_chunks_without_broadcast(spark, monkeypatch):
         rows_per_chunk=2,
     ).collect())
     assert got == want
+
+
+# Made-up histories at the ends of the 64-bit range and in microseconds, beside an ordinary one.
+EXTREMES = [2**63 - 1, 2**63 - 1, 2**63 - 2, -(2**63), -(2**63), -(2**63) + 1, 1717400000000000, 1717400000000001, 100, 101, 102, 103]
+
+
+def test_extreme_times_leave_all_alerts_right(spark):
+    rows = [(i, u, None, "fail", t) for u in (1, 2) for i, t in enumerate(EXTREMES, 100 * u)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    for found, loop, gap in (
+        (logins.fail_bursts(events), loop_bursts, 2),
+        (logins.fail_anchored(events), loop_anchored, 2),
+        (logins.fail_consecutive(events), loop_consecutive, 20),
+    ):
+        want = [(u, *p) for u in (1, 2) for p in loop([(i, t, True) for i, v, _, _, t in rows if v == u], gap)]
+        assert sorted(map(tuple, found.collect())) == sorted(want)
