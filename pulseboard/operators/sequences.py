@@ -70,14 +70,17 @@ def _chunked(
     )
     # Every hot cell holds more than rows_per_chunk rows, so the list is
     # short; it is broadcast once its length is known to be small and joined
-    # by a shuffle otherwise.
-    if hot.count() <= MAX_BROADCAST_CELLS:
-        hot = F.broadcast(hot)
-    df = df.join(hot, on=[key, "_cell"], how="left")
-    width = F.coalesce(F.col("_width"), F.lit(chunk_seconds).cast("long"))
-    offset = F.pmod(F.col(t), F.lit(chunk_seconds))
-    last_part = F.floor(F.lit(chunk_seconds) / width) - 1
-    part = F.least(F.floor(offset / width), last_part)
+    # by a shuffle otherwise. Without any, each cell is one chunk.
+    n_hot = hot.count()
+    df = df.withColumn("_offset", F.pmod(F.col(t), F.lit(chunk_seconds)))
+    if n_hot:
+        df = df.join(F.broadcast(hot) if n_hot <= MAX_BROADCAST_CELLS else hot, on=[key, "_cell"], how="left")
+        width = F.coalesce(F.col("_width"), F.lit(chunk_seconds).cast("long"))
+        last_part = F.floor(F.lit(chunk_seconds) / width) - 1
+        part = F.least(F.floor(F.col("_offset") / width), last_part)
+    else:
+        width, last_part, part = F.lit(chunk_seconds).cast("long"), F.lit(0), F.lit(0)
+    offset = F.col("_offset")
     end = F.when(part == last_part, chunk_seconds).otherwise((part + 1) * width)
     home = F.col("_cell") * most_parts + part
     following = F.when(part == last_part, (F.col("_cell") + 1) * most_parts).otherwise(home + 1)
@@ -87,7 +90,7 @@ def _chunked(
     return (
         df.withColumns({"_home": home, "_length": end - part * width})
         .select("*", F.inline(F.when(reaches, F.array(own, copy)).otherwise(F.array(own))))
-        .drop("_cell", "_width")
+        .drop("_cell", "_width", "_offset")
     )
 
 
@@ -185,7 +188,8 @@ def _failure_runs(df: DataFrame, key: str, t: str, seq: str, is_fail: str, gap:
         (F.lead(t).over(w).isNull() & (F.col("_length") - F.col("_at") <= gap)).alias("_passes"),
     )
     starts = F.when(F.expr(IS_HOME) & ~F.col("_joins"), 1).otherwise(0)
-    df = df.withColumn("_run", F.sum(starts).over(w)).where(IS_HOME).where(F.col(is_fail))
+    df = df.withColumns({"_run": F.sum(starts).over(w), "_joined": F.lead("_joins", 1, False).over(w)})
+    df = df.where(IS_HOME).where(F.col(is_fail) & (F.col("_joins") | F.col("_joined") | F.col("_passes")))
     seconds = df.groupBy(key, "_chunk", "_run", "_at", "_length").agg(
         F.first(t).alias("t"), F.sort_array(F.collect_list(seq)).alias("seqs"),
         F.min("_before").alias("_before"), F.max("_passes").alias("_passes"))
@@ -195,7 +199,6 @@ def _failure_runs(df: DataFrame, key: str, t: str, seq: str, is_fail: str, gap:
             F.sort_array(F.collect_list(F.struct(F.col("_at").alias("at"), "t", "seqs"))).alias("_seconds"),
             F.min("_before").alias("_before"), F.max("_passes").alias("_passes"))
         .withColumn("_before", F.when(F.col("_run") == 0, F.col("_before")))
-        .where(F.expr("_run = 0 or _passes or size(_seconds) > 1 or size(_seconds[0].seqs) > 1"))
     )
 
 
