@@ -1,221 +1,154 @@
-"""The three login failure rules on a stream, one state row per account.
-
-Rows inside a micro-batch, and across batches within the allowed disorder,
-arrive in any order, so every account keeps a small reorder buffer. On each
-call the new rows are merged into it and the rows with event time at or
-below the watermark are released in (event time, sequence) order: Spark
-drops later rows that old, so released history is final. The released rows
-drive the same rules as the batch detectors:
-
-* burst: failures grouped by deadline = gap + earliest event in [t - gap, t];
-  a group is emitted once the watermark reaches its deadline;
-* anchored: the episode anchor recurrence, emitting on release;
-* consecutive: adjacent failures closer than ``within`` seconds.
-
-Each account sets one event-time timeout at its next due moment (a buffered
-row to release, a deadline, or the time its state stops mattering) and
-removes its state when nothing is pending, so idle accounts leave the store.
+"""The three login failure rules on a stream.
+
+A micro-batch's events wait in a table until no earlier event of the feed is
+accepted any more: the largest event time of all batches so far, less the rule's
+allowed disorder, is the time up to which history is final. The batch detectors then
+judge the newly final part, cut by account and time as always, so an account under
+attack is spread over many tasks and no state grows with its backlog.
+
+What the rules must remember of final history is small and kept in the same table:
+
+* burst and consecutive: the events of the last few seconds;
+* anchored: one row for each account whose anchor can still pair with a new failure.
+
+Events older than final history are late; they are listed, not judged. Any 64-bit
+event time is valid; those that no timestamp can hold wait until the feed ends. After the last input, ``finish_detector`` judges the events that
+still wait.
+
+Tables under the output folder: the alerts, partitioned by ``batch``, and their lines
+as plain text files. Both are replaced when a batch runs again after a stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-_BUFFER = "buf_t array<bigint>, buf_seq array<bigint>, buf_fail array<boolean>"
-
-
-def _merge(old: tuple | None, batches: Iterator[pd.DataFrame], seq: str):
-    """Buffered plus new rows as sorted (t, seq, fail) arrays."""
-    ts, seqs, fails = [], [], []
-    if old is not None:
-        ts.append(np.asarray(old[0] or [], dtype=np.int64))
-        seqs.append(np.asarray(old[1] or [], dtype=np.int64))
-        fails.append(np.asarray(old[2] or [], dtype=bool))
-    for pdf in batches:
-        ts.append(pdf["t"].to_numpy(np.int64))
-        seqs.append(pdf[seq].to_numpy(np.int64))
-        fails.append(pdf["is_fail"].to_numpy(bool))
-    t = np.concatenate(ts) if ts else np.empty(0, np.int64)
-    s = np.concatenate(seqs) if seqs else np.empty(0, np.int64)
-    f = np.concatenate(fails) if fails else np.empty(0, bool)
-    order = np.lexsort((s, t))
-    return t[order], s[order], f[order]
-
-
-def _split(t, s, f, watermark_ms: int):
-    """(released, kept) parts of the sorted buffer."""
-    cut = int(np.searchsorted(t * 1000, watermark_ms, side="right"))
-    return (t[:cut], s[:cut], f[:cut]), (t[cut:], s[cut:], f[cut:])
-
-
-def _keep(state: GroupState, kept, extra: tuple, due: list[int], watermark_ms: int) -> None:
-    """Store the buffer and detector fields, or remove the state when idle."""
-    t, s, f = kept
-    if len(t):
-        due.append(int(t[0]) * 1000 - 1)
-    if not due:
-        state.remove()
-        return
-    state.update((t.tolist(), s.tolist(), f.tolist(), *extra))
-    state.setTimeoutTimestamp(max(min(due), watermark_ms + 1))
-
-
-def _frame(rows: list[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
-    if rows:
-        yield pd.DataFrame(rows, columns=columns, dtype=object)
-
-
-def _prepared(events: DataFrame, key: str, time_col: str, seq: str, delay: str) -> DataFrame:
-    """Events with a timestamp column for the watermark and the failure flag."""
-    return (
-        events.select(
-            F.col(key), F.col(time_col).cast("long").alias("t"), F.col(seq),
-            F.col("event_type").eqNullSafe("fail").alias("is_fail"),
-        )
-        .withColumn("_event_ts", F.timestamp_seconds("t"))
-        .withWatermark("_event_ts", delay)
-    )
+from pyspark.sql.streaming import StreamingQuery
 
+from pulseboard.functions.parsing import has_instant
+from pulseboard.functions.text import ANCHORED_MESSAGE, BURST_MESSAGE, CONSECUTIVE_MESSAGE, alert_line
+from pulseboard.operators.sequences import anchored_pairs, burst_groups, consecutive_pairs
+from pulseboard.sources.formats import is_failure
+from pulseboard.sources.tables import overwrite_table
+from pulseboard.streaming.state import LEAST, MOST, BatchState, bigint
 
-def _run(events: DataFrame, key: str, fn: Callable, out_schema: str, state_schema: str) -> DataFrame:
-    return events.groupBy(key).applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
-    )
+BURST_GAP = ANCHOR_GAP = 2
+CONSECUTIVE_WITHIN = 20
 
 
-def stream_consecutive(
-    events: DataFrame, key: str = "user_id", time_col: str = "event_time", seq: str = "event_id",
-    within: int = 20, delay: str = "1001 milliseconds",
-) -> DataFrame:
-    """Adjacent failure pairs less than ``within`` seconds apart, on a stream.
+def final_bursts(events: DataFrame, seq: str, since: int, until: int) -> DataFrame:
+    """Groups whose deadline lies from ``since`` to before ``until``."""
+    groups = burst_groups(events, "user_id", "event_time", "is_fail", BURST_GAP)
+    groups = groups.where(F.col("opened") >= bigint(since - BURST_GAP))
+    if until <= MOST:  # otherwise the feed has ended
+        groups = groups.where(F.col("opened") < bigint(until - BURST_GAP))
+    return groups.drop("opened")
 
-    Returns ``key, first_<seq>, <seq>, first_time, last_time``.
-    """
-    columns = [key, f"first_{seq}", seq, "first_time", "last_time"]
-    out_schema = f"{key} long, first_{seq} long, {seq} long, first_time long, last_time long"
-    state_schema = f"{_BUFFER}, prev_t bigint, prev_seq bigint, prev_fail boolean"
-
-    def fn(k, batches, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        old = state.get if state.exists else None
-        t, s, f = _merge(old, batches, seq)
-        (rt, rs, rf), kept = _split(t, s, f, wm)
-        prev = (old[3], old[4], old[5]) if old is not None else (None, None, None)
-        rows = []
-        for ti, si, fi in zip(rt.tolist(), rs.tolist(), rf.tolist()):
-            pt, ps, pf = prev
-            if fi and pf and ti - pt < within:
-                rows.append((k[0], ps, si, pt, ti))
-            prev = (ti, si, fi)
-        due = []
-        if prev[0] is not None and (prev[0] + within) * 1000 > wm:
-            due.append((prev[0] + within) * 1000)
-        else:
-            prev = (None, None, None)
-        _keep(state, kept, prev, due, wm)
-        yield from _frame(rows, columns)
-
-    return _run(_prepared(events, key, time_col, seq, delay), key, fn, out_schema, state_schema)
-
-
-def stream_anchored(
-    events: DataFrame, key: str = "user_id", time_col: str = "event_time", seq: str = "event_id",
-    gap: int = 2, delay: str = "1 millisecond",
-) -> DataFrame:
-    """Failures paired with their episode's anchor, on a stream.
-
-    Returns ``key, <seq>, first_time, last_time``.
-    """
-    columns = [key, seq, "first_time", "last_time"]
-    out_schema = f"{key} long, {seq} long, first_time long, last_time long"
-    state_schema = f"{_BUFFER}, anchor bigint"
-
-    def fn(k, batches, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        old = state.get if state.exists else None
-        t, s, f = _merge(old, batches, seq)
-        (rt, rs, rf), kept = _split(t, s, f, wm)
-        anchor = old[3] if old is not None else None
-        rows = []
-        for ti, si, fi in zip(rt.tolist(), rs.tolist(), rf.tolist()):
-            if not fi:
-                anchor = None
-            elif anchor is None or ti > anchor + gap:
-                anchor = ti
-            else:
-                rows.append((k[0], si, anchor, ti))
-        due = []
-        # Once the watermark is past anchor + gap, any later failure opens a new episode.
-        if anchor is not None and (anchor + gap) * 1000 >= wm:
-            due.append((anchor + gap) * 1000)
-        else:
-            anchor = None
-        _keep(state, kept, (anchor,), due, wm)
-        yield from _frame(rows, columns)
-
-    return _run(_prepared(events, key, time_col, seq, delay), key, fn, out_schema, state_schema)
-
-
-def stream_bursts(
-    events: DataFrame, key: str = "user_id", time_col: str = "event_time", seq: str = "event_id",
-    gap: int = 2, min_count: int = 2, delay: str = "1 millisecond",
-) -> DataFrame:
-    """Failure groups by flush deadline, each emitted once its deadline has passed.
-
-    Returns ``key, first_time, last_time, fail_count``.
+
+def final_anchored(events: DataFrame, seq: str, since: int, until: int) -> DataFrame:
+    return anchored_pairs(events, "user_id", "event_time", seq, "is_fail", ANCHOR_GAP)
+
+
+def final_consecutive(events: DataFrame, seq: str, since: int, until: int) -> DataFrame:
+    pairs = consecutive_pairs(events, "user_id", "event_time", seq, "is_fail", CONSECUTIVE_WITHIN)
+    return pairs.where(F.col("last_time") >= bigint(since))
+
+
+def last_seconds(reach: int) -> Callable[[DataFrame, DataFrame, str, int], DataFrame]:
+    """Keep the events of the ``reach`` seconds before final history ends."""
+    return lambda events, alerts, seq, until: events.where(F.col("event_time") >= bigint(until - reach))
+
+
+def live_anchors(events: DataFrame, alerts: DataFrame, seq: str, until: int) -> DataFrame:
+    """Each account's anchor as a failure of its own, where a new failure can still pair with it."""
+    near = F.col("event_time") >= bigint(until - ANCHOR_GAP)
+    latest = events.where(near).groupBy("user_id").agg(
+        F.max(F.struct("event_time", seq, "is_fail")).alias("_last")).select("user_id", "_last.*").where("is_fail")
+    anchors = latest.join(alerts.select("user_id", seq, "first_time"), ["user_id", seq], "left")
+    anchors = anchors.withColumn("event_time", F.coalesce("first_time", "event_time")).where(near)
+    return anchors.select("user_id", "event_time", seq, "is_fail")
+
+
+@dataclass(frozen=True)
+class Rule:
+    """How final events are judged, what later ones need of them, and how alerts read."""
+
+    alerts: Callable[[DataFrame, str, int, int], DataFrame]
+    memory: Callable[[DataFrame, DataFrame, str, int], DataFrame]
+    disorder: int
+    message: str
+
+
+RULES = {
+    # A burst's first members lie up to two gaps before the end of final history.
+    "burst": Rule(final_bursts, last_seconds(2 * BURST_GAP), 0, BURST_MESSAGE),
+    "anchored": Rule(final_anchored, live_anchors, 0, ANCHORED_MESSAGE),
+    "consecutive": Rule(final_consecutive, last_seconds(CONSECUTIVE_WITHIN), 1, CONSECUTIVE_MESSAGE),
+}
+
+
+def _write_alerts(alerts: DataFrame, message: str, out_dir: str, table: str, batch_id: int) -> DataFrame:
+    """Store a batch's alerts and their text lines; returns the stored alerts."""
+    rows = alerts.withColumn("line", alert_line(F.col("first_time"), F.col("last_time"), message))
+    path = f"{out_dir}/{table}/batch={batch_id}"
+    overwrite_table(rows, path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored.select("line").write.mode("overwrite").text(f"{out_dir}/{table}_text/batch={batch_id}")
+    return stored
+
+
+def start_detector(
+    events: DataFrame, rule_name: str, out_dir: str, seq: str = "event_id", table: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Judge the stream ``events`` by one of ``RULES``; alerts go to ``out_dir/<table>``.
+
+    Events carry ``user_id``, ``event_time`` (epoch seconds), ``event_type`` and
+    ``seq``, which orders events of the same second. Rows without account or time
+    are left out.
     """
-    columns = [key, "first_time", "last_time", "fail_count"]
-    out_schema = f"{key} long, first_time long, last_time long, fail_count long"
-    state_schema = (
-        f"{_BUFFER}, recent array<bigint>, deadline bigint, first bigint, last bigint, n bigint"
+    rule, table = RULES[rule_name], table or rule_name
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        state = BatchState(batch.sparkSession, f"{out_dir}/_state/{table}", batch_id)
+        mark = state.largest_time()
+        since = LEAST if mark is None else mark - rule.disorder
+        timed = batch.where("user_id is not null and event_time is not null").select(
+            "user_id", "event_time", seq, is_failure(F.col("event_type")).alias("is_fail"))
+        arrived = state.keep("arrived", timed)
+        is_late = F.col("event_time") < bigint(since)
+        overwrite_table(arrived.where(is_late), f"{out_dir}/{table}_late/batch={batch_id}")
+        # A time that no timestamp can hold is no sign of how far the feed has come.
+        latest = arrived.where(has_instant(F.col("event_time"))).agg(F.max("event_time")).first()[0]
+        top = max((t for t in (mark, latest) if t is not None), default=None)
+        waiting = state.earlier("waiting", arrived).unionByName(arrived.where(~is_late))
+        until = LEAST if top is None else top - rule.disorder
+        is_final = F.col("event_time") < bigint(until)
+        final = waiting.where(is_final)
+        alerts = _write_alerts(rule.alerts(final, seq, since, until), rule.message, out_dir, table, batch_id)
+        state.keep("waiting", rule.memory(final, alerts, seq, until).unionByName(waiting.where(~is_final)))
+        state.keep_largest_time(top)
+
+    return (
+        events.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/{table}")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
 
-    def fn(k, batches, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        old = state.get if state.exists else None
-        t, s, f = _merge(old, batches, seq)
-        (rt, _, rf), kept = _split(t, s, f, wm)
-        if old is not None:
-            recent = list(old[3] or [])
-            group = (old[4], old[5], old[6], old[7]) if old[4] is not None else None
-        else:
-            recent, group = [], None
-        rows = []
-
-        def close(g):
-            if g is not None and g[3] >= min_count:
-                rows.append((k[0], g[1], g[2], g[3]))
-
-        for ti, fi in zip(rt.tolist(), rf.tolist()):
-            recent = [r for r in recent if r >= ti - gap]
-            recent.append(ti)
-            if not fi:
-                continue
-            deadline = recent[0] + gap
-            if group is not None and group[0] == deadline:
-                group = (deadline, group[1], ti, group[3] + 1)
-            else:
-                close(group)
-                group = (deadline, ti, ti, 1)
-        if group is not None and wm >= group[0] * 1000:
-            close(group)
-            group = None
-        due = []
-        if group is not None:
-            due.append(group[0] * 1000 - 1)
-        # Recent times matter while a later event can still fall within gap of them.
-        if recent and (recent[-1] + gap) * 1000 >= wm:
-            due.append((recent[-1] + gap) * 1000)
-        else:
-            recent = []
-        extra = (recent, *(group if group is not None else (None, None, None, None)))
-        _keep(state, kept, extra, due, wm)
-        yield from _frame(rows, columns)
-
-    return _run(_prepared(events, key, time_col, seq, delay), key, fn, out_schema, state_schema)
+
+def finish_detector(
+    spark: SparkSession, rule_name: str, out_dir: str, seq: str = "event_id", table: str | None = None
+) -> None:
+    """Judge the events that still wait. Call it once the feed has ended and its query has stopped."""
+    rule, table = RULES[rule_name], table or rule_name
+    folder = f"{out_dir}/_state/{table}"
+    last = spark.read.parquet(f"{folder}/marks").agg(F.max_by("max_t", "batch"), F.max("batch")).first()
+    like = spark.createDataFrame([], f"user_id long, event_time long, {seq} long, is_fail boolean")
+    waiting = BatchState(spark, folder, last[1] + 1).earlier("waiting", like)
+    since = LEAST if last[0] is None else last[0] - rule.disorder
+    alerts = rule.alerts(waiting, seq, since, MOST + 1)
+    _write_alerts(alerts, rule.message, out_dir, table, -1)

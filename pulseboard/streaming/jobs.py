@@ -1,6 +1,6 @@
 """Streaming jobs: raw lines or typed events in, append-only result tables out.
 
-Every sink is a parquet file sink with its own checkpoint, so each output
+Most sinks are parquet file sinks with their own checkpoint, so each output
 row is committed exactly once: after a stop, a restart on the same
 checkpoint resumes at the first uncommitted micro-batch, and readers of the
 folder see only committed files. ``trigger`` is passed to
@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.functions.parsing import has_instant
-from pulseboard.functions.text import (
-    ANCHORED_MESSAGE,
-    BURST_MESSAGE,
-    CONSECUTIVE_MESSAGE,
-    alert_line,
-)
 from pulseboard.sources.formats import (
     ACCESS_TYPED,
     BEHAVIOR_TYPED,
@@ -32,7 +26,7 @@ from pulseboard.sources.formats import (
     rejected_lines,
     typed,
 )
-from pulseboard.streaming.detectors import stream_anchored, stream_bursts, stream_consecutive
+from pulseboard.streaming.detectors import RULES, start_detector
 from pulseboard.streaming.rankings import TOPIC_POSITION
 from pulseboard.streaming.windows import stream_window_counts
 
@@ -163,27 +157,27 @@ def start_url_window_counts(lines: DataFrame, out_dir: str, trigger: dict | None
 # ---------------------------------------------------------------- logins
 
 
-def _with_line(alerts: DataFrame, message: str) -> DataFrame:
-    return alerts.withColumn(
-        "line", alert_line(F.col("first_time"), F.col("last_time"), message)
-    )
-
-
 def start_login_detector(events: DataFrame, rule: str, out_dir: str,
                          trigger: dict | None = None):
     """One detector (burst, anchored or consecutive) over typed login events."""
-    alerts = {
-        "burst": lambda: _with_line(stream_bursts(events), BURST_MESSAGE),
-        "anchored": lambda: _with_line(stream_anchored(events), ANCHORED_MESSAGE),
-        "consecutive": lambda: _with_line(stream_consecutive(events), CONSECUTIVE_MESSAGE),
-    }[rule]()
-    return [sink(alerts, f"{out_dir}/{rule}", f"{out_dir}/_checkpoints/{rule}", trigger)]
+    return [start_detector(events, rule, out_dir, trigger=trigger)]
 
 
-def start_login_alert_lines(events: DataFrame, out_dir: str, trigger: dict | None = None):
-    """All three detectors; their alert lines land side by side under ``out_dir``."""
-    return [q for rule in ("burst", "anchored", "consecutive")
-            for q in start_login_detector(events, rule, out_dir, trigger)]
+def start_login_alert_lines(events: DataFrame, out_dir: str, seq: str = "event_id",
+                            trigger: dict | None = None):
+    """All three detectors; their alerts and text lines land side by side under ``out_dir``."""
+    return [start_detector(events, rule, out_dir, seq, trigger=trigger) for rule in RULES]
+
+
+def start_login_watch(lines: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Raw login feed: quarantine, and all three detectors with their alerts as text files."""
+    parsed = parse_login(lines)
+    events = typed(parsed, LOGIN_TYPED)
+    return [
+        sink(rejected_lines(parsed, ["line_no", "received_at"]), f"{out_dir}/rejects",
+             f"{out_dir}/_checkpoints/rejects", trigger),
+        *start_login_alert_lines(events, out_dir, "line_no", trigger),
+    ]
 
 
 def audit_rows(parsed: DataFrame) -> DataFrame:
@@ -202,12 +196,9 @@ def start_login_consecutive_job(lines: DataFrame, out_dir: str, trigger: dict |
     """Raw login feed: quarantine, labelled input audit, consecutive-failure alert lines."""
     parsed = parse_login(lines)
     events = typed(parsed, LOGIN_TYPED)
-    alerts = _with_line(
-        stream_consecutive(events, seq="line_no", delay="1001 milliseconds"), CONSECUTIVE_MESSAGE
-    )
     return [
         sink(rejected_lines(parsed, ["line_no", "received_at"]), f"{out_dir}/rejects",
              f"{out_dir}/_checkpoints/rejects", trigger),
         sink(audit_rows(parsed), f"{out_dir}/audit", f"{out_dir}/_checkpoints/audit", trigger),
-        sink(alerts, f"{out_dir}/alerts", f"{out_dir}/_checkpoints/alerts", trigger),
+        start_detector(events, "consecutive", out_dir, "line_no", "alerts", trigger),
     ]
