@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseboard.functions.parsing import has_instant
 from pulseboard.sources.formats import (
     ACCESS_TYPED,
     BEHAVIOR_TYPED,
     LOGIN_TYPED,
-    is_page_view,
     parse_access_log,
     parse_behavior,
     parse_login,
@@ -28,13 +26,9 @@ from pulseboard.sources.formats import (
 )
 from pulseboard.streaming.detectors import RULES, start_detector
 from pulseboard.streaming.rankings import TOPIC_POSITION
-from pulseboard.streaming.windows import stream_window_counts
 
 AVAILABLE_NOW = {"availableNow": True}
 
-ITEM_WINDOW = (3600, 300)
-URL_WINDOW = (600, 5)
-
 
 def sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
          name: str | None = None) -> StreamingQuery:
@@ -104,56 +98,6 @@ def capture_lines(lines: DataFrame, out_dir: str, position: list[str] | None = N
                  f"{out_dir}/_checkpoints/lines", trigger)]
 
 
-# ---------------------------------------------------------------- window counts
-
-
-def page_view_events(behavior: DataFrame, seconds: str = "ts") -> DataFrame:
-    """Page views with an event-time column and a zero-delay watermark.
-
-    The filter comes first, so only page views move the watermark.
-    """
-    views = behavior.where(is_page_view(F.col("behavior")) & has_instant(F.col(seconds)))
-    return views.select(
-        "item_id", F.timestamp_seconds(F.col(seconds)).alias("event_ts")
-    ).withWatermark("event_ts", "0 seconds")
-
-
-def request_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(requests with a zero-delay watermark, rejected lines) of an access-log line stream."""
-    parsed = parse_access_log(lines)
-    reqs = typed(parsed, ACCESS_TYPED).select(
-        "url", F.col("event_time").alias("event_ts")
-    ).withWatermark("event_ts", "0 seconds")
-    return reqs, rejected_lines(parsed, ["log_file", "line_no"])
-
-
-def item_counts_stream(views: DataFrame) -> DataFrame:
-    counts = stream_window_counts(views, "item_id", "event_ts", *ITEM_WINDOW, "view_count")
-    return counts
-
-
-def url_counts_stream(reqs: DataFrame) -> DataFrame:
-    return stream_window_counts(reqs, "url", "event_ts", *URL_WINDOW, "request_count")
-
-
-def count_rows(counts: DataFrame, key: str, count_name: str) -> DataFrame:
-    return counts.select(F.col("window.end").alias("window_end"), key, count_name)
-
-
-def start_item_window_counts(behavior: DataFrame, out_dir: str, trigger: dict | None = None):
-    counts = count_rows(item_counts_stream(page_view_events(behavior)), "item_id", "view_count")
-    return [sink(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", trigger)]
-
-
-def start_url_window_counts(lines: DataFrame, out_dir: str, trigger: dict | None = None):
-    reqs, rejects = request_events(lines)
-    counts = count_rows(url_counts_stream(reqs), "url", "request_count")
-    return [
-        sink(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", trigger),
-        sink(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", trigger),
-    ]
-
-
 # ---------------------------------------------------------------- logins
 
 

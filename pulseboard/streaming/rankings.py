@@ -1,26 +1,25 @@
-"""Rankings of sliding windows on a stream, with tables of what they leave out.
+"""Counts and rankings of sliding windows on a stream, with tables of what they leave out.
 
 A window closes once an event at or past its end has arrived in an earlier
 micro-batch. Each micro-batch is judged once, by the largest event time of the
-batches before it: its events are landed with the number of windows they
-missed, those that missed any are also written to the table of late events, and
-the windows that this batch closes are ranked from the landed events. So every
-event is counted in each of its windows or listed as having missed it, never
-both.
+batches before it: its events are counted per key and pane (one slide of a window)
+and added to the panes of the windows still open, events that missed any window are
+also written to the table of late events, and the windows that this batch closes are
+made up from the panes. So every event is counted in each of its windows or listed as
+having missed it, never both.
 
-Nothing is kept in memory between batches, however many keys a window has. All
-writes replace the partition of their batch and the new largest time is written
-last, so a batch that runs again after a stop repeats its own rows and adds no
-copies.
+Between batches only the panes of open windows are kept, as a table, however many keys
+a window has. All writes replace the folder of their batch, so a batch that runs again
+after a stop repeats its own rows and adds no copies.
 
 Tables under the output folder, each with a ``batch`` column:
 
+* ``counts``: keys and counts of each closed window, or instead of it
 * ``rankings`` and ``reports``: the best keys and the report text of each closed
   window; ``report_text`` holds the same reports as plain text files;
 * ``late``: events that missed windows, with how many;
 * ``rejects``: lines the parse did not accept, unchanged;
-* ``untimed``: events at times that no timestamp can hold;
-* ``events`` and ``marks``: landed events and largest times, for the next batches.
+* ``untimed``: events at times that no timestamp can hold.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from pulseboard.functions.parsing import has_instant
 from pulseboard.functions.text import ITEM_REPORT_CLOSE, URL_REPORT_CLOSE, item_report, url_report, write_reports
@@ -39,6 +37,7 @@ from pulseboard.operators.sliding import floor_div, sliding_window_counts, top_n
 from pulseboard.sources.formats import is_page_view, parse_access_log, parse_behavior, rejected_lines
 from pulseboard.sources.streams import topic_stream
 from pulseboard.sources.tables import overwrite_table
+from pulseboard.streaming.state import BatchState
 
 FILE_POSITION = ["file_name", "line_no"]
 LOG_POSITION = ["log_file", "line_no"]
@@ -67,17 +66,6 @@ HOT_ITEMS = Ranking("item_id", "view_count", 3600, 300, item_report, ITEM_REPORT
 HOT_URLS = Ranking("url", "request_count", 600, 5, url_report, URL_REPORT_CLOSE)
 
 
-def largest_time_before(spark: SparkSession, marks: str, batch_id: int) -> int | None:
-    """Largest event time of all batches before ``batch_id``, null if there is none."""
-    try:
-        earlier = spark.read.parquet(marks).where(F.col("batch") < batch_id)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return earlier.agg(F.max("max_t")).first()[0]
-
-
 def with_missed_windows(events: DataFrame, ranking: Ranking, mark: int | None) -> DataFrame:
     """Add how many of an event's windows (epoch-second ``t``) ended at or before ``mark``."""
     if mark is None:
@@ -87,82 +75,116 @@ def with_missed_windows(events: DataFrame, ranking: Ranking, mark: int | None) -
     return events.withColumn("missed_windows", missed.cast("int"))
 
 
-def closed_rankings(landed: DataFrame, ranking: Ranking, after: int | None, until: int) -> DataFrame:
-    """The best keys of the windows that end after ``after`` and up to ``until``."""
-    end = F.col("window_end_s")
-    closed = end <= until
-    if after is not None:
-        landed = landed.where(F.col("t") >= after - ranking.size)
-        closed = closed & (end > after)
+def merged_panes(arrived: DataFrame, earlier: DataFrame, ranking: Ranking) -> DataFrame:
+    """Events per key and pane: the new ones and those of panes that were open before."""
+    counted = arrived.where(F.col("missed_windows") < ranking.windows).select(
+        ranking.key, (floor_div("t", ranking.slide) * ranking.slide).alias("pane_start"), F.lit(1).cast("long").alias("n"))
+    return counted.unionByName(earlier).groupBy(ranking.key, "pane_start").agg(F.sum("n").alias("n"))
+
+
+def closed_windows(panes: DataFrame, ranking: Ranking, after: int | None, until: int) -> DataFrame:
+    """Counts of the windows that end after ``after`` and up to ``until``: ``window_end_s``, key and count."""
     counts = sliding_window_counts(
-        landed, ranking.key, "t", ranking.size, ranking.slide, ranking.count_name, missed="missed_windows")
-    ranked = top_n_per_window(counts.where(closed), ranking.key, ranking.count_name, ranking.n)
-    return with_window_end(ranked).select("window_end", "rank", ranking.key, ranking.count_name)
+        panes, ranking.key, "pane_start", ranking.size, ranking.slide, ranking.count_name, weight="n")
+    end = F.col("window_end_s")
+    return counts.where(end <= until if after is None else (end > after) & (end <= until))
 
 
-def start_rankings(
+def start_windows(
     records: DataFrame,
     ranking: Ranking,
     parse: Callable[[DataFrame], DataFrame],
     position: list[str],
     out_dir: str,
+    publish: Callable[[DataFrame, Callable[[DataFrame, str], DataFrame], int], None],
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
-    """Rank the stream ``records`` into tables under ``out_dir``.
+    """Count the stream ``records`` per window; ``publish`` gets the counts that each micro-batch closes.
 
-    ``parse`` adds ``accepted``, the ranked key and epoch seconds ``t`` (null for
-    accepted rows that are not ranked) to a micro-batch; ``position`` names the
+    ``parse`` adds ``accepted``, the counted key and epoch seconds ``t`` (null for
+    accepted rows that are not counted) to a micro-batch; ``position`` names the
     columns that place a record in its source.
     """
 
-    def write(rows: DataFrame, batch_id: int, table: str) -> DataFrame:
-        """Replace this batch's rows of a table; the table so far, which may hold no file yet."""
-        rows = rows.withColumn("batch", F.lit(batch_id))
-        overwrite_table(rows, f"{out_dir}/{table}", ["batch"])
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/{table}")
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        mark = largest_time_before(spark, f"{out_dir}/marks", batch_id)
+        def write(rows: DataFrame, table: str) -> DataFrame:
+            """Replace this batch's rows of a table; returns them as stored."""
+            path = f"{out_dir}/{table}/batch={batch_id}"
+            overwrite_table(rows, path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        state = BatchState(batch.sparkSession, f"{out_dir}/_state", batch_id)
+        mark = state.largest_time()
         parsed = parse(batch)
         if "line" in batch.columns:
-            write(rejected_lines(parsed, position), batch_id, "rejects")
+            write(rejected_lines(parsed, position), "rejects")
         events = parsed.where(F.col("accepted") & F.col("t").isNotNull()).select(*position, ranking.key, "t")
-        write(events.where(~has_instant(F.col("t"))), batch_id, "untimed")
-        timed = with_missed_windows(events.where(has_instant(F.col("t"))), ranking, mark)
-        landed = write(timed, batch_id, "events").where(F.col("batch") <= batch_id)
-        arrived = landed.where(F.col("batch") == batch_id)
+        write(events.where(~has_instant(F.col("t"))), "untimed")
+        arrived = state.keep("arrived", with_missed_windows(events.where(has_instant(F.col("t"))), ranking, mark))
         write(arrived.where(F.col("missed_windows") > 0).select(
             *position, F.timestamp_seconds("t").alias("event_time"),
-            F.timestamp_seconds(F.lit(mark).cast("long")).alias("watermark"), "missed_windows"), batch_id, "late")
-        top = arrived.agg(F.max("t")).first()[0]
-        if top is None or (mark is not None and top <= mark):
-            return
-        ranked = write(closed_rankings(landed, ranking, mark, top), batch_id, "rankings")
-        reports = write(ranking.report(ranked.where(F.col("batch") == batch_id)), batch_id, "reports")
-        write_reports(reports.where(F.col("batch") == batch_id).orderBy("window_end"),
-                      f"{out_dir}/report_text/batch={batch_id}", ranking.report_close)
-        write(spark.createDataFrame([(top,)], "max_t long"), batch_id, "marks")
+            F.timestamp_seconds(F.lit(mark).cast("long")).alias("watermark"), "missed_windows"), "late")
+        latest = arrived.agg(F.max("t")).first()[0]
+        top = max((t for t in (mark, latest) if t is not None), default=None)
+        like = arrived.select(ranking.key, F.col("t").alias("pane_start"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("open"))
+        earlier = state.earlier("panes", like).where("open").drop("open")
+        # A pane is open until the last window that it is part of has closed.
+        is_open = F.col("pane_start") > F.lit((top or 0) - ranking.size)
+        panes = state.keep("panes", merged_panes(arrived, earlier, ranking).withColumn("open", is_open), ["open"])
+        state.keep_largest_time(top)
+        if top is not None and (mark is None or top > mark):
+            publish(closed_windows(panes, ranking, mark, top), write, batch_id)
 
     return [
         records.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/rankings")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/windows")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     ]
 
 
+def start_counts(
+    records: DataFrame, ranking: Ranking, parse: Callable[[DataFrame], DataFrame], position: list[str],
+    out_dir: str, trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Write the counts of all keys in each closed window."""
+    def publish(counts: DataFrame, write: Callable, batch_id: int) -> None:
+        write(with_window_end(counts).select("window_end", ranking.key, ranking.count_name), "counts")
+
+    return start_windows(records, ranking, parse, position, out_dir, publish, trigger)
+
+
+def start_rankings(
+    records: DataFrame, ranking: Ranking, parse: Callable[[DataFrame], DataFrame], position: list[str],
+    out_dir: str, trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Write the best keys of each closed window, and their report."""
+    def publish(counts: DataFrame, write: Callable, batch_id: int) -> None:
+        ranked = with_window_end(top_n_per_window(counts, ranking.key, ranking.count_name, ranking.n))
+        ranked = write(ranked.select("window_end", "rank", ranking.key, ranking.count_name), "rankings")
+        reports = write(ranking.report(ranked), "reports")
+        write_reports(reports.orderBy("window_end"), f"{out_dir}/report_text/batch={batch_id}", ranking.report_close)
+
+    return start_windows(records, ranking, parse, position, out_dir, publish, trigger)
+
+
 def _view_times(behavior: DataFrame) -> DataFrame:
     """Only page views have a time to rank by."""
     return behavior.withColumn("t", F.when(is_page_view(F.col("behavior")), F.col("ts")))
 
 
+def _typed_views(behavior: DataFrame) -> DataFrame:
+    return _view_times(behavior).withColumn("accepted", F.lit(True))
+
+
 def start_item_rankings(behavior: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Rank the items of typed behaviour events."""
-    def parse(batch: DataFrame) -> DataFrame:
-        return _view_times(batch).withColumn("accepted", F.lit(True))
+    return start_rankings(behavior, HOT_ITEMS, _typed_views, [], out_dir, trigger)
+
 
-    return start_rankings(behavior, HOT_ITEMS, parse, [], out_dir, trigger)
+def start_item_window_counts(behavior: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Count the views of each item in typed behaviour events."""
+    return start_counts(behavior, HOT_ITEMS, _typed_views, [], out_dir, trigger)
 
 
 def start_hot_items_job(
@@ -184,9 +206,15 @@ def start_hot_items_topic_job(
     return start_hot_items_job(lines, out_dir, TOPIC_POSITION, trigger)
 
 
+def _requests(lines: DataFrame) -> DataFrame:
+    return parse_access_log(lines).withColumn("t", F.unix_seconds("event_time"))
+
+
 def start_url_rankings(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Rank the URLs of raw access log lines."""
-    def parse(batch: DataFrame) -> DataFrame:
-        return parse_access_log(batch).withColumn("t", F.unix_seconds("event_time"))
+    return start_rankings(lines, HOT_URLS, _requests, LOG_POSITION, out_dir, trigger)
+
 
-    return start_rankings(lines, HOT_URLS, parse, LOG_POSITION, out_dir, trigger)
+def start_url_window_counts(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Count the requests of each URL in raw access log lines."""
+    return start_counts(lines, HOT_URLS, _requests, LOG_POSITION, out_dir, trigger)

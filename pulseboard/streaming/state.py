@@ -34,10 +34,10 @@ class BatchState:
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
         return rows.where((F.col("half") == batch_id % 2) & (F.col("batch") == batch_id)).drop("half", "batch")
 
-    def keep(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store rows for the next micro-batch; returns them as stored."""
+    def keep(self, table: str, rows: DataFrame, split: list[str] | None = None) -> DataFrame:
+        """Store rows for the next micro-batch, in a folder for each value of ``split``; returns them as stored."""
         marked = rows.withColumns({"batch": F.lit(self.batch_id).cast("long"), "half": F.lit(self.batch_id % 2)})
-        overwrite_table(marked, f"{self.folder}/{table}", ["half"])
+        overwrite_table(marked, f"{self.folder}/{table}", ["half", *(split or [])])
         return self._half(table, marked.schema, self.batch_id)
 
     def earlier(self, table: str, like: DataFrame) -> DataFrame:

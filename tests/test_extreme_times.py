@@ -1,12 +1,10 @@
 """Lines at times that no timestamp can hold must not stop the item jobs."""
 
-import os
-
 from pulseboard.plans import hot_items, ingest
 from pulseboard.plans.merges import merge_rankings, read_rankings
 from pulseboard.sources.streams import BEHAVIOR_LINES_SCHEMA
 from pulseboard.sources.topics import unkeyed_records
-from pulseboard.streaming import jobs
+from pulseboard.streaming import jobs, rankings
 
 # Made-up lines: one ordinary time, one in microseconds, the smallest bigint.
 LINES = [
@@ -32,9 +30,8 @@ def test_stream_ranks_the_rest(spark, scratch_dir):
     )
     views.write.parquet(f"{scratch_dir}/source")
     source = spark.readStream.schema(views.schema).parquet(f"{scratch_dir}/source")
-    jobs.await_all(jobs.start_item_window_counts(source, f"{scratch_dir}/out"))
-    found = [os.path.join(d, f) for d, _, names in os.walk(f"{scratch_dir}/out") for f in names if f.endswith(".parquet") and "_checkpoint" not in d]
-    rows = spark.read.parquet(*found).collect()
+    jobs.await_all(rankings.start_item_window_counts(source, f"{scratch_dir}/out"))
+    rows = spark.read.parquet(f"{scratch_dir}/out/counts").collect()
     assert {r.item_id for r in rows} == {10} and len(rows) == 12
 
 

@@ -41,6 +41,12 @@ def test_views_are_counted_or_late(spark, scratch_dir):
         stream = spark.readStream.schema(BEHAVIOR_LINES_SCHEMA).parquet(source)
         for query in start_hot_items_job(stream, out):
             query.awaitTermination()
+        # Panes of closed windows are not read again, and gone with the next batch but one.
+        panes = spark.read.parquet(f"{out}/_state/panes")
+        if views:
+            mark = max(t for rows in ARRIVALS[: a + 1] for _, t in rows)
+            assert all(r.pane_start > mark - 3600 for r in panes.where(f"open = 'true' and batch = {panes.agg({'batch': 'max'}).first()[0]}").collect())
+    assert panes.where("open = 'true'").count() < 12 and panes.where("pane_start < 0").count() == 0
     top, late = expected()
     ranked = spark.read.parquet(f"{out}/rankings").selectExpr("unix_seconds(window_end)", "rank", "item_id", "view_count")
     assert sorted(map(tuple, ranked.collect())) == top
