@@ -1,61 +1,63 @@
 """Interleave sources to target weights by Pfair scheduling.
 
 Each source is cut into blocks of equally many documents. A source of weight w
-gets its k-th block (from 0) released at slot floor(k / w) and due by slot
-ceil((k + 1) / w); in every slot the released block with the earliest deadline
-runs. While all sources last, each one's share of the slots so far differs
-from its weight by less than one block.
-
-Weights are rounded to whole slots of a fixed period, so one period's schedule
-serves all others and block k of any source finds its slot by arithmetic: the
-schedule has ``period`` rows however many documents there are. Once a source
-is used up its slots stay empty and the others keep their proportions. Every
-document is placed exactly once.
+(its share of all weights) gets its k-th block, from 0, released at slot
+floor(k / w) and due by slot ceil((k + 1) / w); in every slot the released block
+with the earliest deadline runs. While all sources last, each one's share of the
+slots so far differs from its weight by less than one block, however long the
+schedule: releases and deadlines follow from the exact weights. Once a source is
+used up its slots stay empty and the others keep their proportions. Every document
+is placed exactly once.
+
+The schedule has one row for each block. Blocks hold ``block_docs`` documents, or
+more where a corpus would have over ``blocks`` of them, so the schedule stays small
+enough to make in one place.
 """
 
 from __future__ import annotations
 
 import heapq
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MOST_SENT = 200_000
 
-def whole_slots(weights: list[float], period: int) -> list[int]:
-    """Slots of one period for each weight: at least one, ``period`` in all."""
-    total, spare = sum(weights), period - len(weights)
-    exact = [w / total * spare for w in weights]
-    slots = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in by_rest[: period - sum(slots)]:
-        slots[i] += 1
-    return slots
 
-
-def period_schedule(slots: list[int]) -> list[tuple[int, int, int]]:
-    """(source, block, slot) for one period, earliest deadline first."""
-    period = sum(slots)
-    waiting = [(0, s, 0) for s in range(len(slots))]  # release, source, block
+def schedule(weights: list[float], blocks: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source, block and slot of every block, in the order of the slots."""
+    exact = [Fraction(w) for w in weights]
+    scale = max(w.denominator for w in exact)  # floats have powers of two below the line
+    parts = [int(w * scale) for w in exact]
+    whole = sum(parts)
+    waiting = [(0, s, 0) for s, n in enumerate(blocks) if n]  # release, source, block
     ready: list[tuple[int, int, int]] = []  # deadline, source, block
-    placed = []
-    for slot in range(period):
+    placed = np.empty((3, sum(blocks)), np.int64)
+    slot = 0
+    for row in range(placed.shape[1]):
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // slots[s]), s, k))
+            heapq.heappush(ready, (-(-(k + 1) * whole // parts[s]), s, k))
         _, s, k = heapq.heappop(ready)
-        placed.append((s, k, slot))
-        if k + 1 < slots[s]:
-            heapq.heappush(waiting, ((k + 1) * period // slots[s], s, k + 1))
-    return placed
+        placed[:, row] = s, k, slot
+        if k + 1 < blocks[s]:
+            heapq.heappush(waiting, ((k + 1) * whole // parts[s], s, k + 1))
+        slot += 1
+    return tuple(placed)
 
 
-def lanes(docs: DataFrame, source: str, weights: dict[str, float] | None, power: float, most: int) -> list[tuple]:
-    """(source, documents, weight) of the ``most`` largest sources, then one lane for all others."""
-    counts = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n"))
-    large = counts.orderBy(F.desc("n"), F.asc_nulls_first("source")).limit(most).collect()
-    rest = docs.count() - sum(r.n for r in large) if len(large) == most else 0
-    found = [(r.source, r.n, float((weights or {}).get(r.source, r.n**power if weights is None else 0))) for r in large]
-    return found + ([(None, rest, float(rest**power if weights is None else 0))] if rest else [])
+def shares(counts: list[tuple], weights: dict[str, float] | None, power: float) -> list[float]:
+    """The weight of each (source, documents)."""
+    if weights is None:
+        return [n**power for _, n in counts]
+    given = [max(weights.get(source) or 0.0, 0.0) for source, _ in counts]
+    least = min((w for w in given if w), default=1.0)
+    return [w or least / given.count(0.0) for w in given]
 
 
 def interleave(
@@ -63,55 +65,50 @@ def interleave(
     weights: dict[str, float] | None = None,
     power: float = 0.5,
     block_docs: int = 32,
-    period: int = 4096,
+    blocks: int = 1 << 18,
     source: str = "source",
     rows_per_part: int = 2_000,
 ) -> DataFrame:
     """Give each document its ``slot`` and its ``place`` in the slot's block.
 
-    ``weights`` names the target share of each source; a source it leaves out
-    gets the smallest share, one slot a period. Without it a source weighs its
-    document count to the given power, which lifts small sources. The
-    ``period // 2`` largest sources have lanes of their own and all others
-    share one. Null is a source like any other. An empty input gives an empty
-    result. Columns called ``slot`` and ``place`` are replaced.
+    ``weights`` names the target share of each source; those it leaves out share
+    one more weight, as small as the smallest given. Without it a source weighs its
+    document count to the given power, which lifts small sources. Null is a source
+    like any other, and repeated rows are documents of their own. An empty input
+    gives an empty result. Columns called ``slot`` and ``place`` are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("slot", "place")
-    found = lanes(docs, source, weights, power, period // 2)
-    if not found:
+    name = F.col(source).cast("string")
+    counts = docs.groupBy(name.alias("source")).agg(F.count("*").alias("n"))
+    # One row for each source, as the schedule has at least one block of each.
+    counts = [(r.source, r.n) for r in counts.orderBy(F.desc("n"), F.asc_nulls_first("source")).toLocalIterator()]
+    if not counts:
         return docs.withColumns({"slot": F.lit(0).cast("long"), "place": F.lit(0)})
-    slots = whole_slots([w or 1e-9 for _, _, w in found], period)
-    schedule = spark.createDataFrame(period_schedule(slots), "_lane int, _turn int, _slot int")
-    named = spark.createDataFrame(
-        [(i, name, a, -(-n // rows_per_part), i >= period // 2) for i, ((name, n, _), a) in enumerate(zip(found, slots))],
-        "_lane int, _source string, _slots int, _parts int, _shared boolean",
-    )
+    block_docs = max(block_docs, -(-sum(n for _, n in counts) // blocks))
+    lanes, turns, slots = schedule(shares(counts, weights, power), [-(-n // block_docs) for _, n in counts])
+    placed = spark.createDataFrame(pa.table({"lane": lanes, "block": turns, "slot": slots}))
+    names, sizes = zip(*counts)
+    named = pa.table({"name": pa.array(names, pa.string()), "lane": np.arange(len(names)), "parts": [-(-n // rows_per_part) for n in sizes]})
 
     # A lane's documents are numbered part by part, so a source with a third of
     # all rows is numbered by many tasks.
     plain = [c for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
-    rows = docs.withColumn("_order", F.xxhash64(*plain))
-    own = named.where("not _shared").drop("_shared")
-    rows = rows.join(F.broadcast(own), F.col(source).cast("string").eqNullSafe(F.col("_source")), "left")
-    if found and len(found) > period // 2:
-        i, (_, n, _), a = len(found) - 1, found[-1], slots[-1]
-        for name, value in (("_lane", i), ("_slots", a), ("_parts", -(-n // rows_per_part))):
-            rows = rows.withColumn(name, F.coalesce(name, F.lit(value)))
-    rows = rows.withColumn("_part", F.pmod("_order", "_parts").cast("int"))
-    counts = rows.groupBy("_lane", "_part").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_lane").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_lane", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_lane", "_part").orderBy("_order")
-    rows = rows.withColumn("_row", F.row_number().over(within) - 1).join(starts, ["_lane", "_part"])
-    rows = rows.withColumn("_row", F.col("_row") + F.col("_start"))
-    rows = rows.withColumn("_block", F.floor(F.col("_row") / block_docs))
-    rows = rows.withColumn("_turn", (F.col("_block") % F.col("_slots")).cast("int"))
-    placed = rows.join(F.broadcast(schedule), ["_lane", "_turn"])
-    slot = F.floor(F.col("_block") / F.col("_slots")) * period + F.col("_slot")
-    return placed.select(
-        *docs.columns, slot.cast("long").alias("slot"), (F.col("_row") % block_docs).cast("int").alias("place")
-    )
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), name.alias("source"), F.xxhash64(*plain).alias("order"))
+    same = F.col("source").eqNullSafe(F.col("name"))
+    found = rows.join(F.broadcast(spark.createDataFrame(named[:MOST_SENT])), same, "left")
+    if len(names) > MOST_SENT:  # the other sources are small, so their rows can meet their names in a shuffle
+        rest = found.where("lane is null").select("doc", "source", "order").join(spark.createDataFrame(named[MOST_SENT:]), same)
+        found = found.where("lane is not null").unionByName(rest)
+    found = found.withColumn("part", F.pmod("order", "parts"))
+    before = Window.partitionBy("lane").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = found.groupBy("lane", "part").agg(F.count("*").alias("n"))
+    starts = starts.select("lane", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("lane", "part").orderBy("order")
+    found = found.withColumn("row", F.row_number().over(within) - 1).join(starts, ["lane", "part"])
+    number = F.col("row") + F.col("start")
+    found = found.select("doc", "lane", F.floor(number / block_docs).alias("block"), (number % block_docs).cast("int").alias("place"))
+    return found.join(placed, ["lane", "block"]).select("doc.*", "slot", "place")
 
 
 def in_order(placed: DataFrame) -> DataFrame:

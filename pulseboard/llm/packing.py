@@ -138,6 +138,8 @@ def pack_tokens(
         for batch in batches:
             for k, row in zip(batch.column(0), batch.column(1)):
                 values = ids_of(row)
+                if len(values) and values.max() > np.iinfo(id_type).max:
+                    raise ValueError(f"token id {values.max()} does not fit {id_type}")
                 piece = np.empty(len(values) + 1, id_type)
                 piece[:-1], piece[-1] = values, end_id
                 keys.append(k.as_py())

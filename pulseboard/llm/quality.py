@@ -15,7 +15,9 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseboard.llm.boosting import fit_trees
 from pulseboard.llm.labelled import labelled_sample
@@ -106,18 +108,16 @@ def judge(
     """
     x, y = text_features(labelled_sample(docs, labels, "quality", sample_docs))
     trees = fit_trees(x, y, list(FEATURES.values())) if len(y) else None
-    kind = dict(docs.dtypes)[key]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [statistics(t or "") for t in batch["text"]]
-            counts = np.array([f[0] for f in found], np.int64).reshape(-1, len(COUNTS))
-            out = pd.DataFrame(counts, columns=COUNTS)
-            out.insert(0, key, batch[key].array)
-            failed = (counts[:, 0] < least_words) | (100 * counts[:, 4] > most_repeated_percent * counts[:, 0])
-            x = np.array([f[1] for f in found], float).reshape(-1, len(FEATURES))
-            score = trees.probability(x) if trees else np.ones(len(x))
-            yield out.assign(base_failed=failed, score=score, kept=~failed & (score >= least_score))
-
-    columns = ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select(key, "text").mapInPandas(run, f"{key} {kind}, {columns}, base_failed boolean, score double, kept boolean")
+    verdict = [*(f"{c} long" for c in COUNTS), "base_failed boolean", "score double", "kept boolean"]
+
+    @F.arrow_udf(", ".join(verdict))
+    def run(texts: pa.Array) -> pa.Array:
+        found = [statistics(t.as_py() or "") for t in texts]
+        counts = np.array([f[0] for f in found], np.int64).reshape(-1, len(COUNTS))
+        failed = (counts[:, 0] < least_words) | (100 * counts[:, 4] > most_repeated_percent * counts[:, 0])
+        x = np.array([f[1] for f in found], float).reshape(-1, len(FEATURES))
+        score = trees.probability(x) if trees else np.ones(len(x))
+        columns = [*counts.T, failed, score, ~failed & (score >= least_score)]
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in verdict])
+
+    return docs.select(key, run("text").alias("_found")).select(key, "_found.*")

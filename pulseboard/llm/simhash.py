@@ -147,6 +147,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int, rows_per_block: int = 81
     return dealt.sortWithinPartitions("segment", "value", "lo", "hi").mapInPandas(search, "a long, b long")
 
 
+def classified(docs: DataFrame, shingle_words: int, max_bits: int, key: str, text: str) -> DataFrame:
+    """``key``, fingerprint ``f``, the smallest fingerprint ``root`` of its class and the smallest key in it."""
+    prints = stored(docs.select(key, fingerprint_column(F.col(text), shingle_words).alias("f")), "simhash")
+    classes = prints.groupBy("f").agg(F.min(key).alias("least"))
+    links = fingerprint_links(classes.select("f"), max_bits)
+    roots = components(links, "simhash-links").withColumnsRenamed({"node": "f"})
+    classes = classes.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f"))
+    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
+    return prints.join(classes.select("f", "root").join(least, "root"), "f")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -156,20 +167,29 @@ def near_duplicates(
     smallest key in reach over links. Rows with a null key take part too; they
     get the class of their fingerprint.
     """
-    prints = stored(docs.select(key, fingerprint_column(F.col(text), shingle_words).alias("f")), "simhash")
-    classes = prints.groupBy("f").agg(F.min(key).alias("least"))
-    links = fingerprint_links(classes.select("f"), max_bits)
-    roots = components(links, "simhash-links").withColumnsRenamed({"node": "f"})
-    classes = classes.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f"))
-    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = classes.select("f", "root").join(least, "root").select("f", "component_id")
-    return prints.join(named, "f").select(
+    return classified(docs, shingle_words, max_bits, key, text).select(
         key, F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
-def one_per_class(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, key: str = "doc_id") -> DataFrame:
-    """Keep each near-duplicate class's document with the smallest key, whole."""
-    found = near_duplicates(docs, shingle_words, max_bits, key)
-    kept = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept[key]), "left_semi")
+def one_per_class(
+    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Keep one document of each near-duplicate class, whole: the one with the smallest key.
+
+    Where rows share that key, or all of a class have none, one of them stays.
+    """
+    found = stored(classified(docs, shingle_words, max_bits, key, text), "simhash-classes")
+    chosen = found.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.min_by(F.struct(key, "f"), "f").alias("_")).select("_.*")
+    shared = found.groupBy(key).agg(F.count("*").alias("n")).where(F.col(key).isNull() | (F.col("n") > 1)).select(key)
+    same = lambda left, right: left[key].eqNullSafe(right[key])
+    kept = docs.join(chosen.join(shared, same(chosen, shared), "left_anti"), key, "left_semi")
+    if shared.isEmpty():
+        return kept
+    # A key of several rows does not name a document, so these are also told apart by fingerprint.
+    rows = docs.join(shared, same(docs, shared), "left_semi").select(
+        F.struct(*docs.columns).alias("doc"), F.col(key).alias("key"), fingerprint_column(F.col(text), shingle_words).alias("f"))
+    chosen = chosen.select(F.col(key).alias("k"), F.col("f").alias("g"))
+    rows = rows.join(chosen, F.col("key").eqNullSafe(F.col("k")) & (F.col("f") == F.col("g")), "left_semi")
+    return kept.unionByName(rows.dropDuplicates(["key", "f"]).select("doc.*"))

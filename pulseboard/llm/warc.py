@@ -135,7 +135,8 @@ def write_archives(
 ) -> DataFrame:
     """Archive ``pages`` (page_id, url, html) and return the paths of the archives.
 
-    Null html is an empty payload. A task starts a new archive after
+    Null html is an empty payload. Rows with a null or repeated page_id are archived
+    like others; of equal pages with one id, none refers to another. A task starts a new archive after
     ``archive_bytes`` compressed bytes. A task that runs twice leaves a second
     archive behind, which the returned table does not list.
     """
@@ -144,9 +145,9 @@ def write_archives(
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     long = F.octet_length("html") >= least_bytes
-    first = rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first"))
+    first = rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     rows = rows.join(first, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first"))
+        "refers_to", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,9 +167,7 @@ def write_archives(
 
         for batch in batches:
             for page_id, url, text, digest, refers_to in batch.itertuples(index=False):
-                again = pd.notna(refers_to)
-                page_id = int(page_id) if pd.notna(page_id) else ""
-                packed = record("revisit" if again else "response", page_id, url, int(refers_to) if again else None, text.encode(), digest, when)
+                packed = record("revisit" if refers_to else "response", page_id, url, refers_to, text.encode(), digest, when)
                 place = {"offset": data.tell(), "length": len(packed), "filename": DATA, "url": url}
                 index.append(f"{page_id} {when} {json.dumps(place)}\n")
                 data.write(packed)
@@ -178,7 +177,9 @@ def write_archives(
         if index:
             yield close()
 
-    written = rows.select("page_id", "url", "html", "digest", "refers_to").mapInPandas(run, "path string")
+    # Ids travel as text: pandas turns whole numbers beside nulls into floats.
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("page_id", "refers_to")]
+    written = rows.select(texts[0], "url", "html", "digest", texts[1]).mapInPandas(run, "path string")
     return stored(written, "archive-list")
 
 

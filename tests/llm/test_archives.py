@@ -48,3 +48,12 @@ def test_small_archives_hold_the_same_records(spark):
     assert archives.count() > 5
     records = warc.read_archives(archives).collect()
     assert {bytes(r.payload).decode() for r in records} == {f"page {i} " * 50 for i in range(40)}
+
+
+def test_large_ids_stay_exact(spark):
+    # Made-up pages with ids beyond what a float can hold, one without an id and one twice.
+    ids = [2**60 + 1, 2**60 + 2, None, 2**60 + 5, 2**60 + 5]
+    pages = spark.createDataFrame([(i, "http://a", "same page " * 20) for i in ids], "page_id long, url string, html string")
+    found = [(r.page_id, r.refers_to) for r in warc.archive_round_trip(pages.coalesce(1)).collect()]
+    first = 2**60 + 1
+    assert sorted(found, key=str) == sorted([(first, None), (None, first), *((i, first) for i in ids[1:] if i)], key=str)

@@ -107,3 +107,15 @@ def test_shared_lines_go_everywhere(spark):
     report = {r.doc_id: r.kept_sha256 for r in lines.line_report(docs).collect()}
     assert report[10] == hashlib.sha256(b"").hexdigest()
     assert lines.drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_class_stays_whatever_its_id(spark):
+    # Made-up texts: copies under one id, copies without id, one id for two different texts.
+    words = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[0]), (None, words[1]), (None, words[1]), (3, words[2]), (3, words[3]), (4, words[3])]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, f int")
+    kept = simhash.one_per_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", words[0]), ("None", words[1]), ("3", words[2]), ("3", words[3])])
+    unique = docs.where("doc_id in (2, 4)")
+    assert simhash.one_per_class(unique).count() == 2

@@ -131,21 +131,43 @@ def test_rare_words_count_in_a_large_corpus(spark):
 
 
 def test_schedule_stays_within_one_block_of_every_weight():
-    for weights in ([1], [5, 3, 1], [0.9, 0.05, 0.03, 0.02], [1] * 7):
-        slots = mixing.whole_slots(weights, 128)
-        assert sum(slots) == 128 and min(slots) >= 1
-        done = np.zeros(len(slots))
-        for t, (source, _, slot) in enumerate(mixing.period_schedule(slots)):
-            assert slot == t
-            done[source] += 1
-            assert (abs(done - np.array(slots) / 128 * (t + 1)) < 1).all()
-
-
-def test_every_document_is_placed_once(spark):
-    rows = [(i, "big" if i % 3 else f"s{i % 7}" if i % 2 else None, "x") for i in range(900)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, slot string")
-    for period in (64, 8):  # eight slots leave four lanes, so that sources share one
-        placed = mixing.interleave(docs, block_docs=4, period=period, rows_per_part=50).collect()
-        assert sorted(r.doc_id for r in placed) == list(range(900))
-        assert len({(r.slot, r.place) for r in placed}) == 900
+    many = [19] + [2] * 19  # the first has a third of all
+    for weights, slots in (([1], 50), ([5, 3, 1], 900), ([90, 5, 3, 2], 5000), ([1] * 7, 70), (many, 300_000)):
+        whole, share = sum(weights), np.array(weights)
+        lanes, turns, at = mixing.schedule(weights, [w * slots // whole + 2 for w in weights])
+        done = np.zeros(len(weights), int)
+        for t in range(slots):
+            assert at[t] == t and turns[t] == done[lanes[t]]
+            done[lanes[t]] += 1
+            assert t % 97 or (abs(done * whole - share * (t + 1)) < whole).all()
+
+
+def test_very_many_sources_keep_their_weights():
+    # One source takes half of all slots beside a hundred thousand others.
+    weights = [100_000.0] + [1.0] * 100_000
+    lanes, _, at = mixing.schedule(weights, [100_000] + [1] * 100_000)
+    large = np.cumsum(lanes == 0)
+    assert (abs(large - (np.arange(200_000) + 1) / 2) < 1).all() and at[-1] == 199_999
+    assert mixing.shares([("a", 5), ("b", 1), (None, 1), ("c", 2)], {"a": 0.5, "c": 0.1}, 1) == [0.5, 0.05, 0.05, 0.1]
+
+
+def test_every_document_is_placed_once(spark, monkeypatch):
+    # Columns with names that the operator uses itself stay as they are; two rows are equal.
+    rows = [(i, "big" if i % 3 else f"s{i % 7}" if i % 2 else None, 7, "x") for i in range(900)] + [(5, "big", 7, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lane int, slot string")
+    for sent in (mixing.MOST_SENT, 2):
+        monkeypatch.setattr(mixing, "MOST_SENT", sent)
+        placed = mixing.interleave(docs, block_docs=4, rows_per_part=50).collect()
+        assert sorted(r.doc_id for r in placed) == sorted([*range(900), 5]) and {r.lane for r in placed} == {7}
+        assert len({(r.slot, r.place) for r in placed}) == 901
+    assert max(r.place for r in mixing.interleave(docs, block_docs=4, blocks=20).collect()) == 45
     assert mixing.interleave(docs.limit(0)).count() == 0
+
+
+def test_quality_keeps_ids_exact_and_judges_every_row(spark):
+    ids = [2**60 + 1, 2**60 + 2, None, 7, 7]
+    docs = spark.createDataFrame([(i, "word " * 60 if i == 7 else " ".join(PLAIN[:60])) for i in ids], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    found = [(r.doc_id, r.base_failed, r.kept) for r in quality.judge(docs, labels).collect()]
+    assert sorted(found, key=str) == sorted([(i, i == 7, i != 7) for i in ids], key=str)
+    assert quality.judge(docs.limit(0), labels).count() == 0

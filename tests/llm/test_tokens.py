@@ -78,3 +78,10 @@ def test_packed_rows_hold_every_document_whole(spark):
             pieces[d, p] = values[a:b].tolist()
     for d, want in ids.items():
         assert sum((pieces[k] for k in sorted(pieces) if k[0] == d), []) == [*(want or []), 99]
+
+
+def test_ids_that_do_not_fit_are_refused(spark):
+    docs = spark.createDataFrame([(1, [70_000])], "doc_id long, ids array<int>")
+    with pytest.raises(Exception, match="token id 70000 does not fit uint16"):
+        packing.pack_tokens(docs).collect()
+    assert packing.pack_tokens(docs.limit(0)).count() == 0
