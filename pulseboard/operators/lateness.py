@@ -13,17 +13,20 @@ maxima (one row per chunk) are prefix-maxed, and the carry is joined back.
 
 When positions are dense (line numbers within a file), chunks are fixed
 position ranges and no statistics pass is needed: a range of ``w``
-positions holds at most ``w`` rows. Sparse positions (ids) get ranges
-sized from each sequence's span and row count, found in one extra pass.
+positions holds at most ``w`` rows. Sparse positions (ids) are cut at their
+approximate quantiles, so that chunks hold about equally many rows however
+unevenly the positions lie; one id far from all others changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
-MAX_BROADCAST_GROUPS = 200_000
+# Beyond this many chunks, chunks grow instead: every task holds all borders.
+MAX_CHUNKS = 10_000
 
 
 def max_before(
@@ -37,7 +40,8 @@ def max_before(
 ) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over earlier rows of the same group.
 
-    Rows are ordered by ``order_col``, which must be unique within a group.
+    Rows are ordered by ``order_col``, which must be unique within a group;
+    rows where it is null have no place in the order and are left out.
     The first row of a group gets null. With ``dense_positions``, the order
     column holds small non-negative positions such as line numbers, whose
     largest value is about the group's row count.
@@ -51,7 +55,7 @@ def max_before(
         chunk = F.floor(F.col(order_col) / F.lit(rows_per_chunk)).cast("long")
         chunked = df.withColumn("_chunk", chunk)
     else:
-        chunked = _chunk_by_span(df, groups, order_col, rows_per_chunk)
+        chunked = chunk_by_rows(df, order_col, rows_per_chunk)
     local = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -70,34 +74,16 @@ def max_before(
     return out
 
 
-def _chunk_by_span(
-    df: DataFrame, groups: list[str], order_col: str, rows_per_chunk: int
-) -> DataFrame:
-    """Tag rows with ``_chunk``: equal position ranges, about ``rows_per_chunk`` rows each."""
-    stats = df.groupBy(*groups).agg(
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_chunk)))
-    # Width in position units; decimal arithmetic keeps 64-bit ids exact.
-    span = F.col("_hi").cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)") + 1
-    stats = stats.select(
-        *groups, "_lo", F.ceil(span / n_chunks).cast("decimal(38,0)").alias("_width")
-    )
-    offset = F.col(order_col).cast("decimal(38,0)") - F.col("_lo").cast("decimal(38,0)")
-    if groups == ["_g"]:
-        # One sequence: its single statistics row becomes two constants.
-        row = stats.first()
-        if row is None:
-            return df.withColumn("_chunk", F.lit(0).cast("long"))
-        lo, width = F.lit(row["_lo"]), F.lit(row["_width"]).cast("decimal(38,0)")
-        offset = F.col(order_col).cast("decimal(38,0)") - lo.cast("decimal(38,0)")
-        return df.withColumn("_chunk", F.floor(offset / width).cast("long"))
-    # One statistics row per sequence: broadcast when their number is known
-    # to be small, otherwise joined by a shuffle on the sequence columns.
-    if stats.count() <= MAX_BROADCAST_GROUPS:
-        stats = F.broadcast(stats)
-    return df.join(stats, on=groups).withColumn(
-        "_chunk", F.floor(offset / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
+def chunk_by_rows(df: DataFrame, order_col: str, rows_per_chunk: int) -> DataFrame:
+    """Tag rows with ``_chunk``, which rises with ``order_col`` and holds about ``rows_per_chunk`` rows."""
+    chunks = min(MAX_CHUNKS, -(-df.count() // rows_per_chunk))
+    # Doubles round large ids but never swap them, so chunks keep the row order.
+    placed = df.withColumn("_at", F.col(order_col).cast("double"))
+    borders = []
+    if chunks > 1:
+        shares = [i / chunks for i in range(1, chunks)]
+        borders = sorted(set(placed.approxQuantile("_at", shares, 0.25 / chunks)))
+    if not borders:
+        return placed.withColumn("_chunk", F.when(F.col("_at").isNotNull(), 0)).drop("_at")
+    cut = Bucketizer(splits=[float("-inf"), *borders, float("inf")], inputCol="_at", outputCol="_chunk")
+    return cut.setHandleInvalid("keep").transform(placed).drop("_at")

@@ -19,6 +19,11 @@ The plan avoids shuffling the fan-out:
    hot items, 120x for hot URLs) never crosses the network;
 4. rank per window end; Spark runs a partial ``WindowGroupLimit`` before the
    last shuffle, so only N candidates per window and partition move.
+
+``top_n_of_windows`` also skips keys that cannot rank before step 3 expands
+them. The window ends of a short stretch all contain the same core of panes, so
+the N-th largest count within that core is a count that every ranked key of the
+stretch reaches. Only runs that reach it are expanded and sorted.
 """
 
 from __future__ import annotations
@@ -28,6 +33,9 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.parsing import has_instant
 
+STRETCHES_PER_WINDOW = 8
+MAX_STRETCHES = 200_000
+
 
 def floor_div(expr: str, divisor: int) -> Column:
     """Floor division of a bigint SQL expression, exact for any bigint."""
@@ -35,46 +43,36 @@ def floor_div(expr: str, divisor: int) -> Column:
     return F.expr(f"(({expr}) div {d}) - if((({expr}) % {d}) < 0, 1, 0)")
 
 
-def sliding_window_counts(
-    events: DataFrame,
-    key: str,
-    seconds: str,
-    size: int,
-    slide: int,
-    count_name: str = "cnt",
-    weight: str | None = None,
-    missed: str | None = None,
+def _blocks_of_panes(
+    events: DataFrame, key: str, seconds: str, n: int, slide: int, weight: str | None, missed: str | None
 ) -> DataFrame:
-    """Rows per (window end, key) for every window holding at least one row.
-
-    ``events`` carries ``key`` and ``seconds`` (epoch seconds, bigint, not
-    null). Returns ``window_end_s`` (bigint epoch seconds), ``key`` and
-    ``count_name``; the result stays hash-partitioned on (key, end block).
-    With ``weight``, each row adds that column's value instead of 1; with
-    ``missed``, it does not count in that many of its first windows. Rows at
-    times that no timestamp can hold have no window and are left out.
-    """
-    if size % slide:
-        raise ValueError("window size must be a multiple of the slide")
-    n = size // slide
+    """Pane counts ``_c`` beside each block of ``n`` window ends they reach, partitioned by (key, block)."""
     amount = F.lit(1).cast("long") if weight is None else F.col(weight)
-    skipped = F.lit(0) if missed is None else F.col(missed)
-    panes = (
-        events.where(has_instant(F.col(seconds)) & (skipped < n))
-        .select(F.col(key), floor_div(f"`{seconds}`", slide).alias("_pane"),
-                skipped.alias("_skipped"), amount.alias("_w"))
-        .groupBy(key, "_pane", "_skipped")
-        .agg(F.sum("_w").alias("_c"))
-    )
+    pane = floor_div(f"`{seconds}`", slide)
+    timed = events.where(has_instant(F.col(seconds)))
+    if missed is None:
+        rows = timed.select(F.col(key), pane.alias("_pane"), amount.alias("_w"))
+        panes = rows.groupBy(key, "_pane").agg(F.sum("_w").alias("_c"))
+    else:
+        rows = timed.where(F.col(missed) < n).select(
+            F.col(key), pane.alias("_pane"), F.col(missed).alias("_skipped"), amount.alias("_w"))
+        panes = rows.groupBy(key, "_pane", "_skipped").agg(F.sum("_w").alias("_c"))
     first_block = floor_div("_pane + 1", n)
     last_block = floor_div(f"_pane + {n}", n)
-    tagged = panes.withColumn(
+    return panes.withColumn(
         "_block", F.explode(F.array_distinct(F.array(first_block, last_block)))
     ).repartition(key, "_block")
+
+
+def _runs(tagged: DataFrame, key: str, n: int, count_name: str) -> DataFrame:
+    """Runs of window ends, ``_pos`` up to before ``_next``, that share one count."""
     # Within a block a pane adds its count from the first end it reaches
     # until just past its last window; edges past the block are dropped.
     block_stop = F.col("_block") * n + n
-    opens = F.struct(F.greatest(F.col("_pane") + 1 + F.col("_skipped"), F.col("_block") * n).alias("_pos"),
+    first_end = F.col("_pane") + 1
+    if "_skipped" in tagged.columns:
+        first_end += F.col("_skipped")
+    opens = F.struct(F.greatest(first_end, F.col("_block") * n).alias("_pos"),
                      F.col("_c").alias("_d"), F.lit(1).alias("_k"))
     closes = F.struct((F.col("_pane") + (n + 1)).alias("_pos"),
                       (-F.col("_c")).alias("_d"), F.lit(-1).alias("_k"))
@@ -88,12 +86,16 @@ def sliding_window_counts(
     # to the next; every end in between shares that count.
     w = Window.partitionBy(key, "_block").orderBy("_pos")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = edges.select(
+    return edges.select(
         F.col(key), "_block", "_pos",
         F.sum("_d").over(upto).alias(count_name),
         F.sum("_k").over(upto).alias("_alive"),
         F.coalesce(F.lead("_pos").over(w), block_stop).alias("_next"),
     ).where(F.col("_alive") > 0)
+
+
+def _expanded(runs: DataFrame, key: str, count_name: str, slide: int) -> DataFrame:
+    """One row per window end of each run."""
     counts = runs.select(
         F.col(key), F.col(count_name),
         F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"),
@@ -103,6 +105,82 @@ def sliding_window_counts(
     )
 
 
+def _panes_per_window(size: int, slide: int) -> int:
+    if size % slide:
+        raise ValueError("window size must be a multiple of the slide")
+    return size // slide
+
+
+def sliding_window_counts(
+    events: DataFrame,
+    key: str,
+    seconds: str,
+    size: int,
+    slide: int,
+    count_name: str = "cnt",
+    weight: str | None = None,
+    missed: str | None = None,
+) -> DataFrame:
+    """Rows per (window end, key) for every window holding at least one row.
+
+    ``events`` carries ``key`` and ``seconds`` (epoch seconds, bigint, not
+    null). Returns ``window_end_s`` (bigint epoch seconds), ``key`` and
+    ``count_name``; the result stays hash-partitioned on (key, end block).
+    With ``weight``, each row adds that column's value instead of 1; with
+    ``missed``, it does not count in that many of its first windows. Rows at
+    times that no timestamp can hold have no window and are left out.
+    """
+    n = _panes_per_window(size, slide)
+    tagged = _blocks_of_panes(events, key, seconds, n, slide, weight, missed)
+    return _expanded(_runs(tagged, key, n, count_name), key, count_name, slide)
+
+
+def _counts_to_reach(tagged: DataFrame, key: str, n: int, stretch: int, top: int) -> DataFrame:
+    """``_stretch, _least``: the ``top``-th largest count in the core of each stretch of window ends.
+
+    The ends ``s .. s + stretch - 1`` all contain the panes ``s + stretch - 1 - n
+    .. s - 1``. Stretches whose core holds fewer than ``top`` keys have no row.
+    The result goes to every task, so it keeps at most ``MAX_STRETCHES`` rows,
+    those that spare the most work; the others only lose the short cut.
+    """
+    first = floor_div(f"_pane + {stretch}", stretch)
+    last = floor_div(f"_pane + {n + 1 - stretch}", stretch)
+    in_block = F.col("_stretch").between(
+        F.col("_block") * (n // stretch), F.col("_block") * (n // stretch) + (n // stretch - 1))
+    cores = (
+        tagged.where(first <= last)
+        .select(key, "_block", "_c", F.explode(F.sequence(first, last)).alias("_stretch"))
+        .where(in_block)
+        .groupBy(key, "_block", "_stretch").agg(F.sum("_c").alias("_least"))
+    )
+    order = Window.partitionBy("_stretch").orderBy(F.col("_least").desc())
+    return (
+        cores.select("_stretch", "_least", F.row_number().over(order).alias("_rank"))
+        .where(F.col("_rank") <= top).where((F.col("_rank") == top) & (F.col("_least") > 1))
+        .select("_stretch", "_least")
+        .orderBy(F.col("_least").desc()).limit(MAX_STRETCHES)
+    )
+
+
+def top_n_of_windows(
+    events: DataFrame, key: str, seconds: str, size: int, slide: int, count_name: str = "cnt", n: int = 3
+) -> DataFrame:
+    """The ``n`` largest counts of every window: ``top_n_per_window`` of ``sliding_window_counts``."""
+    panes = _panes_per_window(size, slide)
+    stretch = next(s for s in range(max(1, panes // STRETCHES_PER_WINDOW), 0, -1) if panes % s == 0)
+    tagged = _blocks_of_panes(events, key, seconds, panes, slide, None, None)
+    pieces = _runs(tagged, key, panes, count_name).select(
+        key, count_name, "_pos", "_next",
+        F.explode(F.sequence(floor_div("_pos", stretch), floor_div("_next - 1", stretch))).alias("_stretch"))
+    able = (
+        pieces.join(F.broadcast(_counts_to_reach(tagged, key, panes, stretch, n)), "_stretch", "left")
+        .where(F.col("_least").isNull() | (F.col(count_name) >= F.col("_least")))
+        .withColumn("_pos", F.greatest(F.col("_pos"), F.col("_stretch") * stretch))
+        .withColumn("_next", F.least(F.col("_next"), F.col("_stretch") * stretch + stretch))
+    )
+    return top_n_per_window(_expanded(able, key, count_name, slide), key, count_name, n)
+
+
 def top_n_per_window(
     counts: DataFrame, key: str, count_name: str, n: int = 3, window_col: str = "window_end_s"
 ) -> DataFrame:

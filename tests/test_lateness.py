@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from pulseboard.operators.lateness import max_before
+from pulseboard.operators.lateness import chunk_by_rows, max_before
 
 
 def brute_force(rows):
@@ -58,3 +58,15 @@ def test_whole_feed_without_groups(spark):
     got = max_before(df, [], "pos", "v", "w", rows_per_chunk=2)
     result = {r.pos: r.w for r in got.collect()}
     assert result == {1: None, 2: 9, 3: 9, 5: 9, 8: 12, 9: 12}
+
+
+def test_one_outlying_id_leaves_chunks_even(spark):
+    ids = [*range(2000), 2**62, -(2**62)]
+    df = spark.createDataFrame([(i,) for i in ids], "pos long")
+    rows = chunk_by_rows(df, "pos", 100).collect()
+    sizes = {}
+    for r in rows:
+        sizes[r["_chunk"]] = sizes.get(r["_chunk"], 0) + 1
+    assert len(rows) == len(ids) and len(sizes) >= 20 and max(sizes.values()) <= 200
+    in_order = [r["_chunk"] for r in sorted(rows, key=lambda r: r["pos"])]
+    assert in_order == sorted(in_order)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.functions.text import item_report, url_report
-from pulseboard.operators.sliding import sliding_window_counts, top_n_per_window
+from pulseboard.operators import sliding
+from pulseboard.operators.sliding import sliding_window_counts, top_n_of_windows, top_n_per_window
 from pulseboard.plans.hot_items import rank_items, select_page_views
 from pulseboard.plans.hot_urls import rank_urls, requests
 
@@ -73,6 +74,29 @@ def test_sliding_counts_match_brute_force(spark, size, slide):
     assert got_top == want_top
 
 
+@pytest.mark.parametrize("size,slide", [(600, 5), (3600, 300), (35, 5), (10, 10)])
+def test_only_keys_that_can_rank_are_expanded(spark, monkeypatch, size, slide):
+    rng = random.Random(slide)
+    # Few busy keys with equal counts in many windows, many rare ones, and a stretch with two keys only.
+    rows = [(k, t) for t in range(-700, 4000, 7) for k in ("b", "a", "d", "c")]
+    rows += [(f"rare{rng.randint(0, 400)}", rng.randint(-700, 4000)) for _ in range(800)]
+    rows += [("x", 9000), ("y", 9001), ("y", 9002)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    counts = sliding_window_counts(df, "k", "t", size, slide)
+    want = top_n_per_window(counts, "k", "cnt", 3)
+    sorted_rows = []
+
+    def seen(able, *args):
+        sorted_rows.append(able.count())
+        return top_n_per_window(able, *args)
+
+    monkeypatch.setattr(sliding, "top_n_per_window", seen)
+    got = top_n_of_windows(df, "k", "t", size, slide).select(*want.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    if size == 600:
+        assert sorted_rows[0] < counts.count() / 5
+
+
 def test_report_layouts(spark):
     rows = [(1, 10, 1, "pv", B), (1, 10, 1, "pv", B + 10), (2, 20, 1, "pv", B + 20)]
     report = item_report(rank_items(behaviour(spark, rows))).orderBy("window_end").first()["report"]
