@@ -1,49 +1,110 @@
 """Keep stored sliding-window rankings current as new input files arrive.
 
-A ranking store is a folder with two tables:
-
-* ``events``: the landed events (key, epoch second ``t``), partitioned by
-  the merge ``batch`` that brought them, so a rerun of one merge replaces
-  its own rows instead of adding copies;
-* ``rankings``: the top-N per window end, partitioned by the UTC date of
-  the window end.
-
-A merge only touches the windows that the new events fall in. Those window
-ends are recomputed from the old and new events together (reading only the
-events whose windows can reach them), the stored rows of those windows are
-replaced, and the dates without new events are not rewritten. Late events
-are welcome: they simply widen the set of recomputed windows.
-
-Merges leave several small files a day. ``compact_rankings`` rewrites such days
-as one file each. It stores their rows aside and notes that in the table
-``compactions`` before it replaces any day, so that after a stop midway the next
-merge or compaction puts every day back in place from there.
+A ranking store is a folder with three tables:
+
+* ``events``: the landed events (key, epoch second ``t``) by ``run`` and UTC date;
+* ``rankings``: the top-N per window end by ``run`` and UTC date of the window end;
+* ``runs``: which days each finished merge or compaction wrote.
+
+Every run writes to folders of its own and changes no file of another. It counts
+only once its rows in ``runs`` are written, all in one file, so a reader sees each
+day whole, as it was before or after, wherever a run stops. A run that stopped
+is simply started again. One run may write to a store at a time.
+
+A merge recomputes only the windows that new events fall in, late ones included,
+from the old and new events of the days around them. It writes only those
+windows; readers take each window from the newest run that wrote it. Compaction
+rewrites days that lie in several files as one file. Superseded folders stay
+until the store's owner deletes them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from pulseboard.functions.parsing import has_instant
-from pulseboard.operators.sliding import floor_div, sliding_window_counts, top_n_per_window
-from pulseboard.sources.tables import append_table, overwrite_table, remove_own_folder
+from pulseboard.operators.sliding import floor_div, top_n_of_windows
+from pulseboard.sources.tables import append_table, overwrite_table
 
+RUNS = "run string, number long, kind string, batch string, day date"
 
-def _window_date(seconds: str) -> F.Column:
+
+def _date(seconds: str) -> Column:
     return F.date_from_unix_date(floor_div(seconds, 86400).cast("int"))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def _runs(spark: SparkSession, store: str) -> DataFrame:
+    """One row per finished run and day it wrote; runs are numbered in order.
+
+    ``kind`` is ``events`` for landed events, ``windows`` for recomputed windows
+    and ``days`` for whole days, which replace all that was ranked there before.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(RUNS).parquet(f"{store}/runs")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], RUNS)
+
+
+def _new_run() -> str:
+    # The letter keeps folder names from being read as numbers.
+    return f"r{uuid.uuid4().hex}"
+
+
+def _write(rows: DataFrame, path: str, date: str) -> DataFrame:
+    """Write ``rows`` by ``date`` and return what was written, which may be no row at all."""
+    overwrite_table(rows, path, [date])
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _finish(spark: SparkSession, store: str, run: str, batch: str | None, days: DataFrame) -> None:
+    """Let what ``run`` wrote count: ``days`` lists each ``kind`` and ``day``."""
+    number = (_runs(spark, store).agg(F.max("number")).first()[0] or 0) + 1
+    rows = days.distinct().select(
+        F.lit(run).alias("run"), F.lit(number).cast("long").alias("number"), "kind",
+        F.lit(batch).cast("string").alias("batch"), "day")
+    append_table(rows.coalesce(1), f"{store}/runs")
+
+
+def _days(kind: str, rows: DataFrame, date: str) -> DataFrame:
+    return rows.select(F.lit(kind).alias("kind"), F.col(date).alias("day"))
+
+
+def _stored_events(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """Events of the newest run of each batch, with ``batch`` and ``event_date``."""
+    newest = Window.partitionBy("batch")
+    current = (
+        _runs(spark, store).where("kind = 'events'").withColumn("_newest", F.max("number").over(newest))
+        .where("number = _newest").select("run", "batch", F.col("day").alias("event_date")))
+    stored = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())]))
+    return stored.parquet(f"{store}/events").join(current, ["run", "event_date"]).drop("run")
+
+
+def _live_windows(spark: SparkSession, store: str) -> DataFrame:
+    """Stored ranking rows of the newest run of each window, with the file that holds them."""
+    by_day = Window.partitionBy("day")
+    live = (
+        _runs(spark, store).where("kind <> 'events'")
+        .withColumn("_whole", F.max(F.when(F.col("kind") == "days", F.col("number"))).over(by_day))
+        .where(F.col("_whole").isNull() | (F.col("number") >= F.col("_whole")))
+        .select("run", "number", F.col("day").alias("window_date")))
+    stored = spark.read.parquet(f"{store}/rankings").withColumn("_file", F.col("_metadata.file_path"))
+    return (
+        stored.join(live, ["run", "window_date"])
+        .withColumn("_newest", F.max("number").over(Window.partitionBy("window_date", "window_end")))
+        .withColumn("_current", F.col("number") == F.col("_newest"))
+        .withColumn("window_date", F.col("window_date").cast("date"))
+        .drop("run", "number", "_newest"))
+
+
+def _dated(ranked: DataFrame) -> DataFrame:
+    return ranked.withColumn("window_date", _date("unix_seconds(window_end)"))
 
 
 def merge_rankings(
@@ -57,61 +118,51 @@ def merge_rankings(
     slide: int,
     n: int = 3,
 ) -> None:
-    """Merge ``new_events`` (``key``, ``t`` epoch seconds) into the store at ``store``."""
-    finish_compactions(spark, store)
-    panes_per_window = size // slide
-    new = new_events.select(F.col(key), F.col("t")).where(has_instant(F.col("t")))
-    old = _stored(spark, f"{store}/events")
-    # A batch that comes again replaces its rows, so windows they were in change too.
-    changed = new.select("t") if old is None else new.select("t").union(old.where(F.col("batch") == batch).select("t"))
-    # Window ends (in slide units) that a new or replaced event falls in.
+    """Merge ``new_events`` (``key``, ``t`` epoch seconds) into the store at ``store``.
+
+    A ``batch`` that comes again replaces the events it brought before.
+    """
+    run = _new_run()
+    panes = size // slide
+    landed = new_events.select(F.col(key), F.col("t")).where(has_instant(F.col("t"))).withColumn("event_date", _date("t"))
+    new = _write(landed, f"{store}/events/run={run}", "event_date")
+    old = _stored_events(spark, store, landed.schema)
+    # Windows that a replaced event was in change too.
+    changed = new.select("t").union(old.where(F.col("batch") == batch).select("t"))
     affected = (
-        changed.select(floor_div("t", slide).alias("_p"))
-        .distinct()
-        .select(F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + panes_per_window)).alias("_end"))
-        .distinct()
-    )
-    # Panes whose events count in an affected window.
+        changed.select(floor_div("t", slide).alias("_p")).distinct()
+        .select(F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + panes)).alias("_end")).distinct())
+    # Of the old events, only days that reach into an affected window are read, then only the panes.
     needed = affected.select(
-        F.explode(F.sequence(F.col("_end") - panes_per_window, F.col("_end") - 1)).alias("_p")
-    ).distinct()
-
-    events = new if old is None else old.where(F.col("batch") != batch).select(key, "t").unionByName(new)
-    relevant = events.withColumn("_p", floor_div("t", slide)).join(needed, "_p", "left_semi")
-    counts = sliding_window_counts(relevant, key, "t", size, slide, count_name)
-    counts = counts.join(
-        affected.select((F.col("_end") * slide).alias("window_end_s")), "window_end_s", "left_semi"
-    )
-    fresh = top_n_per_window(counts, key, count_name, n).select(
-        "window_end_s", "rank", key, count_name
-    )
-
-    stored = _stored(spark, f"{store}/rankings")
-    if stored is not None:
-        touched_dates = affected.select(_window_date(f"_end * {slide}").alias("window_date")).distinct()
-        kept = (
-            stored.join(touched_dates, "window_date", "left_semi")
-            .withColumn("window_end_s", F.unix_seconds("window_end"))
-            .join(affected.select((F.col("_end") * slide).alias("window_end_s")),
-                  "window_end_s", "left_anti")
-            .select("window_end_s", "rank", key, count_name)
-        )
-        fresh = fresh.unionByName(kept)
-    merged = fresh.select(
-        F.timestamp_seconds("window_end_s").alias("window_end"),
-        "rank", key, count_name, _window_date("window_end_s").alias("window_date"),
-    )
-    # Stage the merged windows first: the rankings table cannot be read and
-    # overwritten by one job.
-    staging = f"{store}/_staging/{uuid.uuid4().hex}"
-    overwrite_table(merged, staging)
-    overwrite_table(spark.read.parquet(staging), f"{store}/rankings", partition_by=["window_date"])
-    remove_own_folder(spark, staging)
-    overwrite_table(new.withColumn("batch", F.lit(batch)), f"{store}/events", partition_by=["batch"])
+        F.explode(F.sequence(F.col("_end") - panes, F.col("_end") - 1)).alias("_p")).distinct()
+    ends_of_pane = F.array(_date(f"_p * {slide}"), _date(f"_p * {slide} + {slide - 1}"))
+    days = needed.select(F.explode(ends_of_pane).alias("event_date")).distinct()
+    earlier = (
+        old.join(days, "event_date", "left_semi").where(F.col("batch") != batch)
+        .withColumn("_p", floor_div("t", slide)).join(needed, "_p", "left_semi"))
+    relevant = new.select(key, "t").unionByName(earlier.select(key, "t"))
+    ranked = top_n_of_windows(relevant, key, "t", size, slide, count_name, n)
+    # A window that lost all its events keeps one row without a rank, which hides its older rows.
+    fresh = affected.select((F.col("_end") * slide).alias("window_end_s")).join(ranked, "window_end_s", "left").select(
+        F.timestamp_seconds("window_end_s").alias("window_end"), "rank", key, count_name)
+    windows = _write(_dated(fresh).repartition("window_date"), f"{store}/rankings/run={run}", "window_date")
+    # The row without a day lets a batch that comes again empty replace its events.
+    no_day = spark.createDataFrame([("events", None)], "kind string, day date")
+    _finish(spark, store, run, batch,
+            _days("events", new, "event_date").union(no_day).union(_days("windows", windows, "window_date")))
 
 
 def read_rankings(spark: SparkSession, store: str, key: str, count_name: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/rankings").select("window_end", "rank", key, count_name)
+    """The current ranking of every window: ``window_end, rank, key, count_name``."""
+    current = _live_windows(spark, store).where(F.col("_current") & F.col("rank").isNotNull())
+    return current.select("window_end", "rank", key, count_name)
+
+
+def add_days(spark: SparkSession, store: str, rankings: DataFrame) -> None:
+    """Store whole days of finished rankings, in place of what the store held for those days."""
+    run = _new_run()
+    written = _write(_dated(rankings), f"{store}/rankings/run={run}", "window_date")
+    _finish(spark, store, run, None, _days("days", written, "window_date"))
 
 
 # ---------------------------------------------------------------- compaction
@@ -119,29 +170,8 @@ def read_rankings(spark: SparkSession, store: str, key: str, count_name: str) ->
 
 def files_per_day(spark: SparkSession, store: str) -> DataFrame:
     """How many data files hold each day of the stored rankings: ``window_date``, ``day_files``."""
-    stored = spark.read.parquet(f"{store}/rankings").select("window_date", F.col("_metadata.file_path").alias("_file"))
-    return stored.groupBy("window_date").agg(F.count_distinct("_file").cast("int").alias("day_files"))
-
-
-def _note(spark: SparkSession, store: str, run: str, placed: bool) -> None:
-    append_table(spark.createDataFrame([(run, placed)], "run string, placed boolean"), f"{store}/compactions")
-
-
-def _place(spark: SparkSession, store: str, run: str) -> None:
-    """Replace the days whose rows a compaction stored aside, one file a day."""
-    days = spark.read.parquet(f"{store}/_staging/{run}").repartition("window_date")
-    overwrite_table(days, f"{store}/rankings", partition_by=["window_date"])
-    _note(spark, store, run, True)
-
-
-def finish_compactions(spark: SparkSession, store: str) -> None:
-    """Put the days of stopped compactions in place. Their staging folders stay."""
-    noted = _stored(spark, f"{store}/compactions")
-    if noted is None:
-        return
-    # Two rows for each compaction so far; at most one was stopped since the last call.
-    for (run,) in noted.groupBy("run").agg(F.bool_or("placed").alias("done")).where("not done").select("run").collect():
-        _place(spark, store, run)
+    return _live_windows(spark, store).groupBy("window_date").agg(
+        F.count_distinct("_file").cast("int").alias("day_files"))
 
 
 def compact_rankings(spark: SparkSession, store: str) -> None:
@@ -149,13 +179,9 @@ def compact_rankings(spark: SparkSession, store: str) -> None:
 
     A day holds a few rows for each window end, so it always fits one file.
     """
-    finish_compactions(spark, store)
-    split = files_per_day(spark, store).where("day_files > 1")
+    split = files_per_day(spark, store).where("day_files > 1").select("window_date")
     if split.isEmpty():
         return
-    run = uuid.uuid4().hex
-    rows = spark.read.parquet(f"{store}/rankings").join(split.select("window_date"), "window_date", "left_semi")
-    overwrite_table(rows, f"{store}/_staging/{run}")
-    _note(spark, store, run, False)
-    _place(spark, store, run)
-    remove_own_folder(spark, f"{store}/_staging/{run}")
+    # Rows without a rank stay, so that a day whose windows are all empty is replaced as well.
+    rows = _live_windows(spark, store).where("_current").join(split, "window_date", "left_semi")
+    add_days(spark, store, rows.drop("_file", "_current").repartition("window_date"))

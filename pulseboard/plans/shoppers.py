@@ -1,6 +1,6 @@
-"""What shoppers do on the site: unique visitors, visits that end in a purchase, next views.
+"""What shoppers do on the site: visitors, visits that end in a purchase, next views, return visits.
 
-All three read typed behaviour events. Shoppers' histories are cut by time
+All read typed behaviour events. Shoppers' histories are cut by time
 before anything is ordered, since one account (a crawler, say) can hold a
 large share of all events.
 """
@@ -141,6 +141,28 @@ def next_views(views: DataFrame, within: int = VISIT_GAP, n: int = NEXT_ITEMS) -
     )
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """How many shoppers of each first day came back on each later day.
+
+    ``cohort_date, days_after, shoppers, cohort_shoppers``. Events at or before
+    1970-01-01 00:00:00 (an unset clock) or after the year 9999, and events without
+    a shopper, are left out. Events are reduced to days before a shopper's first
+    day is looked up.
+    """
+    days = (
+        events.where((F.col("ts") > 0) & (F.col("ts") < (LAST_DAY + 1) * 86400) & F.col("user_id").isNotNull())
+        .select("user_id", floor_div("ts", 86400).cast("int").alias("_day")).distinct())
+    first = F.min("_day").over(Window.partitionBy("user_id"))
+    active = (
+        days.withColumn("_first", first)
+        .groupBy("_first", (F.col("_day") - F.col("_first")).alias("days_after"))
+        .agg(F.count(F.lit(1)).alias("shoppers")))
+    # Every shopper is active on their first day.
+    size = F.max(F.when(F.col("days_after") == 0, F.col("shoppers"))).over(Window.partitionBy("_first"))
+    return active.select(
+        F.date_from_unix_date("_first").alias("cohort_date"), "days_after", "shoppers", size.alias("cohort_shoppers"))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -161,6 +183,11 @@ def next_viewed_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return next_views(select_page_views(read_table(spark, source_dir, "user_behavior")))
 
 
+def shopper_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return visits by the day on which shoppers first came."""
+    return retention(read_table(spark, source_dir, "user_behavior"))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # Plain SQL (DuckDB dialect) over each shopper's whole ordered history.
@@ -213,3 +240,14 @@ SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id
     ORDER BY step_count DESC, next_item_id) AS INTEGER) AS rank, next_item_id, step_count
 FROM n QUALIFY rank <= 3
 """
+
+SHOPPER_RETENTION_SQL = """
+WITH e AS (
+  SELECT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM user_behavior
+  WHERE ts > 0 AND ts < 253402300800 AND user_id IS NOT NULL
+), c AS (SELECT user_id, min(day) AS cohort_date FROM e GROUP BY ALL)
+SELECT cohort_date, CAST(datediff('day', cohort_date, day) AS INTEGER) AS days_after,
+  count(DISTINCT user_id) AS shoppers, any_value(n) AS cohort_shoppers
+FROM e JOIN c USING (user_id) JOIN (SELECT cohort_date, count(*) AS n FROM c GROUP BY ALL) USING (cohort_date)
+GROUP BY ALL
+"""

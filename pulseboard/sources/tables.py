@@ -50,10 +50,3 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never one passed in by a caller)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

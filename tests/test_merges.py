@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators.sliding import sliding_window_counts, top_n_per_window
 from pulseboard.plans import merges
-from pulseboard.plans.merges import compact_rankings, files_per_day, merge_rankings, read_rankings
-from pulseboard.sources.tables import remove_own_folder
+from pulseboard.plans.merges import add_days, compact_rankings, files_per_day, merge_rankings, read_rankings
 
 
 def test_merge_equals_full_ranking(spark, scratch_dir):
@@ -35,28 +34,68 @@ def test_merge_equals_full_ranking(spark, scratch_dir):
     assert old.count() > 0
 
 
-def test_stopped_compaction_is_finished_later(spark, scratch_dir, monkeypatch):
+def contents(spark, store):
+    return sorted(tuple(r) for r in read_rankings(spark, store, "k", "cnt")
+                  .select(F.unix_seconds("window_end"), "rank", "k", "cnt").collect())
+
+
+def files(spark, store):
+    return set(spark.read.parquet(f"{store}/rankings").inputFiles())
+
+
+def stop(*args):
+    raise KeyboardInterrupt
+
+
+def test_merges_write_only_windows_of_new_events_and_count_once_finished(spark, scratch_dir, monkeypatch):
     store = f"{scratch_dir}/store"
-    rows = [(day * 86400 + i, i, f"k{i}", 9 - i, day) for day in (3, 4, 5) for i in (1, 2, 3)]
-    ranked = spark.createDataFrame(rows, "s long, rank int, k string, cnt long, day int").selectExpr(
-        "timestamp_seconds(s) AS window_end", "rank", "k", "cnt", "date_from_unix_date(day) AS window_date")
-    ranked.where("day(window_date) = 4").coalesce(1).write.partitionBy("window_date").parquet(f"{store}/rankings")
-    for rank in (1, 2, 3):
-        ranked.where(f"day(window_date) > 4 AND rank = {rank}").write.mode("append").partitionBy(
-            "window_date").parquet(f"{store}/rankings")
-    untouched = [f for f in spark.read.parquet(f"{store}/rankings").inputFiles() if "1970-01-04" in f]
-
-    def stop(spark, store, run):
-        remove_own_folder(spark, f"{store}/rankings/window_date=1970-01-05")
-        raise KeyboardInterrupt
 
+    def merge(rows, batch):
+        merge_rankings(spark, store, spark.createDataFrame(rows, "k string, t long"), batch, "k", "cnt", 120, 60, 3)
+
+    merge([("a", 5), ("b", 70), ("a", 3000), ("c", 86400 * 2 + 1)], "first")
+    before, written = contents(spark, store), files(spark, store)
+    with monkeypatch.context() as patched:
+        patched.setattr(merges, "append_table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge([("b", 3010), ("b", 3011)], "second")
+    assert contents(spark, store) == before
+    stopped = files(spark, store)
+    merge([("b", 3010), ("b", 3011)], "second")
+    after = contents(spark, store)
+    assert after == sorted([r for r in before if r[0] not in (3060, 3120)] + [
+        (end, rank, k, n) for end in (3060, 3120) for rank, k, n in [(1, "b", 2), (2, "a", 1)]])
+    assert written < files(spark, store)
+    fresh = spark.read.parquet(*(files(spark, store) - stopped))
+    assert {r[0] for r in fresh.select(F.unix_seconds("window_end")).collect()} == {3060, 3120}
+    # The batch comes again with another event, then with none.
+    merge([("b", 9000)], "second")
+    assert contents(spark, store) == sorted(before + [(9060, 1, "b", 1), (9120, 1, "b", 1)])
+    merge([], "second")
+    assert contents(spark, store) == before
+    compact_rankings(spark, store)
+    assert contents(spark, store) == before
+    assert {r["day_files"] for r in files_per_day(spark, store).collect()} == {1}
+
+
+def test_stopped_compaction_changes_nothing(spark, scratch_dir, monkeypatch):
+    store = f"{scratch_dir}/store"
+    rows = [(day * 86400 + i, i, f"k{i}", 9 - i) for day in (3, 4, 5) for i in (1, 2, 3)]
+    ranked = spark.createDataFrame(rows, "s long, rank int, k string, cnt long").selectExpr(
+        "timestamp_seconds(s) AS window_end", "rank", "k", "cnt")
+    add_days(spark, store, ranked.where("day(window_end) = 4").coalesce(1))
+    add_days(spark, store, ranked.where("day(window_end) > 4").repartitionByRange(3, "rank"))
     with monkeypatch.context() as patched:
-        patched.setattr(merges, "_place", stop)
+        patched.setattr(merges, "append_table", stop)
         with pytest.raises(KeyboardInterrupt):
             compact_rankings(spark, store)
-    for _ in range(2):
-        compact_rankings(spark, store)
-        found = spark.read.parquet(f"{store}/rankings").select(ranked.columns)
-        assert sorted(found.collect()) == sorted(ranked.collect())
-        assert {r["day_files"] for r in files_per_day(spark, store).collect()} == {1}
-    assert untouched and set(untouched) <= set(spark.read.parquet(f"{store}/rankings").inputFiles())
+    assert contents(spark, store) == sorted(rows)
+    assert sorted(r["day_files"] for r in files_per_day(spark, store).collect()) == [1, 3, 3]
+    one_file_day = [f for f in files(spark, store) if "1970-01-04" in f]
+    compact_rankings(spark, store)
+    compacted = files(spark, store)
+    compact_rankings(spark, store)
+    assert files(spark, store) == compacted
+    assert one_file_day == [f for f in compacted if "1970-01-04" in f]
+    assert contents(spark, store) == sorted(rows)
+    assert {r["day_files"] for r in files_per_day(spark, store).collect()} == {1}

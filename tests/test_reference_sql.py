@@ -3,7 +3,7 @@
 import pytest
 from sqlcheck import assert_same_rows, duck
 
-from pulseboard.plans import attacks, hot_items, hot_urls, ingest, landing, logins, shoppers
+from pulseboard.plans import attacks, disorder, hot_items, hot_urls, ingest, landing, logins, shoppers
 
 CASES = [
     (hot_items.page_views, hot_items.PAGE_VIEWS_SQL),
@@ -33,6 +33,8 @@ CASES = [
     (hot_urls.hot_urls_report_round_trip, hot_urls.HOT_URLS_REPORT_ROUND_TRIP_SQL),
     (shoppers.unique_visitors, shoppers.UNIQUE_VISITORS_SQL),
     (shoppers.visit_funnel, shoppers.VISIT_FUNNEL_SQL),
+    (shoppers.shopper_retention, shoppers.SHOPPER_RETENTION_SQL),
+    (disorder.feed_disorder, disorder.FEED_DISORDER_SQL),
     (shoppers.next_viewed_items, shoppers.NEXT_VIEWED_ITEMS_SQL),
     (attacks.login_attack_sources, attacks.LOGIN_ATTACK_SOURCES_SQL),
     (attacks.account_takeovers, attacks.ACCOUNT_TAKEOVERS_SQL),
