@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pulseboard.llm.staging import stored
 
 KEY = ["h1", "h2"]
+# A line is common if at least one in this many line rows is that line.
+COMMON = 10_000
 BLANK = " \t\n\x0b\x0c\r"
 
 
@@ -57,10 +59,14 @@ class LineRuns:
         self.levels[level].append(name)
 
     def _merged(self, names: list[str]) -> DataFrame:
-        runs = self.spark.table(names[0])
-        for name in names[1:]:
-            runs = runs.union(self.spark.table(name))
-        return runs.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"))
+        # Merge joins, not a union: Spark takes a union of bucketed tables to be bucketed
+        # even where it reads them without their buckets, and then adds up too little.
+        runs = [self.spark.table(name) for name in names]
+        while len(runs) > 1:
+            one, other = runs[0], runs[1].withColumnRenamed("n_docs", "n_other")
+            total = F.coalesce("n_docs", F.lit(0)) + F.coalesce("n_other", F.lit(0))
+            runs = [*runs[2:], one.join(other, KEY, "full").select(*KEY, total.alias("n_docs"))]
+        return runs[0]
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch that has one row for each document and different line in it."""
@@ -83,14 +89,27 @@ class LineRuns:
             self.spark.sql(f"DROP TABLE {name}")
 
     def frequent(self) -> DataFrame:
-        """Hashes of the lines found in at least ``min_docs`` documents."""
-        return self._merged(self.names()).where(F.col("n_docs") >= self.min_docs).select(*KEY)
+        """Hashes and ``n_docs`` of the lines found in at least ``min_docs`` documents."""
+        return self._merged(self.names()).where(F.col("n_docs") >= self.min_docs)
 
     def close(self) -> None:
         self._drop(self.names())
         self.levels = [[]]
 
 
+def with_frequent(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Rows of ``lines`` whose hash is in ``frequent``, however many rows share one hash.
+
+    Hashes that make up a share of at least 1 / ``COMMON`` of all rows cannot be more
+    than ``COMMON``. They go to every task, so their rows stay where they are; only
+    rows of rarer hashes are shuffled to meet theirs.
+    """
+    is_common = F.col("n_docs") * COMMON >= lines.count()
+    common = F.broadcast(frequent.where(is_common).select(*KEY))
+    rare = frequent.where(~is_common).select(*KEY)
+    return lines.join(common, KEY, "left_semi").union(lines.join(common, KEY, "left_anti").join(rare, KEY, "left_semi"))
+
+
 def drop_shared_lines(
     docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, text: str = "text"
 ) -> DataFrame:
@@ -113,13 +132,16 @@ def drop_shared_lines(
         "lines",
     )
     runs = LineRuns(spark, min_docs)
-    for batch in range(batches):
-        runs.add(lines.where(F.col("batch") == batch))
-    hits = lines.join(runs.frequent(), KEY).groupBy("address").agg(
-        F.collect_set(F.struct(*KEY)).alias("hits")
+    try:
+        for batch in range(batches):
+            runs.add(lines.where(F.col("batch") == batch))
+        frequent = stored(runs.frequent(), "frequent-lines")
+    finally:
+        runs.close()
+    hits = stored(
+        with_frequent(lines, frequent).groupBy("address").agg(F.collect_set(F.struct(*KEY)).alias("hits")),
+        "shared-lines",
     )
-    hits = stored(hits, "shared-lines")
-    runs.close()
 
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), address.alias("address"))
     found = whole.join(hits, "address", "left").withColumn("lines", text_lines(F.col("doc")[text]))

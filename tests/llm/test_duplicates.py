@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 
+import pytest
+
 from pulseboard.llm import covertree, lines, simhash
 from pulseboard.llm.components import Forest, components
 
@@ -91,7 +93,9 @@ def test_dense_groups_link_through_tree_levels():
     assert (links.count == (x @ x.T >= 0.9).sum(axis=1) - 1).all()
 
 
-def test_shared_lines_go_everywhere(spark):
+@pytest.mark.parametrize("common", [10_000, 3, 0])
+def test_shared_lines_go_everywhere(spark, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON", common)
     # Made-up texts: a notice in ten documents with odd case and spacing, one line in nine.
     texts = [f"Own {i}\n  NOTICE all\t\n\nnine" if i < 9 else f"notice ALL\nown {i}\r" for i in range(10)]
     texts += [None, "", "only\nonly", "É\né"]
@@ -119,3 +123,24 @@ def test_one_document_of_each_class_stays_whatever_its_id(spark):
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", words[0]), ("None", words[1]), ("3", words[2]), ("3", words[3])])
     unique = docs.where("doc_id in (2, 4)")
     assert simhash.one_per_class(unique).count() == 2
+
+
+def test_repeated_rows_count_as_documents_of_their_own(spark):
+    docs = spark.createDataFrame([(i, f"notice\nown {i}") for i in range(5)] + [(None, "notice")], "doc_id long, text string")
+    kept = lines.drop_shared_lines(docs.union(docs)).collect()
+    assert sorted((r.doc_id or 9, r.text) for r in kept) == sorted([(i or 9, f"own {i}") for i in range(5)] * 2 + [(9, "")] * 2)
+
+
+def test_compacted_runs_hold_each_line_once(spark):
+    runs = lines.LineRuns(spark, min_docs=100, fanout=3)
+    batch = spark.range(40).selectExpr("id AS h1", "CAST(id % 7 AS int) AS h2")
+    for _ in range(5):
+        runs.add(batch)
+    try:
+        assert [len(level) for level in runs.levels] == [2, 1]
+        compacted = spark.table(runs.levels[1][0]).collect()
+        assert len(compacted) == 40 and {r.n_docs for r in compacted} == {3}
+        runs.min_docs = 5
+        assert runs.frequent().count() == 40
+    finally:
+        runs.close()
