@@ -116,11 +116,16 @@ def start_windows(
         state = BatchState(batch.sparkSession, f"{out_dir}/_state", batch_id)
         mark = state.largest_time()
         parsed = parse(batch)
+        columns = [*position, ranking.key, "t", "accepted"]
         if "line" in batch.columns:
-            write(rejected_lines(parsed, position), "rejects")
-        events = parsed.where(F.col("accepted") & F.col("t").isNotNull()).select(*position, ranking.key, "t")
+            columns.append(F.when(~F.col("accepted"), F.col("line")).alias("line"))
+        # Parsing costs more than all else that happens to a line, so each is parsed once, into this table.
+        read = state.keep("read", parsed.where(~F.col("accepted") | F.col("t").isNotNull()).select(*columns))
+        if "line" in batch.columns:
+            write(rejected_lines(read, position), "rejects")
+        events = read.where("accepted").select(*position, ranking.key, "t")
         write(events.where(~has_instant(F.col("t"))), "untimed")
-        arrived = state.keep("arrived", with_missed_windows(events.where(has_instant(F.col("t"))), ranking, mark))
+        arrived = with_missed_windows(events.where(has_instant(F.col("t"))), ranking, mark)
         write(arrived.where(F.col("missed_windows") > 0).select(
             *position, F.timestamp_seconds("t").alias("event_time"),
             F.timestamp_seconds(F.lit(mark).cast("long")).alias("watermark"), "missed_windows"), "late")

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulseboard.functions.parsing import java_trim, padded_number, strict_long
 from pulseboard.sources.formats import parse_access_log, parse_behavior, parse_login
 
 UTC = dt.timezone.utc
@@ -107,3 +109,15 @@ def test_split_fields(spark, line, fields):
 
     df = spark.createDataFrame([(line,)], "line string")
     assert df.select(split_fields(F.col("line"), ",").alias("f")).first()["f"] == fields
+
+
+def test_padded_numbers_are_those_of_trimmed_texts(spark):
+    pads = [chr(c) for c in [*range(0xA2), 0x2003, 0x3000, 0xFEFF]]
+    texts = [a + n + b for n in ("-7", "+12", "2147483648", "9223372036854775808", "", "1 2", "- 3", "4.0") for p in pads for a, b in ((p, ""), ("", p), (p + " ", "\t" + p))]
+    text = F.col("text")
+    found = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").select(
+        strict_long(java_trim(text)).alias("trimmed"), padded_number(text, "bigint").alias("long"), padded_number(text, "int").alias("int")
+    ).collect()
+    assert all(r.long == r.trimmed for r in found)
+    assert all(r.int == (r.long if r.long is not None and -(2**31) <= r.long < 2**31 else None) for r in found)
+    assert sum(r.long is not None for r in found) > 3 * 33 * 3

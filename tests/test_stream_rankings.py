@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from pulseboard.sources.streams import BEHAVIOR_LINES_SCHEMA
-from pulseboard.streaming.rankings import TOPIC_POSITION, start_hot_items_job
+from pulseboard.streaming.rankings import FILE_POSITION, HOT_ITEMS, TOPIC_POSITION, start_hot_items_job, start_rankings
 
 # Made-up page views: (item, epoch second) per arrival. The last arrival closes all windows.
 ARRIVALS = [
@@ -76,3 +78,24 @@ def test_topic_lines_keep_their_position(spark, scratch_dir):
     reports = [r.report for r in spark.read.parquet(f"{out}/reports").orderBy("window_end").collect()]
     text = "".join(r.value for r in spark.read.text(f"{out}/report_text/*", wholetext=True).collect())
     assert len(reports) == 12 and text == "".join(reports)
+
+
+def test_each_line_is_parsed_once(spark, scratch_dir):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def seconds(line):
+        parsed.add(1)
+        return int(line) if line.isdigit() else None
+
+    def parse(batch):
+        timed = batch.withColumn("t", F.udf(seconds, "long").asNondeterministic()("line"))
+        return timed.withColumns({"item_id": F.col("line_no"), "accepted": F.col("t").isNotNull()})
+
+    rows = [("a.csv", 1, "1000"), ("a.csv", 2, "90000"), ("a.csv", 3, "no time"), ("a.csv", 4, str(2**62))]
+    spark.createDataFrame(rows, BEHAVIOR_LINES_SCHEMA).write.parquet(f"{scratch_dir}/lines")
+    stream = spark.readStream.schema(BEHAVIOR_LINES_SCHEMA).parquet(f"{scratch_dir}/lines")
+    for query in start_rankings(stream, HOT_ITEMS, parse, FILE_POSITION, f"{scratch_dir}/out"):
+        query.awaitTermination()
+    table = lambda name: [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out/{name}").drop("batch").collect()]
+    assert table("rejects") == [("a.csv", 3, "no time")] and table("untimed") == [("a.csv", 4, 4, 2**62)]
+    assert len(table("rankings")) == 12 and parsed.value == len(rows)
