@@ -14,7 +14,9 @@ up at least one in ``OFTEN`` of all tokens would crowd a bucket. There are few
 of them at any size, so their counts go to every task, and the other pairs of
 such words are spread over all buckets.
 
-Words are known by 64-bit hashes.
+Words are known by 64-bit hashes, frequent ones on their way to a bucket by their
+place among the frequent words: most tokens are theirs, and small numbers move in
+less space.
 """
 
 from __future__ import annotations
@@ -114,14 +116,19 @@ class Model:
         p = (self.scaled(word_n) + 1) / (self.total[0] + self.n_words)
         return np.log(self.scaled(pair_n) + self.smoothing * p)
 
+    def short_names(self, t: Tokens) -> np.ndarray:
+        """The names of ``t``, with places instead of the hashes of frequent words; no hash is as small."""
+        places = place_in(self.words, t.names)
+        return np.where(places >= 0, places.astype(np.uint64), t.names)
+
     def pairs_of(self, t: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places of all tokens' words and of those before, and their pairs, -1 unless both are frequent."""
         places = place_in(self.words, t.names)
         word, before = places[t.at], places[t.before]
         return word, before, np.where((word >= 0) & (before >= 0), before * len(self.words) + word, -1)
 
-    def frequent_part(self, t: Tokens, n_texts: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        """Each text's losses as far as frequent words and pairs decide them; the tokens left, and whether their words are rare."""
+    def frequent_part(self, t: Tokens, n_texts: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's losses as far as frequent words and pairs decide them; the tokens left, whether their words are rare, and short names."""
         word, before, pair = self.pairs_of(t)
         pair = place_in(self.pairs, pair)
         known, after = np.flatnonzero(pair >= 0), np.flatnonzero(before >= 0)
@@ -131,16 +138,14 @@ class Model:
             for c, g in zip(context, gain)
         ]
         rest = np.flatnonzero(pair < 0)
-        return np.array(sums), (rest, word[rest] < 0)
+        return np.array(sums), (rest, word[rest] < 0, self.short_names(t))
 
     def rare_part(self, rows: list[dict]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
         """Count and score the tokens of one bucket: for each row of documents, their places and what to add to their losses."""
         if not rows:
             return
-        word = np.concatenate([np.frombuffer(r["word"], np.uint64) for r in rows])
-        before = np.zeros((len(word), 8), np.uint8)
-        before[:, :6] = np.concatenate([np.frombuffer(r["before"], np.uint8) for r in rows]).reshape(-1, 6)
-        before = before.view(np.uint64).ravel()
+        word = np.concatenate([from_planes(r["word"], 8) for r in rows])
+        before = np.concatenate([from_planes(r["before"], 6) for r in rows])
         place = np.concatenate([np.frombuffer(r["place"], np.uint16) for r in rows])
         ends = np.cumsum([len(r["place"]) // 2 for r in rows])
         corpus = np.repeat([r["part"] >= 0 for r in rows], np.diff(ends, prepend=0))
@@ -153,9 +158,9 @@ class Model:
         pair_n, word_n, follows = (np.array([np.bincount(of, s, of[-1] + 1) for s in rows_of]) for of, rows_of in (
             (of_pair, sides), (of_word, sides), (of_word, [s & goes_on for s in sides]),
         ))
-        common = place_in(self.words, word[new_word])
-        word_n[:, common >= 0] = self.word_n[:, common[common >= 0]]
-        context = np.where(common < 0, self.context(follows), 0)  # that of frequent words is in the other part
+        common = word[new_word] < len(self.words)
+        word_n[:, common] = self.word_n[:, word[new_word][common].astype(np.int64)]
+        context = np.where(common, 0, self.context(follows))  # that of frequent words is in the other part
         losses = np.empty((2, len(word)), np.float32)
         losses[:, order] = context[:, of_word] * goes_on - self.gain(pair_n, word_n[:, of_word[new_pair]])[:, of_pair]
         for row, a, b in zip(rows, [0, *ends], ends):
@@ -164,21 +169,35 @@ class Model:
                 yield row, found, np.array([np.bincount(at, x[a:b]) for x in losses], np.float32)
 
 
-def in_buckets(t: Tokens, rest: np.ndarray, rare: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+def to_planes(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit numbers: all first bytes, all second ones and so on, since those of sorted numbers compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    numbers = np.zeros((len(data) // width, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return numbers.view(np.uint64).ravel()
+
+
+def in_buckets(
+    t: Tokens, rest: np.ndarray, rare: np.ndarray, names: np.ndarray, buckets: int
+) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     """Bucket, words, words before and places (row * 2 + 1 for a text's last word) of the tokens ``rest``.
 
     A rare word's tokens all share a bucket; a frequent word's are dealt by pair.
     """
-    w, v = t.names[t.at[rest]], t.names[t.before[rest]]
+    w, v = names[t.at[rest]], names[t.before[rest]]
     bucket = np.where(rare, w, (w ^ v * MIX) * MIX >> np.uint64(16)) % np.uint64(buckets)
-    order = np.argsort(t.at[rest] << 32 | t.before[rest])  # equal words side by side take less space
+    rank = np.argsort(np.argsort(names))
+    order = np.argsort(rank[t.at[rest]] << 32 | rank[t.before[rest]])  # rising numbers take less space
     order = order[np.argsort(bucket[order].astype(np.min_scalar_type(buckets)), kind="stable")]
     w, v, bucket = w[order], v[order], bucket[order].astype(np.int64)
     place = (t.row[rest] << 1 | t.last[rest])[order].astype(np.uint16)
-    v = v.view(np.uint8).reshape(-1, 8)  # 48 bits tell the words before one word apart
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     for a, b in zip(cuts, cuts[1:]):
-        yield int(bucket[a]), w[a:b].tobytes(), v[a:b, :6].tobytes(), place[a:b].tobytes()
+        # 48 bits tell the words before one word apart.
+        yield int(bucket[a]), to_planes(w[a:b], 8), to_planes(v[a:b], 6), place[a:b].tobytes()
 
 
 def place_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:

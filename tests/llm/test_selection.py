@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from pulseboard.llm import boosting, mixing, quality, scoring, toxicity
 
@@ -121,6 +122,18 @@ def test_losses_are_those_of_normalised_models_of_all_words(spark, monkeypatch):
         assert np.allclose([(r.target_loss, r.background_loss) for r in found], want, atol=1e-5)
 
 
+def test_tokens_move_in_little_space(spark):
+    random.seed(9)
+    texts = [" ".join(random.choices(PLAIN, k=400)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = scoring.learn(docs, docs, "text", 50.0)
+    model.pairs, model.pair_n = model.pairs[:0], model.pair_n[:, :0]  # as if no pair were frequent
+    tokens = scoring.Tokens(pa.array(texts))
+    rows = list(scoring.in_buckets(tokens, *model.frequent_part(tokens, len(texts))[1], 4))
+    assert sum(len(place) // 2 for _, _, _, place in rows) == 300 * 400
+    assert sum(len(pa.compress(part, "lz4_raw", asbytes=True)) for row in rows for part in row[1:]) < 4 * 300 * 400
+
+
 def test_rare_words_count_in_a_large_corpus(spark):
     # Two made-up words, each in a few texts only, among three million others.
     filler = spark.range(3000).selectExpr("id as doc_id", "repeat('common ', 1000) as text")
