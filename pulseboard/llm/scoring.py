@@ -187,12 +187,12 @@ def in_buckets(
 
     A rare word's tokens all share a bucket; a frequent word's are dealt by pair.
     """
-    w, v = names[t.at[rest]], names[t.before[rest]]
+    w, v = t.names[t.at[rest]], t.names[t.before[rest]]
     bucket = np.where(rare, w, (w ^ v * MIX) * MIX >> np.uint64(16)) % np.uint64(buckets)
     rank = np.argsort(np.argsort(names))
     order = np.argsort(rank[t.at[rest]] << 32 | rank[t.before[rest]])  # rising numbers take less space
     order = order[np.argsort(bucket[order].astype(np.min_scalar_type(buckets)), kind="stable")]
-    w, v, bucket = w[order], v[order], bucket[order].astype(np.int64)
+    w, v, bucket = names[t.at[rest][order]], names[t.before[rest][order]], bucket[order].astype(np.int64)
     place = (t.row[rest] << 1 | t.last[rest])[order].astype(np.uint16)
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     for a, b in zip(cuts, cuts[1:]):
