@@ -104,10 +104,10 @@ def pack_tokens(
     must fit ``id_type``.
     """
 
-    def ids_of(value: pa.Scalar) -> np.ndarray:
+    def ids_of(column: pa.Array) -> Iterator[np.ndarray]:
         if vocabulary:
-            return np.frombuffer(transducer(vocabulary).encode(value.as_py() or ""), np.int32)
-        return value.values.to_numpy() if value.is_valid else np.empty(0, np.int32)
+            return transducer(vocabulary).encode_all(value.as_py() or "" for value in column)
+        return (value.values.to_numpy() if value.is_valid else np.empty(0, np.int32) for value in column)
 
     def packed(keys: list, pieces: list[np.ndarray]) -> pa.RecordBatch:
         lengths = np.array([len(p) for p in pieces])
@@ -136,8 +136,7 @@ def pack_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, pieces, held = [], [], 0
         for batch in batches:
-            for k, row in zip(batch.column(0), batch.column(1)):
-                values = ids_of(row)
+            for k, values in zip(batch.column(0), ids_of(batch.column(1))):
                 if len(values) and values.max() > np.iinfo(id_type).max:
                     raise ValueError(f"token id {values.max()} does not fit {id_type}")
                 piece = np.empty(len(values) + 1, id_type)

@@ -28,6 +28,28 @@ def test_ids_equal_the_library():
         assert ours.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("group_chars", [1, 40, 1 << 23])
+def test_groups_of_texts_equal_the_library(monkeypatch, group_chars):
+    monkeypatch.setattr(bpe, "GROUP_CHARS", group_chars)
+    monkeypatch.setattr(bpe, "PIECE_CHARS", 16)
+    ours, library = bpe.transducer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    random.seed(6)
+    # Made-up texts: white characters beside spaces, a character without a class, special marks.
+    parts = [" ", " ", "\n", "\t", "\x85", "it's", "two", "deux", "été", "中", "12", ",", "\U000323b0", "<|endoftext|>", "x" * 70]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(200)]
+    found = [ids.tolist() for ids in ours.encode_all(texts)]
+    assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_new_words_are_not_merged_one_by_one(monkeypatch):
+    coder, single = bpe.Transducer(VOCABULARY), []
+    merge = coder._merge
+    monkeypatch.setattr(coder, "_merge", lambda word: single.append(word) or merge(word))
+    text = " ".join(f"word{'abcdefghij'[i % 10] * (i // 10)}" for i in range(300))
+    assert coder.decode(np.frombuffer(coder.encode(text), np.int32).tolist()) == text
+    assert single == []
+
+
 def test_long_runs_are_emitted_window_by_window():
     coder = bpe.transducer(VOCABULARY)
     run = b"thenation" * 3000
