Sum up visits without sets of events (visit_funnel_job)

Symptom: visit_funnel_job spilled 3567 MB to disk over 80 million events (377 MB of parquet), and took 995 CPU seconds a GB over 8 million.
Evidence: Counting distinct events and collecting cart times made Spark fall back to sorting wide rows, twice, with each event shuffled together with all its sums; that sort was the only stage that spilled.
Fix: Events are shuffled once, by shopper and half hour, and put in order there; repeated rows share a rank, and the first cart after the first view is a plain minimum.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 917 -> 362 s, shuffle 3.67 -> 1.35 GB, spill 1.82 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 252 -> 554 MB; at 6 GB of input CPU 4370 -> 1237 s, shuffle 24.78 -> 8.15 GB, spill 21.57 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 832 -> 353 s, shuffle 3.67 -> 1.37 GB, spill 1.83 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 252 -> 554 MB.

@@ -65,19 +65,27 @@ def visits(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     An event ``gap`` seconds or more after the shopper's previous one starts a
     new visit. Events within one aligned stretch of ``gap`` seconds always
     belong together, so they are summed up first; only those sums are put in
-    order per shopper. Repeated rows count once.
+    order per shopper. Repeated rows count once: in order they share a rank, so
+    no set of a stretch's events or carts has to be held.
     """
     behavior, ts = F.col("behavior"), F.col("ts")
+    stretch = Window.partitionBy("user_id", "_cell").orderBy("ts", "item_id", "category_id", "behavior")
+    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stretches = (
         events.where(ts.isNotNull())
-        .withColumn("_cell", floor_div("ts", gap))
+        .select("user_id", floor_div("ts", gap).alias("_cell"), "item_id", "category_id", "behavior", "ts")
+        .repartition("user_id", "_cell")
+        .select(
+            "user_id", "_cell", "behavior", "ts", F.dense_rank().over(stretch).alias("_nth"),
+            F.min(F.when(behavior == "pv", ts)).over(whole).alias("_view"))
         .groupBy("user_id", "_cell")
         .agg(
             F.min(ts).alias("_first"),
             F.max(ts).alias("_last"),
-            F.count_distinct(F.struct("item_id", "category_id", "behavior", "ts")).alias("_n"),
-            F.min(F.when(behavior == "pv", ts)).alias("_view"),
-            F.collect_set(F.when(behavior == "cart", ts)).alias("_carts"),
+            F.max("_nth").cast("long").alias("_n"),
+            F.min("_view").alias("_view"),
+            F.min(F.when(behavior == "cart", ts)).alias("_any_cart"),
+            F.min(F.when((behavior == "cart") & (ts >= F.col("_view")), ts)).alias("_cart_after_view"),
             F.max(F.when(behavior == "buy", ts)).alias("_buy"),
         )
     )
@@ -88,8 +96,7 @@ def visits(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     numbered = stretches.withColumn("_starts", starts.cast("long")).withColumn(
         "_visit", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     earlier = Window.partitionBy("user_id", "_visit").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cart = F.when(F.col("_seen").isNotNull(), F.array_min("_carts")).otherwise(
-        F.array_min(F.filter("_carts", lambda at: at >= F.col("_view"))))
+    cart = F.when(F.col("_seen").isNotNull(), F.col("_any_cart")).otherwise(F.col("_cart_after_view"))
     return (
         numbered.withColumn("_seen", F.min("_view").over(earlier))
         .withColumn("_cart", cart)
