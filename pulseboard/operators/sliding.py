Streamed URL rankings skip URLs that cannot rank (stream_hot_urls_report)

Symptom: stream_hot_urls_report and stream_hot_urls_topn rank in one job, which spilled 1372 MB to disk over 14.5 million log lines (228 MB of parquet).
Evidence: One stage spilled: it sorted every URL's count in each of its 120 windows to keep three of them; one task held up to 495 MB.
Fix: The sliding counts can now leave out counts that three URLs surely exceed before windows are spread out, as batch rankings already did; streamed URL rankings ask for that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 668 s, shuffle 1.10 -> 1.02 GB, spill 4.02 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 1409 -> 539 MB; at 6 GB of input CPU 2415 -> 1970 s, shuffle 4.62 -> 4.38 GB, spill 18.22 -> 0.00 GB, read 7.62 -> 7.62 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 2449 -> 706 MB; with hot keys, at 1 GB of input CPU 793 -> 648 s, shuffle 1.10 -> 1.02 GB, spill 4.02 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 1409 -> 539 MB.

@@ -20,8 +20,8 @@ The plan avoids shuffling the fan-out:
 4. rank per window end; Spark runs a partial ``WindowGroupLimit`` before the
    last shuffle, so only N candidates per window and partition move.
 
-``top_n_of_windows`` also skips keys that cannot rank before step 3 expands
-them. The window ends of a short stretch all contain the same core of panes, so
+Where only the ``top`` keys of each window are asked for, keys that cannot rank
+are skipped before step 3 expands them. The window ends of a short stretch all contain the same core of panes, so
 the N-th largest count within that core is a count that every ranked key of the
 stretch reaches. Only runs that reach it are expanded and sorted.
 """
@@ -120,6 +120,7 @@ def sliding_window_counts(
     count_name: str = "cnt",
     weight: str | None = None,
     missed: str | None = None,
+    top: int | None = None,
 ) -> DataFrame:
     """Rows per (window end, key) for every window holding at least one row.
 
@@ -129,10 +130,17 @@ def sliding_window_counts(
     With ``weight``, each row adds that column's value instead of 1; with
     ``missed``, it does not count in that many of its first windows. Rows at
     times that no timestamp can hold have no window and are left out.
+    With ``top``, most counts below a window's ``top`` largest are left out too;
+    weights must then be positive and no windows missed.
     """
+    if top is not None and missed is not None:
+        raise ValueError("top counts need events that missed no window")
     n = _panes_per_window(size, slide)
     tagged = _blocks_of_panes(events, key, seconds, n, slide, weight, missed)
-    return _expanded(_runs(tagged, key, n, count_name), key, count_name, slide)
+    runs = _runs(tagged, key, n, count_name)
+    if top is not None:
+        runs = _able_to_rank(runs, tagged, key, n, count_name, top)
+    return _expanded(runs, key, count_name, slide)
 
 
 def _counts_to_reach(tagged: DataFrame, key: str, n: int, stretch: int, top: int) -> DataFrame:
@@ -162,23 +170,26 @@ def _counts_to_reach(tagged: DataFrame, key: str, n: int, stretch: int, top: int
     )
 
 
-def top_n_of_windows(
-    events: DataFrame, key: str, seconds: str, size: int, slide: int, count_name: str = "cnt", n: int = 3
-) -> DataFrame:
-    """The ``n`` largest counts of every window: ``top_n_per_window`` of ``sliding_window_counts``."""
-    panes = _panes_per_window(size, slide)
-    stretch = next(s for s in range(max(1, panes // STRETCHES_PER_WINDOW), 0, -1) if panes % s == 0)
-    tagged = _blocks_of_panes(events, key, seconds, panes, slide, None, None)
-    pieces = _runs(tagged, key, panes, count_name).select(
+def _able_to_rank(runs: DataFrame, tagged: DataFrame, key: str, n: int, count_name: str, top: int) -> DataFrame:
+    """``runs``, cut into stretches, without those that stay below a count that ``top`` keys surely reach."""
+    stretch = next(s for s in range(max(1, n // STRETCHES_PER_WINDOW), 0, -1) if n % s == 0)
+    pieces = runs.select(
         key, count_name, "_pos", "_next",
         F.explode(F.sequence(floor_div("_pos", stretch), floor_div("_next - 1", stretch))).alias("_stretch"))
-    able = (
-        pieces.join(F.broadcast(_counts_to_reach(tagged, key, panes, stretch, n)), "_stretch", "left")
+    return (
+        pieces.join(F.broadcast(_counts_to_reach(tagged, key, n, stretch, top)), "_stretch", "left")
         .where(F.col("_least").isNull() | (F.col(count_name) >= F.col("_least")))
         .withColumn("_pos", F.greatest(F.col("_pos"), F.col("_stretch") * stretch))
         .withColumn("_next", F.least(F.col("_next"), F.col("_stretch") * stretch + stretch))
     )
-    return top_n_per_window(_expanded(able, key, count_name, slide), key, count_name, n)
+
+
+def top_n_of_windows(
+    events: DataFrame, key: str, seconds: str, size: int, slide: int, count_name: str = "cnt", n: int = 3
+) -> DataFrame:
+    """The ``n`` largest counts of every window: ``top_n_per_window`` of ``sliding_window_counts``."""
+    counts = sliding_window_counts(events, key, seconds, size, slide, count_name, top=n)
+    return top_n_per_window(counts, key, count_name, n)
 
 
 def top_n_per_window(

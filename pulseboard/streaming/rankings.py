@@ -56,6 +56,8 @@ class Ranking:
     report: Callable[[DataFrame], DataFrame]
     report_close: str
     n: int = 3
+    #: Skip keys that cannot rank before their windows are spread; pays where an event is in many windows.
+    skips_low: bool = False
 
     @property
     def windows(self) -> int:
@@ -63,7 +65,7 @@ class Ranking:
 
 
 HOT_ITEMS = Ranking("item_id", "view_count", 3600, 300, item_report, ITEM_REPORT_CLOSE)
-HOT_URLS = Ranking("url", "request_count", 600, 5, url_report, URL_REPORT_CLOSE)
+HOT_URLS = Ranking("url", "request_count", 600, 5, url_report, URL_REPORT_CLOSE, skips_low=True)
 
 
 def with_missed_windows(events: DataFrame, ranking: Ranking, mark: int | None) -> DataFrame:
@@ -82,10 +84,15 @@ def merged_panes(arrived: DataFrame, earlier: DataFrame, ranking: Ranking) -> Da
     return counted.unionByName(earlier).groupBy(ranking.key, "pane_start").agg(F.sum("n").alias("n"))
 
 
-def closed_windows(panes: DataFrame, ranking: Ranking, after: int | None, until: int) -> DataFrame:
-    """Counts of the windows that end after ``after`` and up to ``until``: ``window_end_s``, key and count."""
+def closed_windows(
+    panes: DataFrame, ranking: Ranking, after: int | None, until: int, top: int | None = None
+) -> DataFrame:
+    """Counts of the windows that end after ``after`` and up to ``until``: ``window_end_s``, key and count.
+
+    With ``top``, keys that cannot be among a window's ``top`` best may be left out.
+    """
     counts = sliding_window_counts(
-        panes, ranking.key, "pane_start", ranking.size, ranking.slide, ranking.count_name, weight="n")
+        panes, ranking.key, "pane_start", ranking.size, ranking.slide, ranking.count_name, weight="n", top=top)
     end = F.col("window_end_s")
     return counts.where(end <= until if after is None else (end > after) & (end <= until))
 
@@ -98,12 +105,14 @@ def start_windows(
     out_dir: str,
     publish: Callable[[DataFrame, Callable[[DataFrame, str], DataFrame], int], None],
     trigger: dict | None = None,
+    top: int | None = None,
 ) -> list[StreamingQuery]:
     """Count the stream ``records`` per window; ``publish`` gets the counts that each micro-batch closes.
 
     ``parse`` adds ``accepted``, the counted key and epoch seconds ``t`` (null for
     accepted rows that are not counted) to a micro-batch; ``position`` names the
-    columns that place a record in its source.
+    columns that place a record in its source. With ``top``, ``publish`` may not get
+    the counts of keys that cannot be among a window's ``top`` best.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -129,16 +138,16 @@ def start_windows(
         write(arrived.where(F.col("missed_windows") > 0).select(
             *position, F.timestamp_seconds("t").alias("event_time"),
             F.timestamp_seconds(F.lit(mark).cast("long")).alias("watermark"), "missed_windows"), "late")
-        latest = arrived.agg(F.max("t")).first()[0]
-        top = max((t for t in (mark, latest) if t is not None), default=None)
+        newest = arrived.agg(F.max("t")).first()[0]
+        latest = max((t for t in (mark, newest) if t is not None), default=None)
         like = arrived.select(ranking.key, F.col("t").alias("pane_start"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("open"))
         earlier = state.earlier("panes", like).where("open").drop("open")
         # A pane is open until the last window that it is part of has closed.
-        is_open = F.col("pane_start") > F.lit((top or 0) - ranking.size)
+        is_open = F.col("pane_start") > F.lit((latest or 0) - ranking.size)
         panes = state.keep("panes", merged_panes(arrived, earlier, ranking).withColumn("open", is_open), ["open"])
-        state.keep_largest_time(top)
-        if top is not None and (mark is None or top > mark):
-            publish(closed_windows(panes, ranking, mark, top), write, batch_id)
+        state.keep_largest_time(latest)
+        if latest is not None and (mark is None or latest > mark):
+            publish(closed_windows(panes, ranking, mark, latest, top), write, batch_id)
 
     return [
         records.writeStream.foreachBatch(per_batch)
@@ -170,7 +179,8 @@ def start_rankings(
         reports = write(ranking.report(ranked), "reports")
         write_reports(reports.orderBy("window_end"), f"{out_dir}/report_text/batch={batch_id}", ranking.report_close)
 
-    return start_windows(records, ranking, parse, position, out_dir, publish, trigger)
+    top = ranking.n if ranking.skips_low else None
+    return start_windows(records, ranking, parse, position, out_dir, publish, trigger, top)
 
 
 def _view_times(behavior: DataFrame) -> DataFrame:

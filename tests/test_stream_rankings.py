@@ -4,8 +4,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pulseboard.sources.streams import BEHAVIOR_LINES_SCHEMA
-from pulseboard.streaming.rankings import FILE_POSITION, HOT_ITEMS, TOPIC_POSITION, start_hot_items_job, start_rankings
+from pulseboard.sources.streams import ACCESS_LINES_SCHEMA, BEHAVIOR_LINES_SCHEMA
+from pulseboard.streaming import rankings
+from pulseboard.streaming.rankings import (
+    FILE_POSITION,
+    HOT_ITEMS,
+    TOPIC_POSITION,
+    start_hot_items_job,
+    start_rankings,
+    start_url_rankings,
+)
 
 # Made-up page views: (item, epoch second) per arrival. The last arrival closes all windows.
 ARRIVALS = [
@@ -99,3 +107,37 @@ def test_each_line_is_parsed_once(spark, scratch_dir):
     table = lambda name: [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out/{name}").drop("batch").collect()]
     assert table("rejects") == [("a.csv", 3, "no time")] and table("untimed") == [("a.csv", 4, 4, 2**62)]
     assert len(table("rankings")) == 12 and parsed.value == len(rows)
+
+
+def test_urls_that_cannot_rank_are_not_sorted(spark, scratch_dir, monkeypatch):
+    # Made-up requests: busy URLs with ties, many rare ones, late ones in the second arrival; the last closes all windows.
+    first = [(url, t) for t in range(0, 1800, 20) for url in ("/b", "/a", "/d", "/c?q=ü")] + [(f"/rare{t}", t) for t in range(0, 1800, 9)]
+    second = [("/late", 1100), ("/late", 1300), ("/d", 1795), ("/d", 1799), ("/alone", 3000)]
+    arrivals = [first, second, [("/end", 80000)]]
+    mark, counts = None, Counter()
+    for requests in arrivals:
+        counts.update((end, url) for url, t in requests for end in range(t // 5 * 5 + 5, t // 5 * 5 + 605, 5) if mark is None or end > mark)
+        mark = max(t for _, t in requests)
+    by_end = {}
+    for (end, url), n in counts.items():
+        if end <= mark:
+            by_end.setdefault(end, []).append((-n, url))
+    want = sorted((end, i, url, -n) for end, urls in by_end.items() for i, (n, url) in enumerate(sorted(urls)[:3], 1))
+    sorted_rows, rank = [], rankings.top_n_per_window
+
+    def seen(able, *args):
+        sorted_rows.append(able.count())
+        return rank(able, *args)
+
+    monkeypatch.setattr(rankings, "top_n_per_window", seen)
+    for a, requests in enumerate(arrivals):
+        lines = [f"192.0.2.1 - - 01/01/1970:{t // 3600:02}:{t // 60 % 60:02}:{t % 60:02} +0000 GET {url}" for url, t in requests if t < 80000]
+        lines += ["192.0.2.1 - - 01/01/1970:22:13:20 +0000 GET /end"] if a == 2 else ["no request", ""]
+        rows = [(f"{a}.log", i, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, ACCESS_LINES_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/lines")
+        stream = spark.readStream.schema(ACCESS_LINES_SCHEMA).parquet(f"{scratch_dir}/lines")
+        for query in start_url_rankings(stream, f"{scratch_dir}/out"):
+            query.awaitTermination()
+    ranked = spark.read.parquet(f"{scratch_dir}/out/rankings").selectExpr("unix_seconds(window_end)", "rank", "url", "request_count")
+    assert sorted(map(tuple, ranked.collect())) == want
+    assert sum(sorted_rows) < sum(end <= mark for end, _ in counts) / 2
