Shuffle window counts once when ranking URLs (stream_hot_urls_topn)

Symptom: After low URLs were skipped, stream_hot_urls_topn no longer spilled, but it shuffled 744 MB over 14.5 million log lines, against 632 MB before that.
Evidence: The counts per URL and 5 seconds were read and shuffled twice: a filter that is always true moved below one of two equal shuffles, so Spark could not share them.
Fix: That filter is gone; both uses read one shuffle. Batch URL rankings and ranking merges share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 582 s, shuffle 1.10 -> 1.02 GB, spill 4.02 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1409 -> 539 MB; at 6 GB of input CPU 2187 -> 1717 s, shuffle 4.62 -> 4.38 GB, spill 17.56 -> 0.00 GB, read 7.62 -> 7.62 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 3825 -> 706 MB; with hot keys, at 1 GB of input CPU 688 -> 595 s, shuffle 1.10 -> 1.02 GB, spill 4.02 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 1409 -> 539 MB.

@@ -147,7 +147,9 @@ def _counts_to_reach(tagged: DataFrame, key: str, n: int, stretch: int, top: int
     """``_stretch, _least``: the ``top``-th largest count in the core of each stretch of window ends.
 
     The ends ``s .. s + stretch - 1`` all contain the panes ``s + stretch - 1 - n
-    .. s - 1``. Stretches whose core holds fewer than ``top`` keys have no row.
+    .. s - 1``. A stretch is one pane or at most an eighth of a window, so every pane is in some
+    core and none is filtered out before the shuffle, which ``_runs`` shares.
+    Stretches whose core holds fewer than ``top`` keys have no row.
     The result goes to every task, so it keeps at most ``MAX_STRETCHES`` rows,
     those that spare the most work; the others only lose the short cut.
     """
@@ -156,8 +158,7 @@ def _counts_to_reach(tagged: DataFrame, key: str, n: int, stretch: int, top: int
     in_block = F.col("_stretch").between(
         F.col("_block") * (n // stretch), F.col("_block") * (n // stretch) + (n // stretch - 1))
     cores = (
-        tagged.where(first <= last)
-        .select(key, "_block", "_c", F.explode(F.sequence(first, last)).alias("_stretch"))
+        tagged.select(key, "_block", "_c", F.explode(F.sequence(first, last)).alias("_stretch"))
         .where(in_block)
         .groupBy(key, "_block", "_stretch").agg(F.sum("_c").alias("_least"))
     )

@@ -97,6 +97,14 @@ def test_only_keys_that_can_rank_are_expanded(spark, monkeypatch, size, slide):
         assert sorted_rows[0] < counts.count() / 5
 
 
+def test_panes_are_shuffled_once_for_both_uses(spark, scratch_dir):
+    spark.range(300).selectExpr("cast(id % 7 as string) k", "id * 5 t").write.parquet(f"{scratch_dir}/events")
+    ranked = top_n_of_windows(spark.read.parquet(f"{scratch_dir}/events"), "k", "t", 600, 5)
+    ranked.collect()
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and plan.count("FileScan") == 1
+
+
 def test_report_layouts(spark):
     rows = [(1, 10, 1, "pv", B), (1, 10, 1, "pv", B + 10), (2, 20, 1, "pv", B + 20)]
     report = item_report(rank_items(behaviour(spark, rows))).orderBy("window_end").first()["report"]
